@@ -45,10 +45,14 @@ class Forest:
         tree_keys = column["tree_no"].astype(np.int64) << 32
         keys = tree_keys + column["node_no"]
         child_keys = tree_keys[:, None] + np.column_stack([column["low_node"], column["high_node"]])
-        child_keys = np.where(nodes["slot"].is_null().to_numpy()[:, None], keys[:, None], child_keys)
+        is_leaf = nodes["slot"].is_null().to_numpy()
+        child_keys = np.where(is_leaf[:, None], keys[:, None], child_keys)
         children = np.searchsorted(keys, child_keys).astype(np.int32)
         if not np.array_equal(keys.take(children, mode="clip"), child_keys):
             raise ValueError("A node of the forest leads to a node that does not exist")
+        ways_in = np.bincount(children[~is_leaf].ravel(), minlength=len(keys)) + (column["node_no"] == 0)
+        if (ways_in != 1).any():
+            raise ValueError("The nodes of the forest do not form trees that start at node 0")
         return cls(column["tree_no"], column["slot"], column["threshold"], children, column["leaf_risk"])
 
     def to_nodes(self) -> pa.Table:

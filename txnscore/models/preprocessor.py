@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.expressions import constant, sql_double
 from txnscore.operators.joins import count_keys, lookup_join
-from txnscore.operators.ranking import number_rows
+from txnscore.operators.ranking import ORDINAL, number_rows
 from txnscore.operators.statistics import Summary, stack_values, summarize
 from txnscore.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, present_columns, quoted, require_columns
 from txnscore.scratch import materialize
@@ -80,7 +80,7 @@ class Preprocessor:
             numbered = enumerate(sorted(first_categories), start=len(slots))
             return cls.from_slots(spark, slots + [Slot(slot, row.feature, row.category) for slot, row in numbered])
         indicators = number_rows(categories, ["feature_no", "category"]).select(
-            (F.col("row_no") + len(slots)).cast("int").alias("slot"), "feature", "category"
+            (F.col(ORDINAL) + len(slots)).cast("int").alias("slot"), "feature", "category"
         )
         table = small_table(spark, slots, SLOT_SCHEMA).unionByName(indicators, allowMissingColumns=True)
         return cls.from_table(materialize(table))

@@ -1,14 +1,30 @@
-"""The cleaning job: from delivered CSV files to clean transactions."""
+"""Jobs on delivered files: checking them, and cleaning their transactions."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from txnscore.operators.cleaning import clean, missing_value_report
+from txnscore.scratch import materialize
 from txnscore.session import run_together
 from txnscore.sources.csv_files import open_csv_files
 from txnscore.sources.csv_tables import write_csv, write_reports
-from txnscore.sources.deliveries import CSV_ADMISSION, load_deliveries
+from txnscore.sources.deliveries import (
+    CSV_ADMISSION,
+    WORKBOOK_ADMISSION,
+    infer_column_types,
+    load_deliveries,
+    with_verdicts,
+)
+from txnscore.sources.workbooks import open_workbooks
+
+
+def run_file_check(files: DataFrame, report_folder: str) -> None:
+    """Write ``verdicts`` and ``column_types`` of delivered CSV files or workbooks as CSV, without loading them."""
+    are_workbooks = "xlsx_bytes" in files.columns
+    opened = materialize(open_workbooks(files) if are_workbooks else open_csv_files(files))
+    verdicts = with_verdicts(opened, WORKBOOK_ADMISSION if are_workbooks else CSV_ADMISSION).drop("header", "records")
+    write_reports({"verdicts": verdicts, "column_types": infer_column_types(opened)}, report_folder)
 
 
 def run_cleaning(csv_files: DataFrame, output_folder: str) -> DataFrame:

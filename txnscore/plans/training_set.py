@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.models.preprocessor import Preprocessor
-from txnscore.operators.clustering import N_CLUSTERS, Labelling, label_customers
+from txnscore.operators.clustering import N_CLUSTERS, Labelling, label_customers, label_reproducibly
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
 from txnscore.operators.labels import enrich_with_labels, label_or_default, report_default_labels, training_frame
+from txnscore.operators.rfm import customer_rfm
 from txnscore.operators.segments import centers_to_table, pair_density
 from txnscore.operators.statistics import stack_values, summarize
 from txnscore.schema import ALL_NUMERIC_FEATURES, CATEGORICAL_FEATURES, CUSTOMER, LABEL, RFM, ROW_ID
@@ -27,6 +28,22 @@ class TrainingSet:
     labelling: Labelling
 
 
+def run_labelling(
+    transactions: DataFrame, output_folder: str, n_clusters: int = N_CLUSTERS, reproducible: bool = False
+) -> Labelling:
+    """Cluster customers on RFM. Write ``labelled_customers`` as Parquet, and the outputs of ``write_labelling``."""
+    label = label_reproducibly if reproducible else label_customers
+    labelling = label(customer_rfm(transactions), n_clusters)
+    run_together(
+        transactions.sparkSession,
+        [
+            lambda: write_table(labelling.customers, output_folder, "labelled_customers"),
+            lambda: write_labelling(labelling, output_folder),
+        ],
+    )
+    return labelling
+
+
 def run_training_set(transactions: DataFrame, output_folder: str, n_clusters: int = N_CLUSTERS) -> TrainingSet:
     """Build features, derive the proxy label by clustering and put it on every validly timed transaction.
 
@@ -55,10 +72,11 @@ def run_training_set(transactions: DataFrame, output_folder: str, n_clusters: in
 
 
 def write_labelling(labelling: Labelling, output_folder: str) -> None:
-    """Write ``cluster_analysis`` as CSV, and ``segment_centers`` as Parquet for placing later customers."""
+    """Write ``cluster_analysis`` and ``rfm_scaling`` as CSV, and ``segment_centers`` as Parquet for later use."""
     spark = labelling.customers.sparkSession
     is_riskiest = (F.col("cluster_id") == F.lit(labelling.high_risk_cluster)).cast("int")
-    write_table(centers_to_table(spark, labelling.centers).withColumn(LABEL, is_riskiest), output_folder, "segment_centers")
+    centers = centers_to_table(spark, labelling.centers).withColumn(LABEL, is_riskiest)
+    write_table(centers, output_folder, "segment_centers")
     write_reports({"cluster_analysis": labelling.profile, "rfm_scaling": labelling.scaling.table(spark)}, output_folder)
 
 

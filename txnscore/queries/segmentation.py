@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators import clustering, segments
 from txnscore.operators.rfm import customer_rfm
-from txnscore.plans.training_set import run_training_set, write_labelling
+from txnscore.plans.training_set import run_labelling, run_training_set
 from txnscore.schema import CUSTOMER, LABEL, MODEL_FEATURES, RFM, TRANSACTION_COLUMNS
 from txnscore.scratch import materialize, scratch_folder
 from txnscore.sources.csv_tables import write_reports
@@ -24,9 +24,7 @@ def scale_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelling job: each customer's RFM, k-means cluster and proxy label."""
-    labelling = clustering.label_customers(_rfm(spark, data_dir))
-    write_labelling(labelling, scratch_folder(spark, "labelling"))
-    return labelling.customers
+    return run_labelling(read_table(spark, data_dir, "raw_transactions"), scratch_folder(spark, "labelling")).customers
 
 
 def reproducible_segments(spark: SparkSession, data_dir: str) -> DataFrame:

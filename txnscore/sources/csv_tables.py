@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import inferred_type, parse_field, type_rank
-from txnscore.schema import HEADER_NAMES, quoted, require_columns
+from txnscore.schema import HEADER_NAMES, quoted
 from txnscore.session import run_together
 from txnscore.storage import join_path
 
@@ -45,8 +45,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header. Empty fields, missing tokens and text that does not fit its type become null.
 
-    ``types`` selects and types columns by name. Without it, all columns are kept and an extra scan infers their
-    types. Transaction columns may carry their header names, such as ``CustomerId``.
+    ``types`` declares columns by name. If the files have others, an extra scan infers the types of those.
+    Transaction columns may carry their header names, such as ``CustomerId``.
 
     A file whose fields may hold line breaks is read by one task; turn that off to split very large files. Naming
     the ``line_end`` keeps carriage returns within fields exactly as they are.
@@ -55,12 +55,14 @@ def read_csv(
     text = (reader.option("lineSep", line_end) if line_end else reader).csv(str(path))
     own_names = {header: name for name, header in HEADER_NAMES.items()}
     text = text.toDF(*[own_names.get(name, name) for name in text.columns])
-    types = infer_types(text) if types is None else types
-    require_columns(text, types, f"Reading {path}")
-    return text.select(*[parse_field(F.col(quoted(name)), kind).alias(name) for name, kind in types.items()])
+    declared = dict(types or {})
+    kinds = infer_types(text.drop(*declared)) | declared
+    return text.select(*[parse_field(F.col(quoted(name)), kinds[name]).alias(name) for name in text.columns])
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """Choose ``bigint``, ``double`` or ``string`` for each text column from all its values."""
+    if not text.columns:
+        return {}
     kinds = text.agg(*[inferred_type(F.max(type_rank(F.col(quoted(name))))) for name in text.columns]).first()
     return dict(zip(text.columns, kinds, strict=True))

@@ -1,6 +1,7 @@
 """Folders and small marker files, on whatever file system Spark reads and writes."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the names of the files at or below a path, listing only as far as the caller reads."""
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no file or folder {path}")
+    files = system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getPath().getName()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = hadoop_path(spark, path)
