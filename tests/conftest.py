@@ -29,6 +29,12 @@ def small_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def regular_data_dir():
+    """A sample large enough to judge models on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request):
     """A regular sample and, where it is provided, one full of nulls and repeats."""

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import csv
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from txnscore.schema import FEED_TYPES, ddl
+from txnscore.schema import FEED_TYPES, REQUEST_TYPES, ddl
 from txnscore.session import small_table
 
 ORDINARY_TRANSACTION = {
@@ -29,12 +30,34 @@ ORDINARY_TRANSACTION = {
     "loaded_at": datetime(2025, 1, 2),
 }
 
+ENTRY = {
+    "Amount": 10,
+    "Value": 10,
+    "CountryCode": 701,
+    "ProviderId": "PV-1",
+    "PricingStrategy": "2",
+    "ProductCategory": "fuel",
+    "ChannelId": "web",
+    "TransactionStartTime": "2025-01-01T12:00:00Z",
+}
+
 
 def feed(spark, *changes: dict) -> DataFrame:
     """A feed with one ordinary transaction per dictionary, changed as the dictionary says."""
     return small_table(spark, [tuple((ORDINARY_TRANSACTION | change).values()) for change in changes], ddl(FEED_TYPES))
 
 
+def request_body(*changes: dict) -> str:
+    """A request body with one ordinary entry per dictionary, changed as the dictionary says."""
+    return json.dumps({"transactions": [ENTRY | change for change in changes]})
+
+
+def requests_table(spark, *bodies: str | None, received_at: datetime = datetime(2025, 2, 1), first_id: int = 0) -> DataFrame:
+    """Requests with these bodies and consecutive ids."""
+    rows = [(str(number), received_at, body) for number, body in enumerate(bodies, first_id)]
+    return small_table(spark, rows, ddl(REQUEST_TYPES))
+
+
 def sample_rows(data_dir: str, table: str) -> list[dict]:
     """A sample table as plain dictionaries."""
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
