@@ -50,7 +50,7 @@ def test_filling_scaling_and_indicators(spark):
         fitted.encode_long(new, ["id"]).where("feature != 'flat'"),
         [(0, "x", 0, -1.2 / spread), (0, "c", 5, 1.0), (1, "x", 0, 0.0), (1, "c", None, 0.0)],
     )
-    vectors = [row.features.toArray() for row in fitted.vectorize(fitted.encode(new)).collect()]
+    vectors = [row.features.toArray() for row in fitted.vectorize(new, []).collect()]
     assert np.allclose(vectors, [[-1.2 / spread, 0, 0, 0, 0, 1], [0] * 6])
 
 
@@ -60,7 +60,7 @@ def test_very_many_categories_are_joined_instead_of_inlined(spark):
     fitted = Preprocessor.fit(rows, ["id"], ["wide", "narrow"])
     assert fitted.inline_categories is None and fitted.width == size + 3
     expected = [(n, [0, n + 1, size + 1 + (n == 0)]) for n in range(size)]
-    assert_same_rows(fitted.encode(rows).select("id", "slots"), expected)
+    assert_same_rows(fitted.encode(rows).select("id", fitted.sparse_row()[0]), expected)
 
 
 @pytest.mark.parametrize("max_newton_width", [logistic.MAX_NEWTON_WIDTH, 0], ids=["newton", "mllib"])

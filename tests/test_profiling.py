@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, csv_rows, feed, physical_plan, run_s
 from txnscore.operators import categories, distributions
 from txnscore.operators.correlation import correlation_matrix
 from txnscore.operators.customers import customer_features
-from txnscore.operators.statistics import describe_numbers, stack_values, summarize
+from txnscore.operators.statistics import Values, describe_numbers, summarize
 from txnscore.plans.exploration import run_exploration
 from txnscore.plans.features import write_feature_reports
 from txnscore.queries import features_sql, profiling, profiling_sql
@@ -34,10 +34,10 @@ EXTREMES = {
 }
 
 
-def stacked(spark, shapes):
-    names = [name for name, values in shapes.items() for _ in values]
-    table = pa.table({"column_name": names, "value": np.concatenate(list(shapes.values())), "weight": [1] * len(names)})
-    return spark.createDataFrame(table).repartition(5)
+def values_of(spark, shapes):
+    longest = max(map(len, shapes.values()))
+    table = pa.table({name: np.append(values, [np.nan] * (longest - len(values))) for name, values in shapes.items()})
+    return Values(spark.createDataFrame(table).repartition(5), list(shapes))
 
 
 def by_column(table, *columns):
@@ -54,7 +54,7 @@ def exact_density(values, points):
 
 def test_summaries_are_exact_for_every_shape(spark):
     shares = (0.0, 0.01, 0.25, 0.5, 0.75, 1.0)
-    summaries = summarize(stacked(spark, SHAPES | EXTREMES), shares)
+    summaries = summarize(values_of(spark, SHAPES | EXTREMES), shares)
     for name, values in (SHAPES | EXTREMES).items():
         found, ordered = summaries[name], np.sort(values)
         for share in shares:
@@ -69,7 +69,7 @@ def test_summaries_are_exact_for_every_shape(spark):
 def test_a_weight_counts_like_repeated_rows(spark):
     values, weights = RNG.normal(size=200), RNG.integers(1, 50, 200)
     table = spark.createDataFrame(pa.table({"x": values, "times": weights}))
-    found, repeated = summarize(stack_values(table, ["x"], weight="times"))["x"], np.repeat(values, weights)
+    found, repeated = summarize(Values(table, ["x"], {"x": "times"}))["x"], np.repeat(values, weights)
     expected = [len(repeated), repeated.mean(), repeated.std(ddof=1), *np.quantile(repeated, [0.25, 0.5, 0.75])]
     assert [found.count, found.mean, found.std, *found.quantiles.values()] == pytest.approx(expected)
 
@@ -83,7 +83,7 @@ def test_numeric_columns_are_chosen_by_type_and_gaps_are_skipped(spark):
 
 def test_histograms_agree_with_numpy(spark):
     shapes = {name: SHAPES[name] for name in ("long tails", "money", "mostly one value", "two values")}
-    values = stacked(spark, shapes | {"constant": np.full(7, 2.0)})
+    values = values_of(spark, shapes | {"constant": np.full(7, 2.0)})
     found = by_column(distributions.histograms(values, summarize(values)), "bin_no", "bin_low", "bin_high", "n_values")
     assert found.pop("constant").T.tolist() == [[0, 1.5, 2.5, 7]]
     for name, (_, lows, highs, counts) in found.items():
@@ -93,7 +93,7 @@ def test_histograms_agree_with_numpy(spark):
 
 
 def test_densities_agree_with_summing_every_kernel(spark):
-    values = stacked(spark, SHAPES | {"constant": np.full(7, 0.1), "single": np.ones(1)})
+    values = values_of(spark, SHAPES | {"constant": np.full(7, 0.1), "single": np.ones(1)})
     exact = by_column(distributions.density_curves(values, summarize(values)), "point_no", "x", "density")
     approximate = by_column(distributions.approximate_density_curves(values), "point_no", "density")
     assert exact.keys() == approximate.keys() == SHAPES.keys()
@@ -104,10 +104,10 @@ def test_densities_agree_with_summing_every_kernel(spark):
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    values = stacked(spark, {"x": np.array([-3.0, -2.0, 1.0, 1.0, 2.0, 3.0, 3.0, 6.0, 7.0])})
+    values = values_of(spark, {"x": np.array([-3.0, -2.0, 1.0, 1.0, 2.0, 3.0, 3.0, 6.0, 7.0]), "y": []})
     summaries = summarize(values)
     expected = [("x", 9, 1.0, 2.0, 3.0, -2.0, 6.0, 1, 1), ("y", 0, *[None] * 5, 0, 0)]
-    assert_same_rows(distributions.box_summaries(values, summaries, ["x", "y"]), expected)
+    assert_same_rows(distributions.box_summaries(values, summaries), expected)
     assert_same_rows(distributions.box_outliers(values, summaries), [("x", -3.0, "low"), ("x", 7.0, "high")])
 
 

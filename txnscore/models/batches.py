@@ -9,7 +9,7 @@ MAX_BLOCK_CELLS = 2**20
 
 
 def dense_blocks(slots: pa.Array, encoded: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """Expand a batch of encoded rows into matrices of bounded size, each with the slice of rows that it holds."""
+    """Expand a batch of sparse rows into matrices of bounded size, indexed by slot and row, each with its rows."""
     if not len(slots):
         return
     places = slots.flatten().fill_null(width).to_numpy().reshape(len(slots), -1)
@@ -17,7 +17,7 @@ def dense_blocks(slots: pa.Array, encoded: pa.Array, width: int) -> Iterator[tup
     step = max(MAX_BLOCK_CELLS // (width + 1), 1)
     for start in range(0, len(places), step):
         rows = slice(start, start + step)
-        # One spare column takes the values of unseen categories.
-        matrix = np.zeros((len(places[rows]), width + 1))
-        np.put_along_axis(matrix, places[rows], values[rows], axis=1)
-        yield rows, matrix[:, :width]
+        # One spare slot takes the values of unseen categories.
+        matrix = np.zeros((width + 1, len(places[rows])))
+        np.put_along_axis(matrix.T, places[rows], values[rows], axis=1)
+        yield rows, matrix[:width]

@@ -1,25 +1,40 @@
 """Random forests: grown by MLlib, kept as a plain table of nodes, and applied to whole batches of rows in tasks."""
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.models.batches import dense_blocks
 from txnscore.models.preprocessor import Preprocessor
-from txnscore.schema import LABEL
-from txnscore.scratch import cached, scratch_folder
+from txnscore.schema import LABEL, quoted
+from txnscore.scratch import cached, enable_checkpoints, scratch_folder
+from txnscore.session import run_together
 from txnscore.storage import join_path
 
 # The deepest tree that MLlib grows, which stands in for an unlimited depth.
 MAX_DEPTH = 30
 
+# Fully grown trees would be as large as the data. A leaf of a deep tree must hold its share of the rows, which bounds
+# what is collected and sent to tasks, and changes nothing for up to this many rows.
+MAX_LEAVES_PER_TREE = 20_000
+
 # Memory for split statistics, in MB. The more nodes fit, the fewer passes over the data a level takes.
 SPLIT_MEMORY_MB = 512
 
+# Every task reports statistics on every open node, so a task is only worth it with enough rows. At the other end,
+# MLlib caches a few kilobytes per row.
+MIN_ROWS_PER_TASK = 15_000
+MAX_ROWS_PER_TASK = 200_000
+
+# Cores that the rows cannot keep busy grow further batches of trees, of at least this many each.
+MIN_TREES_PER_BATCH = 50
+
 NODE_SCHEMA = "tree_no int, node_no int, slot int, threshold double, low_node int, high_node int, leaf_risk double"
 
 
@@ -70,39 +85,40 @@ class Forest:
             }
         )
 
-    def cut(self, n_trees: int, max_depth: int | None) -> "Forest":
+    def cut(self, n_trees: int, max_depth: int) -> "Forest":
         """Take the first trees of a freshly grown forest down to a depth.
 
         Trees are independent and grow level by level, so this is a forest as one grown to that size would be.
         """
         depth = np.full(len(self.risk), -1)
-        level, is_leaf, last_level = self._roots()[:n_trees], self._is_leaf(), max_depth or MAX_DEPTH
-        for level_no in range(last_level + 1):
+        level, is_leaf = self._roots()[:n_trees], self._is_leaf()
+        for level_no in range(max_depth + 1):
             depth[level] = level_no
             level = self.children[level[~is_leaf[level]]].ravel()
         kept = np.flatnonzero(depth >= 0)
-        children = np.where((depth[kept] == last_level)[:, None], kept[:, None], self.children[kept])
+        children = np.where((depth[kept] == max_depth)[:, None], kept[:, None], self.children[kept])
         renumbered = np.searchsorted(kept, children).astype(np.int32)
         return Forest(self.tree_no[kept], self.slot[kept], self.threshold[kept], renumbered, self.risk[kept])
 
     def probability(self, preprocessor: Preprocessor) -> Column:
         """The probability of class 1 of an encoded row. As nested conditions, a forest is too large to compile."""
         width, roots, is_leaf = preprocessor.width, self._roots(), self._is_leaf()
-        slot, threshold, children, risk = self.slot, self.threshold, self.children.ravel(), self.risk
+        slot, threshold, children, risk = self.slot, self.threshold, self.children, self.risk
 
         @F.arrow_udf("double")
         def mean_leaf_risk(slots: pa.Array, encoded: pa.Array) -> pa.Array:
-            total = np.zeros(len(slots))
+            total, next_node = np.zeros(len(slots)), children.ravel().astype(np.intp)
             for rows, inputs in dense_blocks(slots, encoded, width):
-                cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * width
+                row = np.arange(inputs.shape[1])
+                cells, slot_start = inputs.ravel(), slot.astype(np.intp) * len(row)
                 for root in roots:
-                    node = np.full(len(inputs), root)
+                    node = np.full(len(row), root)
                     while not is_leaf[node].all():
-                        node = children[2 * node + (cells[row_starts + slot[node]] > threshold[node])]
+                        node = next_node[2 * node + (cells[slot_start[node] + row] > threshold[node])]
                     total[rows] += risk[node]
             return pa.array(total / len(roots))
 
-        return mean_leaf_risk("slots", "encoded")
+        return mean_leaf_risk(*preprocessor.sparse_row())
 
     def _roots(self) -> np.ndarray:
         return np.unique(self.tree_no, return_index=True)[1]
@@ -111,38 +127,45 @@ class Forest:
         return self.children[:, 0] == np.arange(len(self.children))
 
 
-def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_depth: int | None, seed: int) -> Forest:
+def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_depth: int, seed: int) -> Forest:
     """Grow trees on bootstrapped rows with Gini splits, trying the square root of the inputs at each node.
 
     The variance of a 0/1 label is half its Gini impurity, so MLlib's regressor makes the same splits as its
     classifier. The classifier, however, merges neighbouring leaves of the same majority class, which blurs
     probabilities.
     """
+    spark, n_rows = rows.sparkSession, rows.count()
+    enable_checkpoints(spark)
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    batches = np.array_split(np.arange(n_trees), max(min(cores // n_tasks, n_trees // MIN_TREES_PER_BATCH), 1))
+    inputs = rows.select(*map(quoted, preprocessor.features), LABEL).repartition(n_tasks)
+    with cached(preprocessor.vectorize(inputs, [LABEL])) as vectors:
+        growths = [partial(_grow_trees, vectors, int(batch[0]), len(batch), max_depth, seed) for batch in batches]
+        return Forest.from_nodes(pa.concat_tables(run_together(spark, growths)))
+
+
+def _grow_trees(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth: int, seed: int) -> pa.Table:
     learner = RandomForestRegressor(
         labelCol=LABEL,
         numTrees=n_trees,
-        maxDepth=max_depth or MAX_DEPTH,
+        maxDepth=max_depth,
+        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**max_depth > MAX_LEAVES_PER_TREE else 0.0,
         featureSubsetStrategy="sqrt",
-        seed=seed,
+        seed=seed + (first_tree_no << 32),
         cacheNodeIds=True,
         maxMemoryInMB=SPLIT_MEMORY_MB,
     )
-    with cached(preprocessor.vectorize(preprocessor.encode(rows).select("slots", "encoded", LABEL))) as vectors:
-        model = learner.fit(vectors)
-    return Forest.from_nodes(_exported_nodes(rows.sparkSession, model).toArrow())
-
-
-def _exported_nodes(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
-    """Read a model's nodes from its saved form, the only place where MLlib shows them to Python."""
-    folder = scratch_folder(spark, "forest")
-    model.write().session(spark).save(folder)
+    # A model's saved form is the only place where MLlib shows its nodes to Python.
+    spark, folder = vectors.sparkSession, scratch_folder(vectors.sparkSession, "trees")
+    learner.fit(vectors).write().session(spark).save(folder)
     nodes = spark.read.parquet(join_path(folder, "data")).select("treeID", "nodeData.*")
     return nodes.selectExpr(
-        "treeID AS tree_no",
+        f"treeID + {first_tree_no} AS tree_no",
         "id AS node_no",
         "if(leftChild >= 0, split.featureIndex, NULL) AS slot",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         "leftChild AS low_node",
         "rightChild AS high_node",
         "prediction AS leaf_risk",
-    )
+    ).toArrow()

@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.expressions import constant
+from txnscore.functions.expressions import constant, sql_double
 from txnscore.models.batches import dense_blocks
 from txnscore.models.preprocessor import Preprocessor
 from txnscore.schema import LABEL
@@ -39,12 +39,11 @@ class Logistic:
 
     def probability(self, preprocessor: Preprocessor) -> Column:
         """The probability of class 1 of an encoded row."""
-        weights = constant(self.weights.tolist(), "array<double>")
-        terms = [
-            F.coalesce(F.get(weights, F.expr(f"slots[{place}]")) * F.expr(f"encoded[{place}]"), F.lit(0.0))
-            for place in range(len(preprocessor.features))
-        ]
-        return 1 / (1 + F.exp(-(self.intercept + sum(terms, F.lit(0.0)))))
+        numbers = [f"{sql_double(self.weights[slot.slot])} * {name}" for name, slot in preprocessor.number_columns.items()]
+        weights, nothing = constant(self.weights.tolist(), "array<double>"), F.lit(0.0)
+        categories = [F.coalesce(F.get(weights, name), nothing) for name in preprocessor.category_columns]
+        margin = sum(categories, F.expr(" + ".join([sql_double(self.intercept), *numbers])))
+        return 1 / (1 + F.exp(-margin))
 
     def terms(self, preprocessor: Preprocessor) -> DataFrame:
         """List the weights by ``term``: ``intercept``, a numeric feature's name, or ``feature=category``."""
@@ -58,10 +57,9 @@ def fit_logistic(rows: DataFrame, preprocessor: Preprocessor, c_values: Sequence
     """Fit one model per value of C to labelled rows. A larger C means less regularisation."""
     if min(c_values) <= 0:
         raise ValueError(f"C must be positive, not {min(c_values)}")
-    encoded = preprocessor.encode(rows).select("slots", "encoded", F.col(LABEL).cast("double"))
     if preprocessor.width > MAX_NEWTON_WIDTH:
-        return _fit_with_mllib(preprocessor.vectorize(encoded), c_values)
-    with cached(encoded):
+        return _fit_with_mllib(preprocessor.vectorize(rows, [LABEL]), c_values)
+    with cached(preprocessor.encode(rows).select(*preprocessor.sparse_row(), F.col(LABEL).cast("double"))) as encoded:
         return _fit_with_newton(encoded, preprocessor.width, c_values)
 
 
@@ -120,14 +118,15 @@ def _log_loss_totals(encoded: DataFrame, points: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
-            for rows, inputs in dense_blocks(batch["slots"], batch["encoded"], size - 1):
-                x, y = np.column_stack([np.ones(len(inputs)), inputs]), batch[LABEL].to_numpy()[rows]
-                for total, margin in zip(totals, points @ x.T, strict=True):
+            for rows, inputs in dense_blocks(batch["slot"], batch["encoded"], size - 1):
+                y = batch[LABEL].to_numpy()[rows]
+                x = np.vstack([np.ones(len(y)), inputs])
+                for total, margin in zip(totals, points @ x, strict=True):
                     if_negative, if_positive = np.logaddexp(0, margin), np.logaddexp(0, -margin)
-                    scaled = x * np.exp(-(if_negative + if_positive) / 2)[:, None]
+                    scaled = x * np.exp(-(if_negative + if_positive) / 2)
                     total[0, 0] += np.where(y == 1, if_positive, if_negative).sum()
-                    total[1] += (np.exp(-if_positive) - y) @ x
-                    total[2:] += np.triu(scaled.T @ scaled)
+                    total[1] += x @ (np.exp(-if_positive) - y)
+                    total[2:] += np.triu(scaled @ scaled.T)
         places = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"place": places, "total": totals.ravel()[places]})
 

@@ -1,7 +1,7 @@
 """Turning features into a model's inputs: median filling, standardising and category indicators.
 
 A model has one input, or *slot*, per numeric feature and per category. Each feature of a row sets at most one slot,
-so an encoded row is two short arrays with an element per feature: ``slots``, and the ``encoded`` values there.
+so an encoded row needs just one column per feature: the scaled number, or the slot of its category.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.expressions import constant, sql_double
 from txnscore.operators.joins import count_keys, lookup_join
 from txnscore.operators.ranking import ORDINAL, number_rows
-from txnscore.operators.statistics import Summary, stack_values, summarize
+from txnscore.operators.statistics import Summary, Values, summarize
 from txnscore.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, present_columns, quoted, require_columns
 from txnscore.scratch import materialize
 from txnscore.session import run_together, small_table
@@ -69,7 +69,7 @@ class Preprocessor:
         summaries, n_rows, first_categories = run_together(
             spark,
             [
-                lambda: summarize(stack_values(rows, numeric), [MEDIAN]) if numeric else {},
+                lambda: summarize(Values(rows, numeric), [MEDIAN]),
                 rows.count,
                 lambda: categories.head(MAX_INLINE_CATEGORIES + 1),
             ],
@@ -116,7 +116,7 @@ class Preprocessor:
 
     @property
     def features(self) -> list[str]:
-        """The features, in the order of an encoded row's arrays."""
+        """The features that are encoded, the numeric ones first."""
         return [*(slot.feature for slot in self.numeric), *self.category_counts]
 
     @property
@@ -124,53 +124,72 @@ class Preprocessor:
         """The number of slots."""
         return len(self.numeric) + sum(self.category_counts.values())
 
+    @property
+    def number_columns(self) -> dict[str, Slot]:
+        """The columns of an encoded row that hold a scaled number, each with its slot."""
+        return {f"_number_{slot.slot}": slot for slot in self.numeric}
+
+    @property
+    def category_columns(self) -> dict[str, str]:
+        """The columns of an encoded row that hold a category's slot, null if it is unseen, each with its feature."""
+        return {f"_category_{place}": feature for place, feature in enumerate(self.category_counts)}
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the arrays ``slots`` and ``encoded``. An unseen category has a null slot and the value 0."""
+        """Add the ``number_columns`` and ``category_columns``."""
         require_columns(rows, self.features, "Encoding for this model")
-        found = [f"_slot_{place}" for place in range(len(self.category_counts))]
-        located = rows
-        for name, feature in zip(found, self.category_counts, strict=True):
-            located = self._with_category_slot(located, feature, name, rows)
-        slots = [*(str(slot.slot) for slot in self.numeric), *found]
-        values = [*map(_scaled_sql, self.numeric), *(f"double({name} IS NOT NULL)" for name in found)]
-        arrays = {"slots": F.expr(f"array({', '.join(slots)})"), "encoded": F.expr(f"array({', '.join(values)})")}
-        return located.withColumns(arrays).drop(*found)
+        numbers = {name: F.expr(_scaled_sql(slot)) for name, slot in self.number_columns.items()}
+        if self.inline_categories is None:
+            return self._join_categories(rows).withColumns(numbers)
+        categories = {name: self._look_up(feature) for name, feature in self.category_columns.items()}
+        return rows.withColumns(numbers | categories)
+
+    def drop_encoding(self, encoded: DataFrame) -> DataFrame:
+        """Remove the columns that ``encode`` added."""
+        return encoded.drop(*self.number_columns, *self.category_columns)
+
+    def sparse_row(self) -> tuple[Column, Column]:
+        """An encoded row as two arrays with an element per feature: its ``slot``, and the value ``encoded`` there."""
+        slots = [*(str(slot.slot) for slot in self.numeric), *self.category_columns]
+        values = [*self.number_columns, *(f"double({name} IS NOT NULL)" for name in self.category_columns)]
+        return F.expr(f"array({', '.join(slots)}) AS slot"), F.expr(f"array({', '.join(values)}) AS encoded")
 
     def encode_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Encode rows as one row per key and ``feature``, with its ``slot`` and ``encoded`` value."""
-        cells = F.arrays_zip(F.lit(self.features).alias("feature"), F.col("slots").alias("slot"), "encoded")
-        return self.encode(rows).select(*keys, F.inline(cells))
-
-    def vectorize(self, encoded: DataFrame) -> DataFrame:
-        """Replace the arrays of encoded rows by ``features``, a Spark ML vector in slot order."""
-        numbers = {f"_number_{place}": F.col("encoded")[place] for place in range(len(self.numeric))}
-        table, levels, first_slot = encoded.withColumns(numbers), [], len(numbers)
-        for place, count in enumerate(self.category_counts.values(), start=len(numbers)):
+        """Encode rows as one row per key and ``feature``. An unseen category has a null ``slot`` and the value 0."""
+        arrays = self.encode(rows).select(*keys, F.lit(self.features).alias("feature"), *self.sparse_row())
+        return arrays.select(*keys, F.inline(F.arrays_zip("feature", "slot", "encoded")))
+
+    def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Encode rows as the kept columns and ``features``, a Spark ML vector in slot order."""
+        levels, first_slot = {}, len(self.numeric)
+        for name, count in zip(self.category_columns, self.category_counts.values(), strict=True):
             # Unseen categories take one more level, which the encoder drops. Declaring the levels spares it a scan.
-            levels.append(f"_level_{place}")
-            level = F.coalesce(F.col("slots")[place] - first_slot, F.lit(count))
             declared = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-            table, first_slot = table.select("*", level.alias(levels[-1], metadata=declared)), first_slot + count
+            levels[name] = F.coalesce(F.col(name) - first_slot, F.lit(count)).alias(name, metadata=declared)
+            first_slot += count
+        table = self.encode(rows).select(*keep, *self.number_columns, *levels.values())
         blocks = [f"{name}_indicators" for name in levels]
         if levels:
-            table = OneHotEncoder(inputCols=levels, outputCols=blocks).fit(table).transform(table)
-        assembled = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features").transform(table)
+            table = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(table).transform(table)
+        assembled = VectorAssembler(inputCols=[*self.number_columns, *blocks], outputCol="features").transform(table)
         # With only its size declared, trees treat an indicator like any other number.
-        vector = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return assembled.select(*map(quoted, encoded.drop("slots", "encoded").columns), vector)
-
-    def _with_category_slot(self, rows: DataFrame, feature: str, name: str, source: DataFrame) -> DataFrame:
-        if self.inline_categories is not None:
-            own = [slot for slot in self.inline_categories if slot.feature == feature]
-            slots = constant({slot.category: slot.slot for slot in own}, "map<string, int>")
-            return rows.withColumn(name, slots[_category(feature)])
-        own = self.table.where(F.col("feature") == feature)
-        vocabulary = own.select(F.col("category").alias("_category"), F.col("slot").alias(name))
-        keyed = rows.withColumn("_category", _category(feature))
-        if rows.isStreaming:
-            return keyed.join(vocabulary, "_category", "left").drop("_category")
-        counts = count_keys(source.select(_category(feature).alias("_category")), "_category")
-        return lookup_join(keyed, vocabulary, "_category", counts).drop("_category")
+        size_only = {"ml_attr": {"num_attrs": self.width}}
+        return assembled.select(*keep, F.col("features").alias("features", metadata=size_only))
+
+    def _look_up(self, feature: str) -> Column:
+        slots = {slot.category: slot.slot for slot in self.inline_categories if slot.feature == feature}
+        return constant(slots, "map<string, int>")[_category(feature)]
+
+    def _join_categories(self, rows: DataFrame) -> DataFrame:
+        located = rows
+        for name, feature in self.category_columns.items():
+            vocabulary = self.table.where(F.col("feature") == feature).selectExpr("category AS _key", f"slot AS {name}")
+            keyed = located.withColumn("_key", _category(feature))
+            if rows.isStreaming:
+                located = keyed.join(vocabulary, "_key", "left")
+            else:
+                counts = count_keys(rows.select(_category(feature).alias("_key")), "_key")
+                located = lookup_join(keyed, vocabulary, "_key", counts)
+        return located.drop("_key")
 
 
 def _category(feature: str) -> Column:

@@ -26,7 +26,7 @@ class RiskModel:
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of class 1 to every row of a table or stream."""
         encoded = self.preprocessor.encode(rows)
-        return encoded.withColumn(output, self.classifier.probability(self.preprocessor)).drop("slots", "encoded")
+        return self.preprocessor.drop_encoding(encoded.withColumn(output, self.classifier.probability(self.preprocessor)))
 
 
 def predict_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:
@@ -39,5 +39,5 @@ def predict_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequen
             for output, model in zip(outputs, models, strict=True)
             if model.preprocessor is preprocessor
         }
-        rows = preprocessor.encode(rows).withColumns(probabilities)
+        rows = preprocessor.drop_encoding(preprocessor.encode(rows).withColumns(probabilities))
     return rows.select(*keep, F.posexplode(F.array(*outputs).cast("array<double>")).alias("model_no", "probability"))

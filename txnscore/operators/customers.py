@@ -25,6 +25,7 @@ from txnscore.schema import (
     require_columns,
 )
 from txnscore.scratch import materialize
+from txnscore.sizing import spread
 
 RFM_CLASH_SUFFIX = "_rfm"
 
@@ -56,7 +57,7 @@ def enrich(transactions: DataFrame, customers: DataFrame | None = None) -> DataF
     row_counts = customers.select(CUSTOMER, F.col("total_transactions").alias("n_rows"))
     added = customers.withColumnsRenamed({name: name + RFM_CLASH_SUFFIX for name in RFM if name in transactions.columns})
     replaced = [name for name in added.columns if name != CUSTOMER]
-    rows = with_calendar_features(null_non_finite(with_text_customer(transactions.drop(*replaced))))
+    rows = with_calendar_features(null_non_finite(with_text_customer(spread(transactions).drop(*replaced))))
     return lookup_join(rows, added, CUSTOMER, row_counts)
 
 

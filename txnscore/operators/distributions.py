@@ -1,16 +1,16 @@
 """The tables behind histograms, density curves and box plots.
 
-Each takes stacked values and their summaries (see ``statistics``), so several charts can share one summary. Each is
-then one scan whose groups are the chart's own bins or points.
+Each takes values and their summaries (see ``statistics``), so several charts can share one summary. Each is then one
+scan whose groups are the chart's own bins or points.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.operators.statistics import Summary, description_table, parameter_table, with_parameters
+from txnscore.operators.statistics import Summary, Values, description_table, per_column, summarize
 
 CURVE_POINTS = 200
 SMALLEST_DENSITY = 1e-30
@@ -22,8 +22,6 @@ KERNEL_REACH = 39
 # Moving values to the mean of a cell this narrow changes a kernel by under 1%, out to nine bandwidths.
 CELLS_PER_BANDWIDTH = 32
 
-_CURVE_SCHEMA = "minimum double, span double, bandwidth double, n_values bigint"
-
 
 def bin_count(summary: Summary) -> int:
     """Choose the number of bins: the finer of the Sturges and Freedman-Diaconis rules, the latter up to 2 sqrt(n)."""
@@ -34,128 +32,126 @@ def bin_count(summary: Summary) -> int:
     return math.ceil(max(math.log2(count) + 1, min(freedman_diaconis, 2 * math.sqrt(count))))
 
 
-def histograms(values: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
+def bandwidth(summary: Summary) -> float:
+    """Choose the width of a density's kernels by Scott's rule."""
+    return summary.std * summary.count ** (-1 / 5)
+
+
+def histograms(values: Values, summaries: Mapping[str, Summary]) -> DataFrame:
     """Count each column in equal-width bins, empty ones included. A constant column has one bin of width 1."""
-    schema = "start double, span double, n_bins int"
-    layouts = {
-        name: (found.minimum, found.span, bin_count(found)) if found.span else (found.minimum - 0.5, 1.0, 1)
-        for name, found in summaries.items()
-    }
-    start, span, n_bins, bin_no = map(F.col, ("start", "span", "n_bins", "bin_no"))
+    charted = {name: summaries[name] for name in values.columns if name in summaries}
+    start = per_column([found.minimum if found.span else found.minimum - 0.5 for found in charted.values()])
+    span = per_column([found.span or 1.0 for found in charted.values()])
+    n_bins, bin_no = per_column(list(map(bin_count, charted.values())), "int"), F.col("bin_no")
     bin_of_value = F.least(F.floor((F.col("value") - start) * n_bins / span), n_bins - 1).cast("int")
-    counts = (
-        with_parameters(values, layouts, schema)
-        .groupBy("column_name", bin_of_value.alias("bin_no"))
-        .agg(F.sum("weight").alias("n_values"))
-    )
-    every_bin = F.explode(F.sequence(F.lit(0), n_bins - 1))
-    bins = parameter_table(values.sparkSession, layouts, schema).withColumn("bin_no", every_bin)
-    return bins.join(counts, ["column_name", "bin_no"], "left").select(
-        "column_name",
+    placed = values.stack(list(charted)).select("column_no", bin_of_value.alias("bin_no"), "weight")
+    return _totals_by_place(placed, len(charted), n_bins).select(
+        _column_name(charted),
         "bin_no",
         (start + bin_no * span / n_bins).alias("bin_low"),
         (start + (bin_no + 1) * span / n_bins).alias("bin_high"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
+        F.col("total").alias("n_values"),
     )
 
 
-def density_curves(values: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
+def density_curves(values: Values, summaries: Mapping[str, Summary]) -> DataFrame:
     """Evaluate each column's Gaussian kernel density exactly, at evenly spaced points from minimum to maximum.
 
     ``height`` is the same curve on the scale of the column's histogram. A constant column has no curve.
     """
-    varied = {name: found for name, found in summaries.items() if found.std}
-    layouts = {name: _curve_layout(found.count, found.std, found.minimum, found.span) for name, found in varied.items()}
-    areas = {name: [found.count * found.span / bin_count(found)] for name, found in varied.items()}
-    curves = with_parameters(_sum_kernels(values, layouts), areas, "area double")
-    return curves.withColumn("height", F.col("density") * F.col("area")).drop("area")
+    charted = _varied(values, summaries)
+    area = per_column([found.count * found.span / bin_count(found) for found in charted.values()])
+    curves = _sum_kernels(values.stack(list(charted)), charted)
+    return curves.withColumn("height", F.col("density") * area).drop("column_no")
 
 
-def approximate_density_curves(values: DataFrame) -> DataFrame:
-    """Approximate the density curves of unweighted values to about 1%.
+def approximate_density_curves(values: Values) -> DataFrame:
+    """Approximate the density curves to about 1%.
 
     Values are first pooled in narrow cells, so the number of kernels no longer grows with the rows, and no
     quantiles are needed.
     """
-    moments = values.groupBy("column_name").agg(
-        F.count("*").alias("n_values"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("minimum"),
-        (F.max("value") - F.min("value")).alias("span"),
-    )
-    layouts = {
-        row.column_name: _curve_layout(row.n_values, row.std, row.minimum, row.span)
-        for row in moments.where("span > 0 AND std > 0").collect()
-    }
-    cell = F.floor((F.col("value") - F.col("minimum")) / F.col("bandwidth") * CELLS_PER_BANDWIDTH)
+    charted = _varied(values, summarize(values, shares=()))
+    value, weight = F.col("value"), F.col("weight")
+    start = per_column([found.minimum for found in charted.values()])
+    cell_width = per_column([bandwidth(found) / CELLS_PER_BANDWIDTH for found in charted.values()])
     pooled = (
-        with_parameters(values, layouts, _CURVE_SCHEMA)
-        .groupBy("column_name", cell.alias("cell"))
-        .agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
+        values.stack(list(charted))
+        .groupBy("column_no", F.floor((value - start) / cell_width))
+        .agg((start + F.sum(weight * (value - start)) / F.sum(weight)).alias("value"), F.sum(weight).alias("weight"))
     )
-    return _sum_kernels(pooled, layouts)
+    return _sum_kernels(pooled, charted).drop("column_no")
 
 
-def box_summaries(values: DataFrame, summaries: Mapping[str, Summary], columns: Sequence[str]) -> DataFrame:
+def box_summaries(values: Values, summaries: Mapping[str, Summary]) -> DataFrame:
     """Give each column's quartiles, its whiskers (the farthest values within the fences) and its outlier counts."""
-    value, lower, upper = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
+    charted = {name: summaries[name] for name in values.columns if name in summaries}
+    value, (lower, upper) = F.col("value"), _fences(charted)
     within = F.when(value.between(lower, upper), value)
-    tails = _with_fences(values, summaries).groupBy("column_name").agg(
+    tails = values.stack(list(charted)).groupBy("column_no").agg(
+        _column_name(charted),
         F.min(within).alias("whisker_low"),
         F.max(within).alias("whisker_high"),
         F.sum(F.when(value < lower, F.col("weight"))).alias("n_below"),
         F.sum(F.when(value > upper, F.col("weight"))).alias("n_above"),
     )
-    described = description_table(values.sparkSession, summaries, columns)
+    described = description_table(values.table.sparkSession, summaries, values.columns)
     boxes = described.select("column_name", "n_values", "q1", "q2", "q3")
-    return boxes.join(tails, "column_name", "left").fillna(0, ["n_below", "n_above"])
+    return boxes.join(tails.drop("column_no"), "column_name", "left").fillna(0, ["n_below", "n_above"])
+
 
+def box_outliers(values: Values, summaries: Mapping[str, Summary], keep: Sequence[str] = ()) -> DataFrame:
+    """List the values strictly outside the fences, each with the kept columns of its row."""
+    charted = {name: summaries[name] for name in values.columns if name in summaries}
+    value, (lower, upper) = F.col("value"), _fences(charted)
+    side = F.when(value < lower, "low").otherwise("high")
+    outside = values.stack(list(charted), keep).where(~value.between(lower, upper))
+    return outside.select(_column_name(charted), *keep, value.alias("observed"), side.alias("side"))
 
-def box_outliers(values: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
-    """List the values strictly outside the fences, with whatever columns were kept when stacking them."""
-    value = F.col("value")
-    side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
-    kept = [name for name in values.columns if name not in ("column_name", "value", "weight")]
-    marked = _with_fences(values, summaries).select("column_name", *kept, value.alias("observed"), side.alias("side"))
-    return marked.where(F.col("side").isNotNull())
 
+def _varied(values: Values, summaries: Mapping[str, Summary]) -> dict[str, Summary]:
+    return {name: summaries[name] for name in values.columns if name in summaries and summaries[name].std}
 
-def _with_fences(values: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
-    fences = {}
-    for name, found in summaries.items():
-        reach = WHISKER_REACH * found.interquartile_range
-        fences[name] = (found.quantiles[0.25] - reach, found.quantiles[0.75] + reach)
-    return with_parameters(values, fences, "lower_fence double, upper_fence double")
 
+def _column_name(charted: Mapping[str, Summary]) -> Column:
+    return per_column(list(charted), "string").alias("column_name")
 
-def _curve_layout(count: int, std: float, minimum: float, span: float) -> tuple:
-    """The constants of one curve, with the bandwidth by Scott's rule."""
-    return minimum, span, std * count ** (-1 / 5), count
 
+def _fences(charted: Mapping[str, Summary]) -> tuple[Column, Column]:
+    lower = [found.quantiles[0.25] - WHISKER_REACH * found.interquartile_range for found in charted.values()]
+    upper = [found.quantiles[0.75] + WHISKER_REACH * found.interquartile_range for found in charted.values()]
+    return per_column(lower), per_column(upper)
 
-def _sum_kernels(values: DataFrame, layouts: Mapping[str, tuple]) -> DataFrame:
+
+def _totals_by_place(amounts: DataFrame, n_columns: int, n_places: Column) -> DataFrame:
+    """Sum rows of ``column_no``, a place and an amount as ``total``. A place that nothing falls on totals 0."""
+    _, place, amount = amounts.columns
+    columns = amounts.sparkSession.range(0, n_columns, numPartitions=1).selectExpr("int(id) AS column_no")
+    zeros = columns.select("column_no", F.explode(F.sequence(F.lit(0), n_places - 1)), F.lit(0))
+    return amounts.union(zeros).groupBy("column_no", place).agg(F.sum(amount).alias("total"))
+
+
+def _sum_kernels(stacked: DataFrame, charted: Mapping[str, Summary]) -> DataFrame:
     """Add up the kernels of weighted values. Each value visits only the points that its kernel reaches."""
-    value, minimum, span, bandwidth = map(F.col, ("value", "minimum", "span", "bandwidth"))
-    last_point = CURVE_POINTS - 1
-    x = minimum + F.col("point_no") * span / last_point
-    position, reach = (value - minimum) / span * last_point, KERNEL_REACH * bandwidth / span * last_point
+    start = per_column([found.minimum for found in charted.values()])
+    span = per_column([found.span for found in charted.values()])
+    width = per_column(list(map(bandwidth, charted.values())))
+    full_mass = per_column([found.count * bandwidth(found) * math.sqrt(math.tau) for found in charted.values()])
+
+    value, last_point = F.col("value"), CURVE_POINTS - 1
+    position, reach = (value - start) / span * last_point, KERNEL_REACH * width / span * last_point
     reached = F.sequence(
         F.greatest(F.floor(position - reach), F.lit(0)).cast("int"),
         F.least(F.ceil(position + reach), F.lit(last_point)).cast("int"),
     )
-    distance = (x - value) / bandwidth
-    sums = (
-        with_parameters(values, layouts, _CURVE_SCHEMA)
-        .withColumn("point_no", F.explode(reached))
-        .groupBy("column_name", "point_no")
-        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("kernels"))
-    )
-    points = parameter_table(values.sparkSession, layouts, _CURVE_SCHEMA).withColumn(
-        "point_no", F.explode(F.sequence(F.lit(0), F.lit(last_point)))
-    )
-    density = F.col("kernels") / (F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
-    return points.join(sums, ["column_name", "point_no"], "left").select(
-        "column_name",
+    x = start + F.col("point_no") * span / last_point
+    distance = (x - value) / width
+    kernel = (F.col("weight") * F.exp(-distance * distance / 2)).alias("kernel")
+    kernels = stacked.withColumn("point_no", F.explode(reached)).select("column_no", "point_no", kernel)
+    density = F.col("total") / full_mass
+    return _totals_by_place(kernels, len(charted), F.lit(CURVE_POINTS)).select(
+        "column_no",
+        _column_name(charted),
         "point_no",
         x.alias("x"),
         F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnscore.schema import quoted
 from txnscore.session import shuffle_partitions
+from txnscore.sizing import fits_broadcast
 
 PIECES_PER_PARTITION = 4
 
@@ -29,18 +30,21 @@ def hot_keys(key_counts: DataFrame, key: str) -> DataFrame:
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, key_counts: DataFrame | None = None) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Unmatched rows get nulls.
 
-    Rows of a hot key are salted with the number of the partition they come from, which also separates identical
-    rows and is the same when a task is retried. Only the table rows of hot keys are repeated, once per salt. Rows
-    without a key match nothing and are spread in the same way.
+    A table within the session's broadcast threshold is broadcast. Beyond it, rows of a hot key are salted with the
+    number of the partition they come from, which also separates identical rows and is the same when a task is
+    retried. Only the table rows of hot keys are repeated, once per salt. Rows without a key match nothing and are
+    spread in the same way.
 
     ``key_counts`` (see ``count_keys``) saves a scan of ``rows`` where the caller has the counts already. They only
     affect the balance, never the result.
     """
+    columns = [quoted(name) for name in (*rows.columns, *table.drop(key).columns)]
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left").select(*columns)
     hot = F.broadcast(hot_keys(count_keys(rows, key) if key_counts is None else key_counts, key))
     pieces, origin = F.coalesce("_pieces", F.lit(1)), F.spark_partition_id()
     salt = F.when(F.col(key).isNull(), origin).otherwise(origin % pieces)
     salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     repeated = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_pieces")
-    added = [name for name in table.columns if name != key]
-    return salted.join(repeated, [key, "_salt"], "left").select(*map(quoted, [*rows.columns, *added]))
+    return salted.join(repeated, [key, "_salt"], "left").select(*columns)

@@ -2,35 +2,61 @@
 
 Spark's exact ``percentile`` gathers every distinct value of a column in one task. Here a first scan counts the values
 in cells of about 1% width, which tells the cell that holds each wanted rank. Every further scan cuts just those cells
-into much finer ones, until each holds a single value. Money takes two scans and arbitrary doubles at most four. Only
-cell counts are shuffled, and only the few cells that hold a wanted rank are collected.
-
-Many columns share each scan: the functions take *stacked* values, as made by ``stack_values``.
+into much finer ones, until each holds a single value. Money takes two scans and arbitrary doubles at most five. Only
+cell counts are shuffled and collected, and their number is bounded by the constants below, not by the data.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import is_finite
+from txnscore.functions.expressions import constant
+from txnscore.functions.values import finite, is_finite
 from txnscore.schema import numeric_columns, quoted
 from txnscore.session import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 CELLS_PER_DOUBLING = 64
-CELLS_PER_REFINEMENT = 2**18
+CELLS_PER_REFINEMENT = 4096
 _SMALLEST_EXPONENT = -1075
 
+# A column is narrow if its deviation is less than this share of its mean.
+_NARROW = 1e-5
+
 DESCRIPTION_SCHEMA = (
     "column_name string, n_values bigint, mean double, std double, "
     "minimum double, q1 double, q2 double, q3 double, maximum double"
 )
 
 
+@dataclass(frozen=True)
+class Values:
+    """The finite values of some numeric columns of a table. All the columns share each scan.
+
+    ``weights`` maps a column to one of positive integers that says how often each row counts. It lets a customer's
+    features weigh once per transaction without being joined to the transactions.
+    """
+
+    table: DataFrame
+    columns: Sequence[str]
+    weights: Mapping[str, str] = field(default_factory=dict)
+
+    def stack(self, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+        """Give a row per value of the named columns: the position of its name as ``column_no``, ``value``, ``weight``."""
+        rows = [
+            f"{number}, double({quoted(name)}), bigint({quoted(self.weights[name]) if name in self.weights else 1})"
+            for number, name in enumerate(names)
+        ] or ["0, double(NULL), 0L"]
+        stacked = F.expr(f"stack({len(rows)}, {', '.join(rows)})").alias("column_no", "value", "weight")
+        return self.table.select(*keep, stacked).where(is_finite("value"))
+
+
 @dataclass(frozen=True)
 class Summary:
     """The statistics of one column that has at least one value."""
@@ -58,41 +84,52 @@ class Summary:
         return self.quantiles[0.75] - self.quantiles[0.25]
 
 
-def stack_values(
-    table: DataFrame, columns: Sequence[str], weight: str | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Stack the finite values of some columns as rows of ``column_name``, ``value`` and ``weight``.
-
-    ``weight`` names a column of positive integers that says how often a row counts. It lets a customer's features
-    weigh once per transaction without being joined to the transactions.
-    """
-    numbers = [F.col(quoted(name)).cast("double").alias(name) for name in columns]
-    times = F.col(weight) if weight else F.lit(1)
-    stacked = table.unpivot([*keep, times.cast("bigint").alias("weight")], numbers, "column_name", "value")
-    return stacked.where(is_finite("value"))
-
+class _Bracket(NamedTuple):
+    """The values of a column from ``low`` to ``high``, the first of which has the given rank."""
 
-def parameter_table(spark: SparkSession, parameters: Mapping[str, Sequence], schema: str) -> DataFrame:
-    """Lay constants out as one row per column: ``column_name``, then the fields of ``schema``."""
-    rows = [(name, *constants) for name, constants in parameters.items()]
-    return small_table(spark, rows, f"column_name string, {schema}")
+    column: str
+    low: float
+    high: float
+    first_rank: int
 
 
-def with_parameters(values: DataFrame, parameters: Mapping[str, Sequence], schema: str) -> DataFrame:
-    """Give stacked values the constants of their column. Columns without an entry are dropped."""
-    return values.join(F.broadcast(parameter_table(values.sparkSession, parameters, schema)), "column_name")
+def per_column(constants: Sequence, kind: str = "double") -> Column:
+    """The constant that belongs to a stacked value's column, from a list in the order of stacking."""
+    return F.get(constant(list(constants), f"array<{kind}>"), "column_no")
 
 
-def summarize(values: DataFrame, shares: Sequence[float] = QUARTILES) -> dict[str, Summary]:
-    """Summarise stacked values by column. Quantiles interpolate linearly; columns without values get no entry."""
-    cells = _cells_holding_ranks(_in_magnitude_cells(values), shares)
-    # A second scan is needed in any case: squares are only accurate when taken around the mean.
-    while cells:
-        cells = _cells_holding_ranks(_in_finer_cells(values, cells), shares)
-        if all(cell.low == cell.high for cell in cells):
-            break
-    names = dict.fromkeys(cell.column_name for cell in cells)
-    return {name: _summary([cell for cell in cells if cell.column_name == name], shares) for name in names}
+def summarize(values: Values, shares: Sequence[float] = QUARTILES) -> dict[str, Summary]:
+    """Summarise each column. Quantiles interpolate linearly; columns without values get no entry."""
+    magnitude = F.floor((F.log2(F.abs("value")) - _SMALLEST_EXPONENT) * CELLS_PER_DOUBLING)
+    cell = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
+    moments = [F.sum(F.col("weight") * F.col("value")).alias("sum"), F.var_pop("value").alias("variance")]
+    counted = _count_cells(values.stack(values.columns), cell, *moments)
+    histograms = {values.columns[column_no]: cells for column_no, cells in counted.items()}
+
+    positions = {name: {share: share * (cells.n.sum() - 1) for share in shares} for name, cells in histograms.items()}
+    brackets = {
+        (name, rank): _bracket(name, histograms[name], 0, rank)
+        for name, by_share in positions.items()
+        for position in by_share.values()
+        for rank in (math.floor(position), math.ceil(position))
+    }
+    at_rank = _narrow_down(values, brackets)
+
+    def quantile(name: str, position: float) -> float:
+        below, above = at_rank[name, math.floor(position)], at_rank[name, math.ceil(position)]
+        return below + (above - below) * float(position % 1)
+
+    return {
+        name: Summary(
+            count=int(histograms[name].n.sum()),
+            mean=mean,
+            squared_deviations=squared_deviations,
+            minimum=float(histograms[name].low.min()),
+            maximum=float(histograms[name].high.max()),
+            quantiles={share: quantile(name, position) for share, position in positions[name].items()},
+        )
+        for name, (mean, squared_deviations) in _moments(values, histograms).items()
+    }
 
 
 def description_table(spark: SparkSession, summaries: Mapping[str, Summary], columns: Sequence[str]) -> DataFrame:
@@ -111,7 +148,7 @@ def description_table(spark: SparkSession, summaries: Mapping[str, Summary], col
 def describe_numbers(table: DataFrame, weight: str | None = None) -> DataFrame:
     """Give the count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = numeric_columns(table)
-    summaries = summarize(stack_values(table, columns, weight)) if columns else {}
+    summaries = summarize(Values(table, columns, dict.fromkeys(columns, weight) if weight else {}))
     return description_table(table.sparkSession, summaries, columns)
 
 
@@ -119,96 +156,69 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
     """Give exact counts and extremes, and quartiles within a share ``rank_error`` of their rank, in one scan."""
     # Merging the sketches of many tasks adds to their error, so each is built tighter than the promise.
     accuracy = math.ceil(4 / rank_error)
-    per_column = []
-    for name in columns:
-        value = F.when(is_finite(name), F.col(name).cast("double"))
-        per_column.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("n_values"),
-                F.min(value).alias("minimum"),
-                F.percentile_approx(value, list(QUARTILES), accuracy).alias("quartiles"),
-                F.max(value).alias("maximum"),
-            )
+
+    def sketch(name: str) -> Column:
+        value = finite(F.col(quoted(name)).cast("double"))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.min(value).alias("minimum"),
+            F.percentile_approx(value, list(QUARTILES), accuracy).alias("quartiles"),
+            F.max(value).alias("maximum"),
         )
+
     quartiles = [F.col("quartiles")[place].alias(f"q{place + 1}") for place in range(len(QUARTILES))]
-    sketched = table.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    sketched = table.agg(F.array(*map(sketch, columns)).alias("columns")).select(F.inline("columns"))
     return sketched.select("column_name", "n_values", "minimum", *quartiles, "maximum")
 
 
-def _in_magnitude_cells(values: DataFrame) -> DataFrame:
-    """Place values in cells on a logarithmic scale, which suits any range without knowing it."""
-    magnitude = F.floor((F.log2(F.abs("value")) - _SMALLEST_EXPONENT) * CELLS_PER_DOUBLING)
-    cell = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
-    return values.withColumns({"cell": cell, "first_rank": F.lit(0), "center": F.lit(0.0)})
-
-
-def _in_finer_cells(values: DataFrame, cells: Sequence[Row]) -> DataFrame:
-    """Cut the given cells into equal parts. Values outside them have no cell and only add to the moments."""
-    bounds = small_table(
-        values.sparkSession,
-        [(cell.column_name, cell.low, cell.high, cell.first_rank) for cell in cells],
-        "of_column string, low double, high double, first_rank bigint",
-    )
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    centered = with_parameters(values, {cell.column_name: [cell.mean] for cell in cells}, "center double")
-    inside = (F.col("column_name") == F.col("of_column")) & value.between(low, high)
-    part = F.floor(F.try_divide(value - low, high - low) * CELLS_PER_REFINEMENT)
-    return centered.join(F.broadcast(bounds), inside, "left").withColumn("cell", part)
-
-
-def _cells_holding_ranks(placed: DataFrame, shares: Sequence[float]) -> list[Row]:
-    """Count values by cell and return the cells, two per share at most, that a quantile is read from.
-
-    Each comes with the totals of its column.
-    """
-    weight, offset = F.col("weight"), F.col("value") - F.col("center")
-    cells = placed.groupBy("column_name", "first_rank", "cell").agg(
-        F.sum(weight).alias("size"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.max("center").alias("center"),
-        F.sum(weight * offset).alias("offsets"),
-        F.sum(weight * offset * offset).alias("squares"),
-    )
-    column = Window.partitionBy("column_name")
-    total, offsets = F.sum("size").over(column), F.sum("offsets").over(column)
-    with_totals = cells.withColumns(
-        {
-            "total": total,
-            "mean": F.col("center") + offsets / total,
-            "squares": F.sum("squares").over(column) - offsets * offsets / total,
-            "minimum": F.min("low").over(column),
-            "maximum": F.max("high").over(column),
+def _count_cells(stacked: DataFrame, cell: Column, *further: Column) -> dict[int, pd.DataFrame]:
+    """Collect each stacked column's histogram: its cells in order, with their size ``n`` and their extremes."""
+    extent = [F.sum("weight").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
+    cells = stacked.groupBy("column_no", cell.alias("cell")).agg(*extent, *further).toArrow().to_pandas()
+    return dict(iter(cells.sort_values("cell").groupby("column_no")))
+
+
+def _bracket(column: str, cells: pd.DataFrame, first_rank: int, rank: int) -> _Bracket:
+    """Find the cell that holds a rank, among cells whose lowest value has ``first_rank``."""
+    ends = first_rank + cells.n.to_numpy().cumsum()
+    place = ends.searchsorted(rank, side="right")
+    low, high = float(cells.low.iloc[place]), float(cells.high.iloc[place])
+    return _Bracket(column, low, high, int(ends[place] - cells.n.iloc[place]))
+
+
+def _narrow_down(values: Values, brackets: dict[tuple[str, int], _Bracket]) -> dict[tuple[str, int], float]:
+    """Find the value at each column and rank. A scan reads only the columns that still have an open bracket."""
+    while still_open := sorted({bracket for bracket in brackets.values() if bracket.low < bracket.high}):
+        columns, lows, highs, _ = zip(*still_open, strict=True)
+        value, low, high = F.col("value"), per_column(lows), per_column(highs)
+        inside = values.stack(columns).where(value.between(low, high))
+        counted = _count_cells(inside, F.floor((value - low) / (high - low) * CELLS_PER_REFINEMENT))
+        finer = {bracket: counted[number] for number, bracket in enumerate(still_open)}
+        brackets = {
+            (name, rank): _bracket(name, finer[bracket], bracket.first_rank, rank) if bracket in finer else bracket
+            for (name, rank), bracket in brackets.items()
         }
-    )
-    up_to_here = F.sum("size").over(Window.partitionBy("column_name", "first_rank").orderBy("cell"))
-    ranked = with_totals.withColumn("first_rank", F.col("first_rank") + up_to_here - F.col("size"))
-
-    def is_read_for(share: Column) -> Column:
-        position = share * (F.col("total") - 1)
-        return (F.ceil(position) >= F.col("first_rank")) & (F.floor(position) < F.col("first_rank") + F.col("size"))
-
-    return ranked.where(F.exists(F.lit([float(share) for share in shares]), is_read_for)).collect()
+    return {place: bracket.low for place, bracket in brackets.items()}
 
 
-def _summary(cells: Sequence[Row], shares: Sequence[float]) -> Summary:
-    totals = cells[0]
+def _moments(values: Values, histograms: Mapping[str, pd.DataFrame]) -> dict[str, tuple[float, float]]:
+    """Find each column's mean and its squared deviations from it.
 
-    def value_at(rank: int) -> float:
-        return next(cell.low for cell in cells if cell.first_rank <= rank < cell.first_rank + cell.size)
-
-    def quantile(share: float) -> float:
-        position = share * (totals.total - 1)
-        below, above = value_at(math.floor(position)), value_at(math.ceil(position))
-        return below + (above - below) * (position % 1)
-
-    constant = totals.minimum == totals.maximum
-    return Summary(
-        count=totals.total,
-        mean=totals.minimum if constant else totals.mean,
-        squared_deviations=0.0 if constant else max(totals.squares, 0.0),
-        minimum=totals.minimum,
-        maximum=totals.maximum,
-        quantiles={share: quantile(share) for share in shares},
-    )
+    They follow from the moments of the cells, except where those are unweighted or the whole column is so narrow
+    that rounding in the cell means would matter. Such columns take one more scan, around their mean.
+    """
+    moments, rescanned = {}, []
+    for name, cells in histograms.items():
+        low, high, mean = cells.low.min(), cells.high.max(), cells["sum"].sum() / cells.n.sum()
+        squares = (cells.n * (cells.variance + (cells["sum"] / cells.n - mean) ** 2)).sum()
+        moments[name] = (float(low), 0.0) if low == high else (float(mean), float(squares))
+        if low < high and (name in values.weights or math.sqrt(squares / cells.n.sum()) < abs(mean) * _NARROW):
+            rescanned.append(name)
+    if rescanned:
+        weight, offset = F.col("weight"), F.col("value") - per_column([moments[name][0] for name in rescanned])
+        sums = [F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)]
+        for column_no, count, offsets, squares in values.stack(rescanned).groupBy("column_no").agg(*sums).collect():
+            name = rescanned[column_no]
+            moments[name] = (moments[name][0] + offsets / count, max(squares - offsets * offsets / count, 0.0))
+    return moments

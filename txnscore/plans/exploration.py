@@ -8,7 +8,7 @@ from txnscore.operators.categories import describe_text, top_categories
 from txnscore.operators.cleaning import FILLED_CATEGORIES, clean
 from txnscore.operators.correlation import correlation_matrix
 from txnscore.operators.distributions import box_outliers, box_summaries, density_curves, histograms
-from txnscore.operators.statistics import description_table, stack_values, summarize
+from txnscore.operators.statistics import Values, description_table, summarize
 from txnscore.schema import AMOUNTS, CUSTOMER, numeric_columns
 from txnscore.scratch import materialize
 from txnscore.session import run_together
@@ -28,15 +28,14 @@ def run_exploration(transactions: DataFrame, report_folder: str) -> DataFrame:
     texts = [name for name in cleaned.columns if name not in numbers]
 
     def explore_numbers() -> DataFrame:
-        summaries = summarize(stack_values(cleaned, numbers))
-        amounts = stack_values(cleaned, AMOUNTS, keep=["transaction_id", CUSTOMER])
-        of_amounts = {name: summaries[name] for name in AMOUNTS if name in summaries}
+        summaries, amounts = summarize(Values(cleaned, numbers)), Values(cleaned, AMOUNTS)
         charts = {
-            "histograms": histograms(amounts, of_amounts),
-            "densities": density_curves(amounts, of_amounts),
-            "box_summaries": box_summaries(amounts, of_amounts, AMOUNTS),
+            "histograms": histograms(amounts, summaries),
+            "densities": density_curves(amounts, summaries),
+            "box_summaries": box_summaries(amounts, summaries),
         }
-        write_outliers = partial(write_csv, box_outliers(amounts, of_amounts), report_folder, "box_outliers")
+        outliers = box_outliers(amounts, summaries, keep=["transaction_id", CUSTOMER])
+        write_outliers = partial(write_csv, outliers, report_folder, "box_outliers")
         run_together(spark, [partial(write_reports, charts, report_folder), write_outliers])
         return description_table(spark, summaries, numbers)
 

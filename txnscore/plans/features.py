@@ -14,7 +14,7 @@ from txnscore.operators.categories import time_patterns, top_categories
 from txnscore.operators.cleaning import with_calendar_features, with_valid_time
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
-from txnscore.operators.statistics import describe_numbers, stack_values, summarize
+from txnscore.operators.statistics import Values, describe_numbers, summarize
 from txnscore.schema import RFM, TRANSACTION_COLUMNS, present_columns
 from txnscore.scratch import materialize
 from txnscore.session import run_together
@@ -99,6 +99,6 @@ def write_feature_charts(transactions: DataFrame, customers: DataFrame, report_f
     write_reports(charts, report_folder)
 
 
-def charted_values(customers: DataFrame) -> DataFrame:
-    """Stack three aggregates, weighing once per transaction, and RFM, weighing once per customer."""
-    return stack_values(customers, CHARTED_AGGREGATES, weight="total_transactions").union(stack_values(customers, RFM))
+def charted_values(customers: DataFrame) -> Values:
+    """Choose three aggregates, weighing once per transaction, and RFM, weighing once per customer."""
+    return Values(customers, (*CHARTED_AGGREGATES, *RFM), dict.fromkeys(CHARTED_AGGREGATES, "total_transactions"))

@@ -15,8 +15,9 @@ from txnscore.operators.metrics import METRICS, RATES, evaluate
 from txnscore.schema import CUSTOMER, LABEL
 from txnscore.scratch import materialize
 from txnscore.session import small_table
+from txnscore.sizing import spread
 from txnscore.sources.requests import parse_requests
-from txnscore.sources.tables import spread, write_table, write_tables
+from txnscore.sources.tables import write_table, write_tables
 
 ModelSource = ModelRegistry | ModelStore
 

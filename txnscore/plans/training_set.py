@@ -12,7 +12,7 @@ from txnscore.operators.distributions import density_curves, histograms
 from txnscore.operators.labels import enrich_with_labels, label_or_default, report_default_labels, training_frame
 from txnscore.operators.rfm import customer_rfm
 from txnscore.operators.segments import centers_to_table, pair_density
-from txnscore.operators.statistics import stack_values, summarize
+from txnscore.operators.statistics import Values, summarize
 from txnscore.schema import ALL_NUMERIC_FEATURES, CATEGORICAL_FEATURES, CUSTOMER, LABEL, RFM, ROW_ID
 from txnscore.scratch import materialize
 from txnscore.session import run_together
@@ -82,7 +82,7 @@ def write_labelling(labelling: Labelling, output_folder: str) -> None:
 
 def write_cluster_charts(labelling: Labelling, output_folder: str) -> None:
     """Write ``rfm_histograms``, ``rfm_densities`` and ``cluster_grids`` as CSV."""
-    values = stack_values(labelling.customers, RFM)
+    values = Values(labelling.customers, RFM)
     summaries = summarize(values)
     charts = {
         "rfm_histograms": histograms(values, summaries),
@@ -114,7 +114,7 @@ def run_preprocessing(transactions: DataFrame, output_folder: str) -> Preprocess
 
 def write_encoding(rows: DataFrame, preprocessor: Preprocessor, keep: list[str], output_folder: str) -> None:
     """Write ``preprocessor``, and ``design_matrix`` with the kept columns and a ``features`` vector, as Parquet."""
-    vectors = preprocessor.vectorize(preprocessor.encode(rows).select(*keep, "slots", "encoded"))
+    vectors = preprocessor.vectorize(rows, keep)
     run_together(
         rows.sparkSession,
         [

@@ -6,7 +6,7 @@ from txnscore.operators import categories, correlation, distributions
 from txnscore.operators.cleaning import FILLED_CATEGORIES, clean
 from txnscore.operators.customers import customer_features
 from txnscore.operators.rfm import customer_rfm
-from txnscore.operators.statistics import approximate_quartiles, stack_values, summarize
+from txnscore.operators.statistics import Values, approximate_quartiles, summarize
 from txnscore.plans.exploration import CHARTED_CATEGORIES, run_exploration
 from txnscore.plans.features import charted_values, write_feature_reports, write_value_counts
 from txnscore.schema import AMOUNTS, CUSTOMER, FEED_TYPES, LABEL, NUMERIC_FEATURES, RFM, TRANSACTION_COLUMNS, numeric_columns
@@ -56,13 +56,13 @@ def approx_amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the cleaned amounts and values."""
     amounts = _amounts(spark, data_dir)
-    return distributions.box_summaries(amounts, summarize(amounts), AMOUNTS)
+    return distributions.box_summaries(amounts, summarize(amounts))
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose amount or value lies outside the box plot's fences."""
     amounts = _amounts(spark, data_dir)
-    return distributions.box_outliers(amounts, summarize(amounts))
+    return distributions.box_outliers(amounts, summarize(amounts), keep=["transaction_id", CUSTOMER])
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +113,5 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
-def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack_values(clean(_feed(spark, data_dir)), AMOUNTS, keep=["transaction_id", CUSTOMER])
+def _amounts(spark: SparkSession, data_dir: str) -> Values:
+    return Values(clean(_feed(spark, data_dir)), AMOUNTS)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.expressions import evaluate_once
 from txnscore.schema import require_columns
+from txnscore.sizing import spread
 from txnscore.sources.deliveries import read_files
-from txnscore.sources.tables import spread
 
 _BYTE_ORDER_MARK = "\ufeff"
 

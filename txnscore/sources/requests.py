@@ -16,7 +16,7 @@ from txnscore.functions.expressions import evaluate_once
 from txnscore.functions.times import parse_time
 from txnscore.functions.values import parse_number, parse_whole
 from txnscore.schema import HEADER_NAMES, TIME, ddl, require_columns
-from txnscore.sources.tables import spread
+from txnscore.sizing import spread
 
 # The fields that every entry of a request must have.
 NUMBER_FIELDS = {"amount": parse_number, "transaction_value": parse_number, "country_code": parse_whole}

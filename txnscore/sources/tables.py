@@ -34,12 +34,6 @@ def read_stream(
     return reader.parquet(str(path))
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal rows that are costly to process out to all cores, if they come from fewer files than there are cores."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if not table.isStreaming and 0 < len(table.inputFiles()) < cores else table
-
-
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's output as Parquet under its name, replacing that of an earlier run, and return it as stored."""
     path = join_path(folder, name)

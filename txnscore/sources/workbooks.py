@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,14 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnscore.schema import HEADER_NAMES, TIME, require_columns
+from txnscore.sizing import spread
 from txnscore.sources.deliveries import DELIVERY_SCHEMA, read_files
-from txnscore.sources.tables import spread
 
 # Day 0 of a workbook's times, in the usual date system and in that of 1904.
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAY_ZERO_1904 = datetime(1904, 1, 1)
 _SECONDS_PER_DAY = 86_400
 _LARGEST_EXPONENT = 308
+_LONGEST_COLUMN_NAME = 3
 
 # The ways in which a damaged archive, or damaged XML within it, makes itself known.
 _DAMAGE = (
@@ -73,20 +75,22 @@ def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
     book_path = _linked_parts(archive, "")["officeDocument"]
     book, parts = ElementTree.fromstring(archive.read(book_path)), _linked_parts(archive, book_path)
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
-    link = {_local_name(name): value for name, value in first_tab.items()}["id"]
+    link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
     uses_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
     day_zero = _DAY_ZERO_1904 if uses_1904 else _DAY_ZERO
-    shared = list(map(_text, _elements(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+    space = book.tag.removesuffix("workbook")
+    items = _elements(archive, parts["sharedStrings"], space + "si") if "sharedStrings" in parts else []
+    shared = [_text(item, space) for item in items]
 
-    header, records, row_no = [], [], 0
-    for row in _elements(archive, parts[link], "row"):
+    header, records, row_no, time_place = [], [], 0, None
+    for row in _elements(archive, parts[link], space + "row"):
         row_no, cells = int(row.get("r", row_no + 1)), []
-        for cell in row.iterfind("{*}c"):
-            cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
-            is_time = header[len(cells) : len(cells) + 1] == [HEADER_NAMES[TIME]]
-            cells.append(_cell_text(cell, shared, day_zero if is_time else None))
+        for cell in row.findall(space + "c"):
+            cells += [None] * (_column_place(cell.get("r", "").rstrip("0123456789")) - len(cells))
+            cells.append(_cell_text(cell, space, shared, day_zero if len(cells) == time_place else None))
         if row_no == 1:
             header = cells
+            time_place = header.index(HEADER_NAMES[TIME]) if HEADER_NAMES[TIME] in header else None
         else:
             records.append({"row_no": row_no, "cells": cells})
     return {"header": header, "records": records}
@@ -102,20 +106,20 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, without holding the whole document."""
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream a part's elements of one kind, without holding the whole document."""
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local_name(element.tag) == name:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str], day_zero: datetime | None) -> str | None:
-    """Write a cell as a CSV file would hold it. With ``day_zero``, a number is a time."""
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+def _cell_text(cell: ElementTree.Element, space: str, shared: list[str], day_zero: datetime | None) -> str | None:
+    """Write a cell as a CSV file would hold it. ``space`` is the XML namespace; with ``day_zero``, a number is a time."""
+    kind, value = cell.get("t", "n"), cell.findtext(space + "v")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is")))
+        return "".join([_text(item, space) for item in cell])
     if kind == "e" or not value:
         return None
     if kind == "s":
@@ -132,18 +136,16 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], day_zero: datetime
         return value
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: ElementTree.Element, space: str) -> str:
     """Join the runs of a text item, leaving out its phonetic notes."""
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return "".join([run.findtext(space + "t", "") for run in (item, *item.findall(space + "r"))])
 
 
-def _column_number(cell_name: str) -> int:
-    """Turn ``A1`` into 1 and ``AB7`` into 28; a cell without a name gives 0."""
+def _column_place(letters: str) -> int:
+    """Turn ``A`` into 0 and ``AB`` into 27. No letters give -1."""
+    if len(letters) > _LONGEST_COLUMN_NAME:
+        raise ValueError(f"There is no column {letters}")
     number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
+    for letter in letters:
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    return number - 1
