@@ -38,12 +38,16 @@ def wall_clock(text):
 
 def split_csv(text):
     """A file's header and its records as dictionaries by header name; the header is None for an empty file."""
-    header, *lines = [line for line in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if line] or [None]
+    reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    header, *lines = [line for line in reader if line] or [None]
     return header, [dict(zip(header, line, strict=False)) for line in lines]
 
 
 def typed_record(record):
-    readers = {"double": number, "bigint": whole, "int": whole, "string": lambda text: None if text in MISSING else text}
+    def text(field):
+        return None if field in MISSING else field
+
+    readers = {"double": number, "bigint": whole, "int": whole, "string": text}
     return {name: readers[kind](record.get(HEADER_NAMES[name])) for name, kind in DELIVERY_TYPES.items()}
 
 
@@ -90,6 +94,16 @@ def request_features(entries):
     return dict(zip((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES), values, strict=True))
 
 
+def aligned_features(entries, received_at):
+    features = request_features(entries)
+    recency = (received_at - max(entry[-1] for entry in entries)).days
+    return features | {"recency": recency, "std_transaction_amount": features["std_transaction_amount"] or 0}
+
+
+def category_of(value):
+    return "missing" if value is None else str(value)
+
+
 def stored_probability(model, row):
     """Apply a row of the model registry to a feature row."""
     inputs = []
@@ -99,7 +113,7 @@ def stored_probability(model, row):
             filled = value if value is not None and math.isfinite(value) else slot["fill_with"]
             inputs.append((filled - slot["center"]) / slot["spread"])
         else:
-            inputs.append(float(("missing" if value is None else str(value)) == slot["category"]))
+            inputs.append(float(category_of(value) == slot["category"]))
     if not model["nodes"]:
         return 1 / (1 + math.exp(-model["intercept"] - np.dot(model["weights"], inputs)))
     nodes, risks = {(node["tree_no"], node["node_no"]): node for node in model["nodes"]}, []
@@ -121,7 +135,7 @@ def design_matrix(fitted_on, rows):
             seen, values = (np.where(np.isfinite(part), part, median) for part in (seen, values))
             columns[name] = (values - seen.mean()) / (seen.std() if np.ptp(seen) else 1)
     for name in CATEGORICAL_FEATURES:
-        seen, values = (["missing" if row[name] is None else str(row[name]) for row in part] for part in (fitted_on, rows))
+        seen, values = ([category_of(row[name]) for row in part] for part in (fitted_on, rows))
         columns |= {f"{name}={category}": [value == category for value in values] for category in sorted(set(seen))}
     return ["intercept", *columns], np.column_stack([np.ones(len(rows)), *columns.values()])
 

@@ -52,7 +52,9 @@ def request_body(*changes: dict) -> str:
     return json.dumps({"transactions": [ENTRY | change for change in changes]})
 
 
-def requests_table(spark, *bodies: str | None, received_at: datetime = datetime(2025, 2, 1), first_id: int = 0) -> DataFrame:
+def requests_table(
+    spark, *bodies: str | None, received_at: datetime = datetime(2025, 2, 1), first_id: int = 0
+) -> DataFrame:
     """Requests with these bodies and consecutive ids."""
     rows = [(str(number), received_at, body) for number, body in enumerate(bodies, first_id)]
     return small_table(spark, rows, ddl(REQUEST_TYPES))

@@ -30,6 +30,13 @@ def test_the_sample_is_labelled(spark, data_dir):
     brute_force.check_labelling(labelled)
 
 
+def test_the_cluster_analysis_describes_the_labelled_customers(spark, small_data_dir):
+    labelled = np.array([row[1:] for row in tuples(segmentation.label_customers(spark, small_data_dir))])
+    for cluster, size, *means, _, flag in tuples(segmentation.cluster_analysis(spark, small_data_dir)):
+        members = labelled[labelled[:, 3] == cluster]
+        assert [size, *means, cluster, flag] == pytest.approx([len(members), *members.mean(axis=0)])
+
+
 def test_the_fixed_start_gives_the_labels_of_plain_k_means(spark, data_dir):
     rows = sorted(sample_rfm(data_dir), key=lambda row: (row[1], -row[2], -row[3]))
     points = [row[1:] for row in rows]
@@ -54,8 +61,10 @@ def test_the_sweep_describes_converged_clusterings(spark, data_dir):
 
 def test_the_training_set_carries_features_and_proxy_labels(spark, data_dir):
     built = segmentation.build_training_set(spark, data_dir)
-    assert_same_rows(built.drop("cluster_id", LABEL), run_sql(features_sql.TRAINING_FRAME, data_dir).drop_columns(LABEL))
-    brute_force.check_labelling(tuples(built.dropna(subset="recency").select(CUSTOMER, *RFM, "cluster_id", LABEL).distinct()))
+    features = run_sql(features_sql.TRAINING_FRAME, data_dir).drop_columns(LABEL)
+    assert_same_rows(built.drop("cluster_id", LABEL), features)
+    customers = built.dropna(subset="recency").select(CUSTOMER, *RFM, "cluster_id", LABEL).distinct()
+    brute_force.check_labelling(tuples(customers))
     assert tuples(built.where("recency IS NULL").select("cluster_id", LABEL).distinct()) == [(None, 0)]
 
 
@@ -66,7 +75,8 @@ def test_the_training_set_job_writes_matching_files_and_a_reusable_fit(spark, sm
         assert {row["row_id"]: row[LABEL] for row in csv_rows(tmp_path / name)} == expected
     assert {row["row_id"] for row in csv_rows(tmp_path / "features")} == expected.keys()
     assert [row["cluster_id"] for row in csv_rows(tmp_path / "cluster_analysis")] == ["0", "1", "2"]
-    assert all(csv_rows(tmp_path / name) for name in ("rfm_scaling", "rfm_histograms", "rfm_densities", "cluster_grids"))
+    for name in ("rfm_scaling", "rfm_histograms", "rfm_densities", "cluster_grids"):
+        assert csv_rows(tmp_path / name)
     assert "took the default label" in caplog.text
     centers = segments.centers_from_table(spark.read.parquet(str(tmp_path / "segment_centers")))
     again = segments.assign_segments(built.labelling.customers, centers)
@@ -104,6 +114,7 @@ def test_coinciding_starts_leave_later_clusters_empty(spark):
 
 
 def test_a_customer_midway_joins_the_lower_id(spark):
-    centers = [segments.Center(2**40, (0.0, 1.0, 1.0), (2.0, 1.0, 1.0)), segments.Center(7, (8.0, 1.0, 1.0), (2.0, 1.0, 1.0))]
+    spreads = (2.0, 1.0, 1.0)
+    centers = [segments.Center(2**40, (0.0, 1.0, 1.0), spreads), segments.Center(7, (8.0, 1.0, 1.0), spreads)]
     assigned = segments.assign_segments(rfm_table(spark, (4, 1, 1.0), (2, 1, 1.0)), centers)
     assert tuples(assigned.select("cluster_id", "squared_distance")) == [(7, 4.0), (2**40, 1.0)]

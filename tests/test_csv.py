@@ -6,11 +6,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, csv_rows, feed, physical_plan, sample_rows, tuples
 from txnscore.plans.cleaning import run_cleaning
-from txnscore.queries import ingestion
+from txnscore.plans.exploration import run_exploration
+from txnscore.queries import ingestion, profiling
 from txnscore.schema import FEED_TYPES, HEADER_NAMES, TIME
 from txnscore.session import small_table
 from txnscore.sources.csv_files import open_csv_files, read_csv_folder
@@ -77,6 +79,14 @@ def test_the_sample_files_get_their_types(spark, data_dir):
     assert_same_rows(ingestion.infer_csv_types(spark, data_dir), expected)
 
 
+def test_handing_cleaned_data_over_as_csv_changes_no_statistic(spark, regular_data_dir, tmp_path):
+    direct = run_exploration(ingestion.clean_transactions(spark, regular_data_dir), tmp_path)
+    handed_over = profiling.profile_cleaned_deliveries(spark, regular_data_dir)
+    # A time is written with a "T" in CSV and with a space elsewhere.
+    comparable = F.when(F.col("column_name") != TIME, F.col("top_value"))
+    assert_same_rows(*[summary.withColumn("top_value", comparable) for summary in (handed_over, direct)])
+
+
 def test_any_file_that_python_writes_is_split_into_the_same_cells(spark):
     rng, tables, texts = random.Random(1), [], []
     for _ in range(150):

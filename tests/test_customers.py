@@ -80,7 +80,8 @@ def test_without_a_category_column_the_variety_is_zero(spark, caplog):
 
 
 def test_signed_amounts_offset_each_other(spark):
-    rows = feed(spark, {"amount": -30.0}, {"amount": None, "transaction_id": None}, {CUSTOMER: None, TIME: "2025-01-05"})
+    later_stranger = {CUSTOMER: None, TIME: "2025-01-05"}
+    rows = feed(spark, {"amount": -30.0}, {"amount": None, "transaction_id": None}, later_stranger)
     assert tuples(customers.signed_amount_features(rows)) == [("a", 1, -30.0, None, -30.0, 1, 4, 1, -30.0)]
 
 
@@ -94,7 +95,8 @@ def test_the_latest_transaction_is_one_whole_row(spark):
         late | {"transaction_id": 5, "amount": math.nan},
         late | {"transaction_id": 5, "amount": 99.0, "channel_id": None},
     )
-    assert tuples(customers.latest_transactions(rows).select("transaction_id", "amount", "channel_id")) == [(5, 99.0, None)]
+    latest = customers.latest_transactions(rows)
+    assert tuples(latest.select("transaction_id", "amount", "channel_id")) == [(5, 99.0, None)]
 
 
 def test_unlabelled_transactions_take_the_default_and_are_reported(spark, caplog):

@@ -23,7 +23,8 @@ def check_holdout(labels_and_subsets):
 
 def test_the_sample_is_split_exactly_and_evenly(spark, data_dir):
     rows = sorted(tuples(training.stratified_split(spark, data_dir)))
-    assert [row[:2] for row in rows] == sorted((row["row_id"], row["is_high_risk"]) for row in sample_rows(data_dir, "model_ready"))
+    given = sorted((row["row_id"], row["is_high_risk"]) for row in sample_rows(data_dir, "model_ready"))
+    assert [row[:2] for row in rows] == given
     check_holdout([row[1:] for row in rows])
     assert all(0.13 < part.mean() < 0.27 for part in np.array_split([row[2] == "test" for row in rows], 4))
 
@@ -82,7 +83,8 @@ def test_areas_agree_with_comparing_every_pair(spark):
         }
     )
     rows = spark.createDataFrame(table)
-    expected = [(name, 3000 - int((labels == 0).sum()), int((labels == 0).sum()), brute_force.roc_area(labels, values)) for name, values in scores.items()]
+    n_negative, n_positive = np.bincount(labels).tolist()
+    expected = [(name, n_positive, n_negative, brute_force.roc_area(labels, values)) for name, values in scores.items()]
     assert_same_rows(metrics.roc_auc(rows, ["name"]), expected, tolerance=1e-12)
     assert_same_rows(metrics.approximate_roc_auc(rows, ["name"]), expected, tolerance=0.002)
 

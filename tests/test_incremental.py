@@ -24,7 +24,7 @@ def deliver(rows, folder):
 
 def forget_last_commit(output):
     """Leave a checkpoint as a stop would that came after a batch was written and before it was marked done."""
-    last = max((path for path in (output / "checkpoint" / "commits").iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    last = max((output / "checkpoint" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink()
 
@@ -36,7 +36,8 @@ def test_a_keyed_table_keeps_the_newest_row_and_reads_few_parts(spark, tmp_path,
         return KeyedTable(spark, tmp_path, {"id": "bigint", "value": "int"}, ["id"])
 
     for number, value in enumerate([0, 1, 2, None, 4]):
-        assert reopened().upsert(spark.range(number, number + 2, 1, 1).withColumn("value", F.lit(value)), f"a/b={number}")
+        changes = spark.range(number, number + 2, 1, 1).withColumn("value", F.lit(value))
+        assert reopened().upsert(changes, f"a/b={number}")
     assert not reopened().upsert(spark.range(9).withColumn("value", F.lit(9)), "a/b=0")
     with pytest.raises(SparkRuntimeException):
         reopened().upsert(spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), 9) AS value"), "failed")
@@ -70,7 +71,8 @@ def test_merged_loads_equal_one_computation_despite_a_stop_and_a_repeat(spark, t
 
 def test_every_row_of_the_feed_is_cleaned_or_set_aside_once(spark, tmp_path):
     def catch_up():
-        transactions.start_cleaning(read_stream(spark, tmp_path / "in", FEED_TYPES), tmp_path / "out").awaitTermination()
+        arriving = read_stream(spark, tmp_path / "in", FEED_TYPES)
+        transactions.start_cleaning(arriving, tmp_path / "out").awaitTermination()
 
     deliver(feed(spark, {}, {}, {TIME: "junk", "channel_id": None}), tmp_path / "in")
     catch_up()

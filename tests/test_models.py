@@ -26,7 +26,8 @@ from txnscore.sources.tables import read_table
 @pytest.fixture(scope="module")
 def planted(spark):
     """Rows whose label is an interaction of a number and a category, which no linear model can find."""
-    rows = spark.range(3000).selectExpr("id", "hash(id) % 100 AS x", "hash(id, 1) AS noise", "if(id % 2 = 0, 'a', 'b') AS c")
+    columns = ["id", "hash(id) % 100 AS x", "hash(id, 1) AS noise", "if(id % 2 = 0, 'a', 'b') AS c"]
+    rows = spark.range(3000).selectExpr(*columns)
     return rows.selectExpr("*", f"int((x > 0) = (c = 'a')) AS {LABEL}")
 
 
@@ -68,7 +69,8 @@ def test_both_logistic_solvers_reach_the_minimum(spark, small_data_dir, monkeypa
     monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", max_newton_width)
     rows = sample_rows(small_data_dir, "model_ready")
     (_, x), y = brute_force.design_matrix(rows, rows), np.array([row[LABEL] for row in rows])
-    [model] = replace(LOGISTIC_REGRESSION, candidates=[{"C": 0.1}]).fit(read_table(spark, small_data_dir, "model_ready"))
+    learner = replace(LOGISTIC_REGRESSION, candidates=[{"C": 0.1}])
+    [model] = learner.fit(read_table(spark, small_data_dir, "model_ready"))
     found = np.append(model.classifier.intercept, model.classifier.weights)
     assert np.allclose(found, brute_force.logistic_weights(x, y, 0.1), atol=1e-3)
 
@@ -106,7 +108,11 @@ def test_versions_are_kept_and_promoted(spark, planted, forests, tmp_path):
     store = ModelStore(spark, tmp_path)
     for version, model in enumerate(forests, start=1):
         assert_same_rows(store.load("risk model", version).predict(planted), model.predict(planted), tolerance=0)
-    for attempt in [lambda: store.load("risk model"), lambda: store.load("other", 1), lambda: store.promote("risk model", 3)]:
+    for attempt in (
+        lambda: store.load("risk model"),
+        lambda: store.load("other", 1),
+        lambda: store.promote("risk model", 3),
+    ):
         with pytest.raises(ModelNotFoundError):
             attempt()
     for version in (2, 1):
@@ -126,7 +132,8 @@ def test_the_registry_names_what_it_lacks(spark, small_data_dir):
 
 def test_runs_are_recorded_once_and_versions_continue(spark, tmp_path):
     def reported(*runs):
-        lists = "params array<struct<param: string, setting: string>>, run_metrics array<struct<metric: string, score: double>>"
+        lists = "params array<struct<param: string, setting: string>>, "
+        lists += "run_metrics array<struct<metric: string, score: double>>"
         return small_table(spark, runs, f"run_id string, model_name string, started_at timestamp_ntz, {lists}")
 
     params = [("C", "1"), None, (None, "x"), ("max_depth", "5"), ("C", "2"), ("max_depth", None), ("C-", "0")]
@@ -135,6 +142,8 @@ def test_runs_are_recorded_once_and_versions_continue(spark, tmp_path):
     RunTable(spark, tmp_path).record_reported(reported(first, first))
     table = RunTable(spark, tmp_path)
     table.record_reported(reported(late, first))
-    flat = flatten_runs(table.read()).select("run_id", "model_version", "param_c", "param_max_depth", "f1_score", "roc_auc")
+    columns = ["run_id", "model_version", "param_c", "param_max_depth", "f1_score", "roc_auc"]
+    flat = flatten_runs(table.read()).select(*columns)
     assert_same_rows(flat, [("b", 1, "2", None, None, 0.9), ("a", 2, None, None, None, None)])
-    assert_same_rows(compare_runs(table.read()), [("m", "C=2,C-=0", 1, 1, 0.9, 0.9, "b"), ("m", "", 1, 0, None, None, None)])
+    compared = [("m", "C=2,C-=0", 1, 1, 0.9, 0.9, "b"), ("m", "", 1, 0, None, None, None)]
+    assert_same_rows(compare_runs(table.read()), compared)

@@ -118,7 +118,8 @@ def test_correlations_use_complete_pairs_and_survive_offsets_and_constants(spark
     kept = np.delete(np.arange(30), 3)
     assert len(found) == 16
     assert found["id", "square"] == found["square", "id"] == [29, pytest.approx(np.corrcoef(kept, kept**2)[0, 1])]
-    assert (found["flat", "square"], found["flat", "flat"], found["id", "nothing"]) == ([29, None], [30, 1.0], [0, None])
+    assert found["flat", "square"] == [29, None] and found["flat", "flat"] == [30, 1.0]
+    assert found["id", "nothing"] == [0, None]
 
 
 def test_ties_among_top_categories_go_by_code_point_with_null_last(spark):
@@ -154,11 +155,13 @@ def test_sketches_cope_with_unique_empty_and_absent_values(spark):
 
 def test_the_sample_is_sketched_within_its_bounds(spark, data_dir):
     rows = sample_rows(data_dir, "raw_transactions")
-    check_sketches(profiling.approx_column_profile(spark, data_dir), {name: [row[name] for row in rows] for name in rows[0]})
+    columns = {name: [row[name] for row in rows] for name in rows[0]}
+    check_sketches(profiling.approx_column_profile(spark, data_dir), columns)
 
 
 def test_approximate_quartiles_of_the_sample_are_within_their_rank_error(spark, data_dir):
-    columns = run_sql("FROM raw_transactions", data_dir).to_pydict() | run_sql(features_sql.CUSTOMER_RFM, data_dir).to_pydict()
+    columns = run_sql("FROM raw_transactions", data_dir).to_pydict()
+    columns |= run_sql(features_sql.CUSTOMER_RFM, data_dir).to_pydict()
     found = tuples(profiling.approx_quartiles(spark, data_dir))
     assert len(found) == 5
     for name, count, minimum, *quartiles, maximum in found:
@@ -171,8 +174,8 @@ def test_approximate_quartiles_of_the_sample_are_within_their_rank_error(spark,
 
 
 def test_approximate_densities_of_the_sample_are_close(spark, data_dir):
-    exact = {(name, point): density for name, point, _, density, _ in tuples(run_sql(profiling_sql.AMOUNT_DENSITIES, data_dir))}
-    found = {(name, point): density for name, point, _, density in tuples(profiling.approx_amount_density(spark, data_dir))}
+    exact = {row[:2]: row[3] for row in tuples(run_sql(profiling_sql.AMOUNT_DENSITIES, data_dir))}
+    found = {row[:2]: row[3] for row in tuples(profiling.approx_amount_density(spark, data_dir))}
     assert found == pytest.approx(exact, rel=0.01, abs=1e-20)
 
 

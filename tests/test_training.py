@@ -13,7 +13,7 @@ from txnscore.models.store import ModelStore
 from txnscore.plans import chain
 from txnscore.plans.training import run_training
 from txnscore.queries import features_sql, scoring, training
-from txnscore.schema import LABEL
+from txnscore.schema import LABEL, TIME
 from txnscore.sources.run_table import RunTable
 from txnscore.sources.tables import read_table
 
@@ -87,6 +87,19 @@ def test_a_forest_without_rfm_still_ranks_unseen_customers(spark, regular_data_d
     assert area > 0.6 and all(row[4] == pytest.approx(area) for row in rows)
 
 
+def test_a_promoted_model_answers_requests_as_the_exact_minimiser_would(spark, small_data_dir):
+    trained_on = {row[0] for row in tuples(training.stratified_split(spark, small_data_dir)) if row[2] == "train"}
+    train = [row for row in sample_rows(small_data_dir, "model_ready") if row["row_id"] in trained_on]
+    features = {}
+    for request in sample_rows(small_data_dir, "scoring_requests"):
+        if entries := brute_force.read_request(request["request_body"])[1]:
+            features[request["request_id"]] = brute_force.aligned_features(entries, request["received_at"])
+    weights = brute_force.logistic_weights(brute_force.design_matrix(train, train)[1], labels_of(train), 1.0)
+    exact = brute_force.sigmoid(brute_force.design_matrix(train, list(features.values()))[1] @ weights).tolist()
+    expected = [(key, True, probability, probability > 0.5) for key, probability in zip(features, exact, strict=True)]
+    assert_same_rows(scoring.train_promote_and_score(spark, small_data_dir).where("accepted"), expected, 0.51e-4)
+
+
 def test_each_training_adds_a_version_and_a_run(spark, small_data_dir, tmp_path):
     rows = read_table(spark, small_data_dir, "model_ready")
     leaky = replace(ONE_LOGISTIC_MODEL, features=["row_id", "customer_id", LABEL, "recency"])
@@ -126,7 +139,7 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, small_data_dir,
     monkeypatch.setattr(chain, "run_cleaning", stop)
     monkeypatch.setattr(chain, "run_training_set", stop)
     scores = tuples(chain.run_chain(files, tmp_path, ONE_LOGISTIC_MODEL))
-    cleaned = [row for row in csv_rows(tmp_path / "cleaned_data") if row["customer_id"] and row["transaction_start_time"]]
+    cleaned = [row for row in csv_rows(tmp_path / "cleaned_data") if row["customer_id"] and row[TIME]]
     assert sorted(row[0] for row in scores) == sorted({row["customer_id"] for row in cleaned})
     assert_same_rows(chain.run_chain(files, tmp_path, ONE_LOGISTIC_MODEL), scores, tolerance=0)
     assert ModelStore(spark, tmp_path / "models").versions("logistic_regression") == [1]

@@ -96,7 +96,8 @@ def test_the_sample_workbooks_get_their_verdicts(spark, data_dir):
     expected = []
     for file_id, (header, records) in sample_sheets(data_dir).items():
         absent = ",".join(name for name in REQUIRED if name not in (header or []))
-        found = ("missing_column" if absent else "ok", absent, len(records), brute_force.count_bad_times(records.values()))
+        bad_times = brute_force.count_bad_times(records.values())
+        found = ("missing_column" if absent else "ok", absent, len(records), bad_times)
         expected.append(("xlsx", file_id, *(found if header else ("unreadable", None, None, None))))
     assert_same_rows(ingestion.check_input_files(spark, data_dir).where("file_kind = 'xlsx'"), expected)
 

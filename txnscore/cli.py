@@ -6,13 +6,13 @@ from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnscore.models.learners import LEARNERS
 from txnscore.models.registry import PRODUCTION, ModelNotFoundError, ModelRegistry
 from txnscore.models.risk_model import RiskModel
 from txnscore.models.store import ModelStore
 from txnscore.operators.clustering import N_CLUSTERS
+from txnscore.operators.labels import with_row_ids
 from txnscore.plans import scoring, training_set
 from txnscore.plans.chain import run_chain
 from txnscore.plans.cleaning import run_cleaning, run_file_check
@@ -76,7 +76,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store a model from labelled feature rows."""
     rows = read_rows(spark, args.input)
     if ROW_ID not in rows.columns:
-        rows = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        rows = materialize(with_row_ids(rows))
     run_training(rows, args.model_type, args.output)
 
 

@@ -39,7 +39,8 @@ class Logistic:
 
     def probability(self, preprocessor: Preprocessor) -> Column:
         """The probability of class 1 of an encoded row."""
-        numbers = [f"{sql_double(self.weights[slot.slot])} * {name}" for name, slot in preprocessor.number_columns.items()]
+        scaled = preprocessor.number_columns
+        numbers = [f"{sql_double(self.weights[slot.slot])} * {name}" for name, slot in scaled.items()]
         weights, nothing = constant(self.weights.tolist(), "array<double>"), F.lit(0.0)
         categories = [F.coalesce(F.get(weights, name), nothing) for name in preprocessor.category_columns]
         margin = sum(categories, F.expr(" + ".join([sql_double(self.intercept), *numbers])))

@@ -151,11 +151,15 @@ class Preprocessor:
         """An encoded row as two arrays with an element per feature: its ``slot``, and the value ``encoded`` there."""
         slots = [*(str(slot.slot) for slot in self.numeric), *self.category_columns]
         values = [*self.number_columns, *(f"double({name} IS NOT NULL)" for name in self.category_columns)]
-        return F.expr(f"array({', '.join(slots)}) AS slot"), F.expr(f"array({', '.join(values)}) AS encoded")
+        return (
+            F.expr(f"array({', '.join(slots)})::array<int> AS slot"),
+            F.expr(f"array({', '.join(values)})::array<double> AS encoded"),
+        )
 
     def encode_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Encode rows as one row per key and ``feature``. An unseen category has a null ``slot`` and the value 0."""
-        arrays = self.encode(rows).select(*keys, F.lit(self.features).alias("feature"), *self.sparse_row())
+        features = constant(self.features, "array<string>").alias("feature")
+        arrays = self.encode(rows).select(*keys, features, *self.sparse_row())
         return arrays.select(*keys, F.inline(F.arrays_zip("feature", "slot", "encoded")))
 
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -26,7 +26,8 @@ class RiskModel:
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of class 1 to every row of a table or stream."""
         encoded = self.preprocessor.encode(rows)
-        return self.preprocessor.drop_encoding(encoded.withColumn(output, self.classifier.probability(self.preprocessor)))
+        probability = self.classifier.probability(self.preprocessor)
+        return self.preprocessor.drop_encoding(encoded.withColumn(output, probability))
 
 
 def predict_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:

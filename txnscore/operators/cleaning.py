@@ -5,7 +5,7 @@ The cleaning steps need no shuffle and work on streams as they do on tables.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.expressions import evaluate_once
@@ -103,27 +103,30 @@ def row_loss_report(transactions: DataFrame) -> DataFrame:
     }
     steps = dict(enumerate(filters, start=1))
     failures = [F.when(~filters[name].eqNullSafe(True), step) for step, name in steps.items()]
-    marked = transactions.withColumn("fails_at", F.coalesce(*failures, F.lit(len(steps) + 1)))
-    fails_at = F.col("fails_at")
-    fates = (
-        marked.groupBy(CUSTOMER, "fails_at")
-        .agg(F.count("*").alias("n_rows"), F.sum(finite("transaction_value")).alias("value"))
-        .withColumn("is_last", fails_at == F.max("fails_at").over(Window.partitionBy(CUSTOMER)))
+    fails_at, stages = F.col("fails_at"), range(1, len(steps) + 2)
+    customers = (
+        transactions.withColumn("fails_at", F.coalesce(*failures, F.lit(stages[-1])))
+        .groupBy(CUSTOMER)
+        .agg(
+            F.max(fails_at).alias("lost_at"),
+            *[F.count_if(fails_at >= step).alias(f"rows_{step}") for step in stages],
+            *[F.sum(F.when(fails_at == step, finite("transaction_value"))).alias(f"value_{step}") for step in steps],
+        )
     )
 
-    def total(name: str, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
 
     per_step = [
         F.struct(
             F.lit(step).alias("step_no"),
             F.lit(name).alias("filter_name"),
-            total("n_rows", fails_at >= step).alias("rows_in"),
-            total("n_rows", fails_at == step).alias("rows_dropped"),
-            total("n_rows", fails_at > step).alias("rows_out"),
-            total("value", fails_at == step).cast("double").alias("value_dropped"),
-            F.count_if((fails_at == step) & F.col("is_last") & F.isnotnull(CUSTOMER)).alias("customers_lost"),
+            total(f"rows_{step}").alias("rows_in"),
+            (total(f"rows_{step}") - total(f"rows_{step + 1}")).alias("rows_dropped"),
+            total(f"rows_{step + 1}").alias("rows_out"),
+            total(f"value_{step}").cast("double").alias("value_dropped"),
+            F.count_if((F.col("lost_at") == step) & F.isnotnull(CUSTOMER)).alias("customers_lost"),
         )
         for step, name in steps.items()
     ]
-    return fates.agg(F.array(*per_step).alias("steps")).select(F.inline("steps"))
+    return customers.agg(F.array(*per_step).alias("steps")).select(F.inline("steps"))

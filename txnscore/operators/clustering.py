@@ -72,7 +72,8 @@ def fit_scaling(rfm: DataFrame) -> Scaling:
     for name in RFM:
         value = F.col(name).cast("double")
         constant = F.array(F.coalesce(F.min(value), F.lit(0.0)), F.lit(1.0))
-        moments.append(F.when(F.min(value) < F.max(value), F.array(F.avg(value), F.stddev_pop(value))).otherwise(constant))
+        measured = F.array(F.avg(value), F.stddev_pop(value))
+        moments.append(F.when(F.min(value) < F.max(value), measured).otherwise(constant))
     n_customers, *pairs = rfm.agg(F.count("*"), *moments).first()
     means, spreads = zip(*pairs, strict=True)
     return Scaling(means, spreads, n_customers)
@@ -95,7 +96,9 @@ def label_customers(
     return _labelling(customers, scaling, centers, weights)
 
 
-def label_reproducibly(rfm: DataFrame, n_clusters: int = N_CLUSTERS, weights: RiskWeights = DEFAULT_WEIGHTS) -> Labelling:
+def label_reproducibly(
+    rfm: DataFrame, n_clusters: int = N_CLUSTERS, weights: RiskWeights = DEFAULT_WEIGHTS
+) -> Labelling:
     """Label customers without any random choice, so that an audit arrives at the same labels on any cluster.
 
     Customers are ordered from the most to the least engaged, and the centers start at evenly spaced ones.

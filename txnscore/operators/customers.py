@@ -55,7 +55,8 @@ def enrich(transactions: DataFrame, customers: DataFrame | None = None) -> DataF
     """
     customers = customer_features(transactions) if customers is None else customers
     row_counts = customers.select(CUSTOMER, F.col("total_transactions").alias("n_rows"))
-    added = customers.withColumnsRenamed({name: name + RFM_CLASH_SUFFIX for name in RFM if name in transactions.columns})
+    clashes = {name: name + RFM_CLASH_SUFFIX for name in RFM if name in transactions.columns}
+    added = customers.withColumnsRenamed(clashes)
     replaced = [name for name in added.columns if name != CUSTOMER]
     rows = with_calendar_features(null_non_finite(with_text_customer(spread(transactions).drop(*replaced))))
     return lookup_join(rows, added, CUSTOMER, row_counts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnscore.operators.cleaning import with_text_customer
 from txnscore.operators.customers import customer_features, enrich
 from txnscore.operators.joins import count_keys, lookup_join
-from txnscore.schema import CUSTOMER, LABEL, MODEL_FEATURES, present_columns, require_columns
+from txnscore.schema import CUSTOMER, LABEL, MODEL_FEATURES, ROW_ID, present_columns, require_columns
 from txnscore.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,11 @@ def training_frame(
     return labelled.select(*keys, *available, label_or_default().alias(LABEL))
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give every row a ``row_id`` of its own. Write the result before using it twice, or the ids may differ."""
+    return rows.drop(ROW_ID).select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+
+
 def _with_customer(transactions: DataFrame) -> DataFrame:
     require_columns(transactions, [CUSTOMER], "Matching labels")
     return with_text_customer(transactions)

@@ -76,7 +76,9 @@ def assign_segments(rfm: DataFrame, centers: Sequence[Center]) -> DataFrame:
     return rfm.withColumn("_distances", F.expr(f"array({distances})")).withColumns(nearest).drop("_distances")
 
 
-def segment_profile(assigned: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS, further: Sequence[Column] = ()) -> DataFrame:
+def segment_profile(
+    assigned: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS, further: Sequence[Column] = ()
+) -> DataFrame:
     """Give each segment's size, mean RFM and risk score, and flag the riskiest. Ties go to the lowest id."""
     means = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("n_customers"), *[F.avg(name).alias(f"mean_{name}") for name in RFM], *further

@@ -39,6 +39,9 @@ DESCRIPTION_SCHEMA = (
 class Values:
     """The finite values of some numeric columns of a table. All the columns share each scan.
 
+    The table is scanned more than once and must give the very same numbers each time. Sums of doubles do not, so
+    ``materialize`` an aggregate first.
+
     ``weights`` maps a column to one of positive integers that says how often each row counts. It lets a customer's
     features weigh once per transaction without being joined to the transactions.
     """
@@ -48,7 +51,7 @@ class Values:
     weights: Mapping[str, str] = field(default_factory=dict)
 
     def stack(self, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """Give a row per value of the named columns: the position of its name as ``column_no``, ``value``, ``weight``."""
+        """Give a row per ``value`` of the named columns, with its ``weight`` and its name's place as ``column_no``."""
         rows = [
             f"{number}, double({quoted(name)}), bigint({quoted(self.weights[name]) if name in self.weights else 1})"
             for number, name in enumerate(names)

@@ -39,7 +39,8 @@ class CustomerTable:
 
     def merge_load(self, transactions: DataFrame, load_name: str) -> None:
         """Merge a load of transactions, however late they are. A load of a name merged before is skipped."""
-        self._merge(_load_totals(transactions), load_name)
+        if self._is_new(load_name):
+            self._merge(materialize(_load_totals(transactions)), load_name)
 
     def merge_monthly_loads(self, feed: DataFrame) -> None:
         """Merge a feed as one load per calendar month of ``loaded_at``, named like ``2025-03``.
@@ -50,7 +51,8 @@ class CustomerTable:
         totals = _load_totals(feed, F.trunc(F.col("loaded_at").cast("date"), "month").alias("month"))
         by_month = materialize(totals, partition_by="month")
         for (month,) in sorted(by_month.select("month").distinct().collect()):
-            self._merge(by_month.where(F.col("month") == month), f"{month:%Y-%m}")
+            if self._is_new(load_name := f"{month:%Y-%m}"):
+                self._merge(by_month.where(F.col("month") == month), load_name)
 
     def read(self) -> DataFrame:
         """Give every customer's five aggregates and RFM, as one computation over all loads so far would."""
@@ -77,11 +79,13 @@ class CustomerTable:
         deviations = centered.groupBy(CUSTOMER).agg(deviation.alias("std_transaction_amount"))
         return with_recency(customers).join(deviations, CUSTOMER).select(CUSTOMER, *AGGREGATES, *RFM)
 
-    def _merge(self, totals: DataFrame, load_name: str) -> None:
-        if self._table.has_update(load_name):
+    def _is_new(self, load_name: str) -> bool:
+        if known := self._table.has_update(load_name):
             log.info("Load %s was merged before and is skipped", load_name)
-            return
-        both = totals.alias("new").join(self._table.read().alias("old"), list(_KEY_TYPES), "left")
+        return not known
+
+    def _merge(self, totals: DataFrame, load_name: str) -> None:
+        both = totals.alias("new").join(self._table.read(only=totals).alias("old"), list(_KEY_TYPES), "left")
         self._table.upsert(both.select(*_KEY_TYPES, *_merged_totals()), load_name)
 
 

@@ -61,7 +61,7 @@ def run_features(transactions: DataFrame, output_folder: str) -> Features:
 
 
 def write_feature_reports(transactions: DataFrame, customers: DataFrame, report_folder: str) -> DataFrame:
-    """Write ``numerical_features_summary``, ``rfm_summary`` and the value counts. Return both summaries by ``report``."""
+    """Write ``numerical_features_summary``, ``rfm_summary`` and the value counts. Return the two summaries."""
     own, inherited, of_rfm, _ = run_together(
         transactions.sparkSession,
         [

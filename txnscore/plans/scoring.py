@@ -51,7 +51,8 @@ def request_outcomes(requests: DataFrame, model: RiskModel, aligned: bool = Fals
 
 def responses(outcomes: DataFrame) -> DataFrame:
     """Take the published answers to the accepted requests from ``request_outcomes``."""
-    return outcomes.where("accepted").select("request_id", "received_at", "model_version", *decision_columns("probability"))
+    accepted = outcomes.where("accepted")
+    return accepted.select("request_id", "received_at", "model_version", *decision_columns("probability"))
 
 
 def rejects(outcomes: DataFrame) -> DataFrame:
@@ -71,11 +72,14 @@ def run_request_scoring(
 def run_request_validation(requests: DataFrame, output_folder: str) -> DataFrame:
     """Sort distinct requests into ``accepted`` and ``rejects``, both Parquet, and return the verdict on each."""
     judged = materialize(parse_requests(requests).drop("entries").dropDuplicates(["request_id"]))
-    write_tables({"accepted": judged.where("accepted").select(*requests.columns), "rejects": rejects(judged)}, output_folder)
+    accepted = judged.where("accepted").select(*requests.columns)
+    write_tables({"accepted": accepted, "rejects": rejects(judged)}, output_folder)
     return judged.select("request_id", "accepted", "reason")
 
 
-def run_customer_scoring(transactions: DataFrame, models: ModelSource, model_name: str, output_folder: str) -> DataFrame:
+def run_customer_scoring(
+    transactions: DataFrame, models: ModelSource, model_name: str, output_folder: str
+) -> DataFrame:
     """Score every customer on their whole history with the production model. Write ``customer_scores`` as Parquet."""
     scored = models.load(model_name).predict(scoring_features(transactions))
     return write_table(scored.select(CUSTOMER, *decision_columns("probability")), output_folder, "customer_scores")

@@ -9,7 +9,13 @@ from txnscore.models.preprocessor import Preprocessor
 from txnscore.operators.clustering import N_CLUSTERS, Labelling, label_customers, label_reproducibly
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
-from txnscore.operators.labels import enrich_with_labels, label_or_default, report_default_labels, training_frame
+from txnscore.operators.labels import (
+    enrich_with_labels,
+    label_or_default,
+    report_default_labels,
+    training_frame,
+    with_row_ids,
+)
 from txnscore.operators.rfm import customer_rfm
 from txnscore.operators.segments import centers_to_table, pair_density
 from txnscore.operators.statistics import Values, summarize
@@ -54,8 +60,7 @@ def run_training_set(transactions: DataFrame, output_folder: str, n_clusters: in
     customers = customer_features(transactions)
     labelling = label_customers(rfm_table(customers), n_clusters)
     labelled = enrich(transactions, labelling.apply(customers)).withColumn(LABEL, label_or_default())
-    numbered = labelled.drop(ROW_ID).select(F.monotonically_increasing_id().alias(ROW_ID), "*")
-    rows = write_table(numbered, output_folder, "training_set")
+    rows = write_table(with_row_ids(labelled), output_folder, "training_set")
     frame = training_frame(rows, keys=[ROW_ID])
     run_together(
         transactions.sparkSession,
@@ -95,7 +100,7 @@ def write_cluster_charts(labelling: Labelling, output_folder: str) -> None:
 def run_training_frame(transactions: DataFrame, labels: DataFrame, output_folder: str) -> DataFrame:
     """Build the trainer's input from supplied labels, and write it as Parquet to ``training_frame``."""
     frame = training_frame(enrich_with_labels(transactions, labels))
-    return write_table(frame.select(F.monotonically_increasing_id().alias(ROW_ID), "*"), output_folder, "training_frame")
+    return write_table(with_row_ids(frame), output_folder, "training_frame")
 
 
 def run_preprocessing(transactions: DataFrame, output_folder: str) -> Preprocessor:

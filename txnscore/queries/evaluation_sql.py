@@ -1,5 +1,6 @@
 """The evaluation and run reports, restated for DuckDB."""
 
+from txnscore.operators.metrics import RATES
 from txnscore.operators.runs import METRIC_NAMES, PARAMETER_NAMES
 from txnscore.queries.scoring_sql import predictions
 from txnscore.queries.shared_sql import finite
@@ -50,11 +51,11 @@ ROC_AREAS = f"WITH {_USABLE} {_rank_sum_areas('evaluation_id')}"
 STORED_MODEL_METRICS = f"""
 WITH RECURSIVE {predictions("model_ready", "row_id", "true")},
 scores AS (SELECT model_id, is_high_risk, probability FROM predictions JOIN model_ready ON row_key = row_id)
-SELECT model_id, model_name, model_version, stage, n_positive + n_negative AS n_rows,
-       accuracy, precision_score, recall_score, f1_score, roc_auc
+SELECT model_id, model_name, model_version, stage, coalesce(n_positive + n_negative, 0) AS n_rows,
+       {", ".join(f"coalesce({name}, 0) AS {name}" for name in RATES)}, roc_auc
 FROM models
-JOIN (SELECT model_id, {_measures("0.5")} FROM scores GROUP BY model_id) USING (model_id)
-JOIN ({_rank_sum_areas("model_id")}) USING (model_id)"""
+LEFT JOIN (SELECT model_id, {_measures("0.5")} FROM scores GROUP BY model_id) USING (model_id)
+LEFT JOIN ({_rank_sum_areas("model_id")}) USING (model_id)"""
 
 RECORDED_RUNS = f"""
 SELECT run_id, model_name, started_at,

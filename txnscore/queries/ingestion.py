@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from txnscore.operators import cleaning
 from txnscore.plans.cleaning import run_cleaning
-from txnscore.schema import CALENDAR_FEATURES, CUSTOMER, FEED_TYPES, LABEL, MODEL_FEATURES, ROW_ID, TIME, TRANSACTION_COLUMNS
+from txnscore.schema import (
+    CALENDAR_FEATURES,
+    CUSTOMER,
+    FEED_TYPES,
+    LABEL,
+    MODEL_FEATURES,
+    ROW_ID,
+    TIME,
+    TRANSACTION_COLUMNS,
+)
 from txnscore.scratch import materialize, scratch_folder
 from txnscore.sources import deliveries
 from txnscore.sources.csv_files import open_csv_files

@@ -7,11 +7,23 @@ from txnscore.operators.cleaning import FILLED_CATEGORIES, clean
 from txnscore.operators.customers import customer_features
 from txnscore.operators.rfm import customer_rfm
 from txnscore.operators.statistics import Values, approximate_quartiles, summarize
+from txnscore.plans.cleaning import run_cleaning
 from txnscore.plans.exploration import CHARTED_CATEGORIES, run_exploration
 from txnscore.plans.features import charted_values, write_feature_reports, write_value_counts
-from txnscore.schema import AMOUNTS, CUSTOMER, FEED_TYPES, LABEL, NUMERIC_FEATURES, RFM, TRANSACTION_COLUMNS, numeric_columns
+from txnscore.schema import (
+    AMOUNTS,
+    CUSTOMER,
+    FEED_TYPES,
+    LABEL,
+    NUMERIC_FEATURES,
+    RFM,
+    TRANSACTION_COLUMNS,
+    numeric_columns,
+)
 from txnscore.scratch import scratch_folder
+from txnscore.sources.locations import read_rows
 from txnscore.sources.tables import read_table
+from txnscore.storage import join_path
 
 
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +31,13 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_exploration(_feed(spark, data_dir), scratch_folder(spark, "exploration"))
 
 
+def profile_cleaned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration job on the CSV that the cleaning job hands over, read back as a later job would read it."""
+    folder = scratch_folder(spark, "cleaned-deliveries")
+    run_cleaning(read_table(spark, data_dir, "csv_files"), folder)
+    return run_exploration(read_rows(spark, join_path(folder, "cleaned_data")), folder)
+
+
 def feature_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting job: a summary of every numeric column of the enriched transactions and of the RFM table."""
     feed = _feed(spark, data_dir)

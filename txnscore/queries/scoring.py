@@ -1,19 +1,24 @@
 """Scoring requests, feature rows and customers with stored models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.risk import is_flagged
-from txnscore.models.learners import LEARNERS
+from txnscore.models.learners import LEARNERS, LOGISTIC_REGRESSION
 from txnscore.models.registry import PRODUCTION, ModelRegistry
 from txnscore.models.risk_model import predict_with_each
+from txnscore.models.store import ModelStore
 from txnscore.operators.histories import flatten_histories
 from txnscore.plans import scoring
 from txnscore.plans.chain import run_chain
+from txnscore.plans.training import MODELS_FOLDER, run_training
 from txnscore.schema import MODEL_FEATURES, ROW_ID
 from txnscore.scratch import scratch_folder
 from txnscore.sources.requests import parse_requests
 from txnscore.sources.tables import read_table
+from txnscore.storage import join_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,15 @@ def score_requests(spark: SparkSession, data_dir: str, model_name: str = scoring
     return scoring.run_request_scoring(requests, models, model_name, scratch_folder(spark, "scoring"))
 
 
+def train_promote_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the requests from a logistic model trained here, promoted, and fed features as in training."""
+    folder, learner = scratch_folder(spark, "release"), replace(LOGISTIC_REGRESSION, candidates=[{"C": 1}])
+    trained = run_training(read_table(spark, data_dir, "model_ready"), learner, folder).model
+    store = ModelStore(spark, join_path(folder, MODELS_FOLDER))
+    store.promote(trained.name, trained.version)
+    return scoring.run_request_scoring(_requests(spark, data_dir), store, trained.name, folder, aligned=True)
+
+
 def serving_skew(spark: SparkSession, data_dir: str, model_name: str = scoring.DEFAULT_MODEL) -> DataFrame:
     """How each request's score would change if its features were defined as in training."""
     return scoring.serving_skew(_requests(spark, data_dir), _registry(spark, data_dir).load(model_name))

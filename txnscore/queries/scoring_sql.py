@@ -12,7 +12,8 @@ def predictions(table: str, key: str, models: str) -> str:
     return f"""
     models AS (SELECT * FROM model_registry WHERE {models}),
     slots AS (
-        SELECT model_id, (generate_subscripts(slots, 1) - 1)::INT AS slot, unnest(slots, recursive := true) FROM models),
+        SELECT model_id, (generate_subscripts(slots, 1) - 1)::INT AS slot, unnest(slots, recursive := true)
+        FROM models),
     nodes AS (SELECT model_id, unnest(nodes, recursive := true) FROM models),
     cells AS ({feature_cells(table, key)}),
     inputs AS (

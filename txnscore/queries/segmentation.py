@@ -27,6 +27,11 @@ def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_labelling(read_table(spark, data_dir, "raw_transactions"), scratch_folder(spark, "labelling")).customers
 
 
+def cluster_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, mean RFM and risk score of each freshly fitted cluster: the grounds for the proxy label."""
+    return clustering.label_customers(_rfm(spark, data_dir)).profile
+
+
 def reproducible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters and proxy labels from a fixed start, which an audit can reproduce exactly."""
     return clustering.label_reproducibly(_rfm(spark, data_dir)).customers

@@ -43,7 +43,8 @@ scored AS (
            CASE WHEN mean_frequency = 0 OR mean_monetary = 0 THEN 'infinity'::DOUBLE
                 ELSE 0.3 * mean_recency + 0.4 / mean_frequency + 0.3 / mean_monetary END AS risk_score
     FROM assigned GROUP BY cluster_id),
-profile AS (SELECT *, (row_number() OVER (ORDER BY risk_score DESC, cluster_id) = 1)::INT AS is_high_risk FROM scored)"""
+profile AS (
+    SELECT *, (row_number() OVER (ORDER BY risk_score DESC, cluster_id) = 1)::INT AS is_high_risk FROM scored)"""
 
 SCALED_RFM = f"""
 WITH {CUSTOMERS} SELECT customer_id, {", ".join(f"{_scaled(name)} AS {name}_scaled" for name in RFM)} FROM rfm"""

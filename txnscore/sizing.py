@@ -14,7 +14,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal rows that are costly to process out to all cores, if their files are too small for Spark to split that far."""
+    """Deal rows that are costly to process out to all cores, if their files are too small to be split that far."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     if table.isStreaming or estimated_bytes(table) >= cores * _settings(table).filesOpenCostInBytes():
         return table

@@ -116,7 +116,7 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 
 def _cell_text(cell: ElementTree.Element, space: str, shared: list[str], day_zero: datetime | None) -> str | None:
-    """Write a cell as a CSV file would hold it. ``space`` is the XML namespace; with ``day_zero``, a number is a time."""
+    """Write a cell as a CSV file would hold it. ``space`` is the XML namespace; ``day_zero`` makes a number a time."""
     kind, value = cell.get("t", "n"), cell.findtext(space + "v")
     if kind == "inlineStr":
         return "".join([_text(item, space) for item in cell])

@@ -37,7 +37,9 @@ def read_appended(spark: SparkSession, output_folder: str, types: dict[str, str]
     return spark.read.schema(ddl(types)).parquet(_table_path(output_folder))
 
 
-def start_upserting(aggregates: DataFrame, output_folder: str, keys: Sequence[str], interval: str | None) -> StreamingQuery:
+def start_upserting(
+    aggregates: DataFrame, output_folder: str, keys: Sequence[str], interval: str | None
+) -> StreamingQuery:
     """Upsert the groups that each batch changes into a keyed table."""
     spark = aggregates.sparkSession
     table = KeyedTable(spark, _table_path(output_folder), dict(aggregates.dtypes), keys)

@@ -22,7 +22,8 @@ _ACTIVITY_TYPES = {CUSTOMER: "string", "last_time": "timestamp_ntz", "frequency"
 def start_cleaning(feed: DataFrame, output_folder: str, interval: str | None = None) -> StreamingQuery:
     """Start or resume cleaning the feed. Every row is either cleaned or set aside, as it came, with a reason."""
     reason = F.when(~has_amounts().eqNullSafe(True), "missing_amount").when(F.isnull(TIME), "bad_time")
-    judged = feed.withColumns({"original": F.struct(*FEED_TYPES), TIME: transaction_time(feed)}).withColumn("reason", reason)
+    parsed = feed.withColumns({"original": F.struct(*FEED_TYPES), TIME: transaction_time(feed)})
+    judged = parsed.withColumn("reason", reason)
     is_set_aside = F.col("reason").isNotNull()
     rows = fill_categories(judged).withColumns(
         calendar_features(TIME)
@@ -41,7 +42,8 @@ def read_cleaned(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
     """Read the rows set aside so far, each with its ``reason``."""
-    return read_appended(spark, output_folder, _SORTED_TYPES).where("outcome = 'set_aside'").select("original.*", "reason")
+    rows = read_appended(spark, output_folder, _SORTED_TYPES)
+    return rows.where("outcome = 'set_aside'").select("original.*", "reason")
 
 
 def start_rfm(feed: DataFrame, output_folder: str, interval: str | None = None) -> StreamingQuery:
