@@ -101,6 +101,21 @@ def test_rfm_takes_late_rows_and_survives_a_replayed_batch(spark, tmp_path):
     assert_same_rows(transactions.read_rfm(spark, tmp_path / "out"), expected)
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    deliver(feed(spark, {}), tmp_path / "in")
+    before = spark.conf.getAll
+    query = transactions.start_rfm(read_stream(spark, tmp_path / "in", FEED_TYPES), tmp_path / "out", "0.1 seconds")
+    try:
+        query.processAllAvailable()
+        deliver(feed(spark, {}), tmp_path / "in")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(transactions.read_rfm(spark, tmp_path / "out").select("frequency")) == [(2,)]
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_requests_count_once_however_often_they_come_and_the_streams_restart(spark, small_data_dir, tmp_path):
     model = ModelRegistry(read_table(spark, small_data_dir, "model_registry")).load("random_forest")
     outputs = {requests.start_scoring: tmp_path / "scores", requests.start_monitoring: tmp_path / "hours"}

@@ -33,7 +33,7 @@ MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 200_000
 
 # Cores that the rows cannot keep busy grow further batches of trees, of at least this many each.
-MIN_TREES_PER_BATCH = 50
+MIN_TREES_PER_BATCH = 100
 
 NODE_SCHEMA = "tree_no int, node_no int, slot int, threshold double, low_node int, high_node int, leaf_risk double"
 

@@ -14,6 +14,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscore.session import is_single_machine
 from txnscore.storage import hadoop_path, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor of the cluster can reach")
     with _local_folder_lock:
         return Path(_local_folder().name).as_uri()

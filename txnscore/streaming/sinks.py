@@ -6,11 +6,13 @@ A stream started without an ``interval`` works off everything that has arrived a
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnscore.schema import ddl
+from txnscore.session import is_single_machine
 from txnscore.sources.stored_tables import KeyedTable
 from txnscore.storage import join_path
 
@@ -22,6 +24,8 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def start_appending(rows: DataFrame, output_folder: str, split_by: str, interval: str | None) -> StreamingQuery:
     """Append rows to a Parquet table with a sub-folder per value of ``split_by``.
@@ -63,13 +67,17 @@ def _table_path(output_folder: str) -> str:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output_folder: str, interval: str | None) -> StreamingQuery:
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS):
+    with _starting, _stream_defaults(spark):
         return paced.option("checkpointLocation", join_path(output_folder, "checkpoint")).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply settings that the session leaves open, just long enough for a starting stream to copy them."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark never merges the partitions of a stream's state, and its default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
