@@ -4,13 +4,15 @@ import csv
 import io
 import random
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, csv_rows, feed, physical_plan, sample_rows, tuples
-from txnscore.plans.cleaning import run_cleaning
+from txnscore.plans.cleaning import run_bulk_cleaning, run_cleaning
 from txnscore.plans.exploration import run_exploration
 from txnscore.queries import ingestion, profiling
 from txnscore.schema import FEED_TYPES, HEADER_NAMES, TIME
@@ -18,6 +20,7 @@ from txnscore.session import small_table
 from txnscore.sources.csv_files import open_csv_files, read_csv_folder
 from txnscore.sources.csv_tables import read_csv, write_csv
 from txnscore.sources.deliveries import CSV_ADMISSION, infer_column_types, typed_records, with_verdicts
+from txnscore.sources.locations import read_rows
 
 HEADER = ",".join(HEADER_NAMES.values())
 RECORD = "7,a,-5,5,701.0,PV-1,fuel,web,2025-01-01,2,0"
@@ -152,6 +155,15 @@ def test_the_cleaning_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tm
     assert rejected["file_name"].endswith("bad.csv") and rejected["verdict"] == "missing_column"
 
 
+def test_bulk_cleaning_takes_one_table_and_fails_on_an_invalid_time(spark, tmp_path):
+    (tmp_path / "all.csv").write_text(f"Extra,{HEADER}\n" + f"x,{RECORD}\n" * 3 + "y,8,b,1,1\nz,9,c,NA,1")
+    cleaned = run_bulk_cleaning(read_rows(spark, str(tmp_path / "all.csv"), line_breaks_in_fields=False), tmp_path)
+    assert_same_rows(cleaned.select("channel_id", TIME), [("web", datetime(2025, 1, 1))] * 3 + [("Unknown", None)])
+    assert len(csv_rows(tmp_path / "cleaned_data")) == 4 and len(csv_rows(tmp_path / "missing_values")) == 11
+    with pytest.raises(SparkRuntimeException, match="Not a valid time: soon"):
+        run_bulk_cleaning(feed(spark, {TIME: "soon"}), tmp_path)
+
+
 def test_an_export_reads_back_without_damage(spark, tmp_path):
     numbers = [{"amount": amount, "transaction_id": 2**63 - 1} for amount in (0.1 + 0.2, 5e-324, -1.7e308, 1e22)]
     texts = [{"memo": text, "customer_id": text} for text in [*AWKWARD, "\x00", "\ufeffa", "\t", " "]]

@@ -30,7 +30,7 @@ def forget_last_commit(output):
 
 
 def test_a_keyed_table_keeps_the_newest_row_and_reads_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "UPDATES_BETWEEN_SNAPSHOTS", 2)
+    monkeypatch.setattr(stored_tables, "MIN_UPDATES_BETWEEN_SNAPSHOTS", 2)
 
     def reopened():
         return KeyedTable(spark, tmp_path, {"id": "bigint", "value": "int"}, ["id"])

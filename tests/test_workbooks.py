@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, csv_rows, run_sql, sample_rows, tupl
 from txnscore.plans.features import run_workbook_features
 from txnscore.queries import features, ingestion
 from txnscore.queries.shared_sql import CUSTOMERS
-from txnscore.schema import TIME
+from txnscore.schema import DELIVERY_TYPES, TIME
 from txnscore.session import small_table
 from txnscore.sources.deliveries import ANY_READABLE_FILE, load_deliveries
 from txnscore.sources.workbooks import open_workbooks, read_workbook_folder
@@ -51,10 +51,10 @@ def workbook(header, *rows, shared="", settings=""):
     return content.getvalue()
 
 
-def load(spark, *contents):
+def load(spark, *contents, **types):
     rows = [(number, f"{number}.xlsx", content) for number, content in enumerate(contents)]
     files = small_table(spark, rows, "file_id bigint, file_name string, xlsx_bytes binary")
-    return load_deliveries(open_workbooks(files), ANY_READABLE_FILE)
+    return load_deliveries(open_workbooks(files), ANY_READABLE_FILE, DELIVERY_TYPES | types)
 
 
 def sample_sheet(content):
@@ -128,6 +128,12 @@ def test_every_kind_of_cell_is_read(spark):
     ]
 
 
+def test_countries_can_be_read_as_text(spark):
+    content = workbook(["CountryCode"], text("US"), cell("701.0"))
+    assert tuples(load(spark, content).records.select("country_code")) == [(None,), (701,)]
+    assert tuples(load(spark, content, country_code="string").records.select("country_code")) == [("US",), ("701",)]
+
+
 def test_the_date_system_of_1904_and_impossible_days(spark):
     content = workbook(["TransactionStartTime"], cell("1.5"), cell("1e20"), settings='<workbookPr date1904="1"/>')
     assert tuples(load(spark, content).records.select(TIME)) == [(datetime(1904, 1, 2, 12),), (None,)]

@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,12 @@ from txnscore.operators.clustering import N_CLUSTERS
 from txnscore.operators.labels import with_row_ids
 from txnscore.plans import scoring, training_set
 from txnscore.plans.chain import run_chain
-from txnscore.plans.cleaning import run_cleaning, run_file_check
+from txnscore.plans.cleaning import run_bulk_cleaning, run_cleaning, run_file_check
 from txnscore.plans.customer_table import CustomerTable
 from txnscore.plans.exploration import run_exploration
 from txnscore.plans.features import run_features, run_workbook_features
 from txnscore.plans.training import run_training
-from txnscore.schema import FEED_TYPES, REQUEST_TYPES, ROW_ID
+from txnscore.schema import DELIVERY_TYPES, FEED_TYPES, REQUEST_TYPES, ROW_ID
 from txnscore.scratch import discard_scratch, materialize
 from txnscore.session import build_session
 from txnscore.sources.locations import detect_format, read_delivered_files, read_requests, read_rows
@@ -38,7 +39,12 @@ def check_files(spark: SparkSession, args: Namespace) -> None:
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered CSV files."""
-    run_cleaning(read_delivered_files(spark, args.input), args.output)
+    run_cleaning(read_delivered_files(spark, args.input), args.output, _delivery_types(args))
+
+
+def clean_bulk(spark: SparkSession, args: Namespace) -> None:
+    """Clean one table of any size: Parquet, or CSV files with a common header. An invalid time fails the job."""
+    run_bulk_cleaning(read_rows(spark, args.input, not args.single_line), args.output)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
@@ -50,8 +56,10 @@ def features(spark: SparkSession, args: Namespace) -> None:
     """Add calendar, customer and RFM features to transactions or workbooks, and report on them."""
     read = read_delivered_files if detect_format(spark, args.input) == "xlsx" else read_rows
     rows = read(spark, args.input)
-    run = run_workbook_features if "xlsx_bytes" in rows.columns else run_features
-    run(rows, args.output)
+    if "xlsx_bytes" in rows.columns:
+        run_workbook_features(rows, args.output, _delivery_types(args))
+    else:
+        run_features(rows, args.output)
 
 
 def label(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +85,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
     rows = read_rows(spark, args.input)
     if ROW_ID not in rows.columns:
         rows = materialize(with_row_ids(rows))
-    run_training(rows, args.model_type, args.output)
+    learner = LEARNERS[args.model_type]
+    run_training(rows, replace(learner, features=rows.columns) if args.all_columns else learner, args.output)
 
 
 def promote(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +117,7 @@ def merge_load(spark: SparkSession, args: Namespace) -> None:
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Go from delivered CSV files to customer scores, resuming where an earlier run stopped."""
-    run_chain(read_delivered_files(spark, args.input), args.output)
+    run_chain(read_delivered_files(spark, args.input), args.output, types=_delivery_types(args))
 
 
 def stream_cleaning(spark: SparkSession, args: Namespace) -> None:
@@ -140,10 +149,13 @@ ARGUMENTS = {
     "name": {"help": "name of the model"},
     "version": {"type": int, "help": "version of the model"},
     "--stage": {"default": PRODUCTION, "help": "default: %(default)s"},
+    "--text-countries": {"action": "store_true", "help": "delivered files code countries with letters, not numbers"},
+    "--single-line": {"action": "store_true", "help": "no field holds a line break, so CSV files can be split"},
     "--clusters": {"type": int, "default": N_CLUSTERS, "help": "number of clusters (default: %(default)s)"},
     "--reproducible": {"action": "store_true", "help": "start from fixed customers instead of random ones"},
     "--labels": {"help": "table of customer_id and is_high_risk"},
     "--model-type": {"choices": list(LEARNERS), "default": scoring.DEFAULT_MODEL, "help": "default: %(default)s"},
+    "--all-columns": {"action": "store_true", "help": "use every column but row_id, customer_id and the label"},
     "--store": {"help": "load the model from the 'models' folder of a training job"},
     "--registry": {"help": "load the model from a Parquet table of published models"},
     "--model-name": {"default": scoring.DEFAULT_MODEL, "help": "default: %(default)s"},
@@ -159,19 +171,20 @@ _PACE = ("--interval", "--batch-bytes")
 
 COMMANDS = {
     check_files: _PATHS,
-    clean: _PATHS,
+    clean: (*_PATHS, "--text-countries"),
+    clean_bulk: (*_PATHS, "--single-line"),
     explore: _PATHS,
-    features: _PATHS,
+    features: (*_PATHS, "--text-countries"),
     label: (*_PATHS, "--clusters", "--reproducible"),
     build_training_set: (*_PATHS, "--clusters", "--labels"),
     preprocess: _PATHS,
-    train: (*_PATHS, "--model-type"),
+    train: (*_PATHS, "--model-type", "--all-columns"),
     promote: ("store", "name", "version", "--stage"),
     record_runs: _PATHS,
     score_requests: (*_PATHS, *_MODEL, "--aligned"),
     score_customers: (*_PATHS, *_MODEL),
     merge_load: (*_PATHS, "--load-name"),
-    chain: _PATHS,
+    chain: (*_PATHS, "--text-countries"),
     stream_cleaning: (*_PATHS, *_PACE),
     stream_rfm: (*_PATHS, *_PACE),
     stream_scoring: (*_PATHS, *_MODEL, "--aligned", *_PACE),
@@ -209,6 +222,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _delivery_types(args: Namespace) -> dict[str, str]:
+    return DELIVERY_TYPES | ({"country_code": "string"} if args.text_countries else {})
+
+
 def _stream(spark: SparkSession, args: Namespace, types: dict[str, str]) -> DataFrame:
     return read_stream(spark, args.input, types, args.batch_bytes)
 

@@ -3,7 +3,7 @@
 The cleaning steps need no shuffle and work on streams as they do on tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,10 @@ def clean(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fill_categories(transactions.select(*keep, *TRANSACTION_COLUMNS).where(has_amounts()))
 
 
-def transaction_time(transactions: DataFrame) -> Column:
+def transaction_time(transactions: DataFrame, parse: Callable[[str], Column] = parse_time) -> Column:
     """The time column as a wall clock, whether the table holds it as text, a date or a timestamp."""
     require_columns(transactions, [TIME], "Reading transaction times")
-    return parse_time(TIME) if dict(transactions.dtypes)[TIME] == "string" else F.col(TIME).cast("timestamp_ntz")
+    return parse(TIME) if dict(transactions.dtypes)[TIME] == "string" else F.col(TIME).cast("timestamp_ntz")
 
 
 def with_valid_time(transactions: DataFrame) -> DataFrame:

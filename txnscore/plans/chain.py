@@ -1,7 +1,7 @@
 """The whole chain in one restartable run: from delivered CSV files to a risk score for every customer."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from txnscore.models.store import ModelStore
 from txnscore.plans.cleaning import run_cleaning
 from txnscore.plans.training import MODELS_FOLDER, run_training
 from txnscore.plans.training_set import run_training_set
-from txnscore.schema import CUSTOMER, LABEL, RFM, TIME
+from txnscore.schema import CUSTOMER, DELIVERY_TYPES, LABEL, RFM, TIME
 from txnscore.sources.tables import write_table
 from txnscore.storage import exists, join_path, publish_text, read_text
 
@@ -21,7 +21,12 @@ log = logging.getLogger(__name__)
 _RECORD_KEYS = ("file_id", "row_no")
 
 
-def run_chain(csv_files: DataFrame, output_folder: str, learner: Learner = STANDARD_FOREST) -> DataFrame:
+def run_chain(
+    csv_files: DataFrame,
+    output_folder: str,
+    learner: Learner = STANDARD_FOREST,
+    types: Mapping[str, str] = DELIVERY_TYPES,
+) -> DataFrame:
     """Clean, label, train and score. Return ``customer_scores``: RFM, cluster, proxy label and probability.
 
     Stages hand over through the output folder only, and each leaves a marker in ``finished``. Running again with the
@@ -33,7 +38,7 @@ def run_chain(csv_files: DataFrame, output_folder: str, learner: Learner = STAND
         return spark.read.parquet(join_path(output_folder, name))
 
     def clean() -> None:
-        write_table(run_cleaning(csv_files, output_folder), output_folder, "transactions")
+        write_table(run_cleaning(csv_files, output_folder, types), output_folder, "transactions")
 
     def label() -> None:
         run_training_set(stored("transactions"), output_folder)

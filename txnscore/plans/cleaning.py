@@ -1,10 +1,13 @@
 """Jobs on delivered files: checking them, and cleaning their transactions."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from txnscore.operators.cleaning import clean, missing_value_report
+from txnscore.functions.times import parse_time_strictly
+from txnscore.operators.cleaning import clean, missing_value_report, transaction_time
+from txnscore.schema import DELIVERY_TYPES, TIME
 from txnscore.scratch import materialize
 from txnscore.session import run_together
 from txnscore.sources.csv_files import open_csv_files
@@ -27,17 +30,32 @@ def run_file_check(files: DataFrame, report_folder: str) -> None:
     write_reports({"verdicts": verdicts, "column_types": infer_column_types(opened)}, report_folder)
 
 
-def run_cleaning(csv_files: DataFrame, output_folder: str) -> DataFrame:
+def run_cleaning(csv_files: DataFrame, output_folder: str, types: Mapping[str, str] = DELIVERY_TYPES) -> DataFrame:
     """Clean the records of all acceptable files and return them, identified by ``file_id`` and ``row_no``.
 
     A file that is empty, lacks a transaction column or holds an invalid time is refused whole. Writes
     ``cleaned_data``, ``missing_values`` and ``rejected_files`` as CSV.
     """
-    load = load_deliveries(open_csv_files(csv_files), CSV_ADMISSION)
+    load = load_deliveries(open_csv_files(csv_files), CSV_ADMISSION, types)
     cleaned = clean(load.records, keep=["file_id", "row_no"])
-    reports = {"missing_values": missing_value_report(load.records), "rejected_files": load.rejected_files}
+    _write_outputs(load.records, cleaned, output_folder, rejected_files=load.rejected_files)
+    return cleaned
+
+
+def run_bulk_cleaning(transactions: DataFrame, output_folder: str) -> DataFrame:
+    """Clean one table of any size, where ``run_cleaning`` needs each delivered file to fit in a task.
+
+    There are no files to refuse, so an invalid time on a row that is kept fails the job. Writes ``cleaned_data`` and
+    ``missing_values`` as CSV.
+    """
+    cleaned = clean(transactions).withColumn(TIME, transaction_time(transactions, parse_time_strictly))
+    _write_outputs(transactions, cleaned, output_folder)
+    return cleaned
+
+
+def _write_outputs(original: DataFrame, cleaned: DataFrame, output_folder: str, **further: DataFrame) -> None:
+    reports = {"missing_values": missing_value_report(original), **further}
     run_together(
-        csv_files.sparkSession,
+        cleaned.sparkSession,
         [partial(write_csv, cleaned, output_folder, "cleaned_data"), partial(write_reports, reports, output_folder)],
     )
-    return cleaned

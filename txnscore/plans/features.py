@@ -4,6 +4,7 @@ Reports read the transactions and the customer table side by side rather than jo
 weighted by their number of transactions, which gives the statistics of the enriched table without building it.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from txnscore.operators.cleaning import with_calendar_features, with_valid_time
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
 from txnscore.operators.statistics import Values, describe_numbers, summarize
-from txnscore.schema import RFM, TRANSACTION_COLUMNS, present_columns
+from txnscore.schema import DELIVERY_TYPES, RFM, TRANSACTION_COLUMNS, present_columns
 from txnscore.scratch import materialize
 from txnscore.session import run_together
 from txnscore.sources.csv_tables import write_reports
@@ -38,9 +39,11 @@ class Features:
     rfm: DataFrame
 
 
-def run_workbook_features(workbooks: DataFrame, output_folder: str) -> Features:
+def run_workbook_features(
+    workbooks: DataFrame, output_folder: str, types: Mapping[str, str] = DELIVERY_TYPES
+) -> Features:
     """Run the feature job on the pooled records of workbooks, listing those it refuses in ``rejected_files``."""
-    load = load_deliveries(open_workbooks(workbooks), WORKBOOK_ADMISSION)
+    load = load_deliveries(open_workbooks(workbooks), WORKBOOK_ADMISSION, types)
     write_reports({"rejected_files": load.rejected_files}, output_folder)
     return run_features(load.records.select(*TRANSACTION_COLUMNS), output_folder)
 

@@ -70,6 +70,12 @@ def ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
+def with_column_names(table: DataFrame) -> DataFrame:
+    """Rename columns that carry header names, such as ``CustomerId``, to the names that operators expect."""
+    own_names = {header: name for name, header in HEADER_NAMES.items()}
+    return table.toDF(*[own_names.get(name, name) for name in table.columns])
+
+
 def require_columns(table: DataFrame, names: Iterable[str], purpose: str) -> None:
     """Raise ``ValueError``, naming what is absent, unless the table has all these columns."""
     columns = table.columns

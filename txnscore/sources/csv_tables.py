@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import inferred_type, parse_field, type_rank
-from txnscore.schema import HEADER_NAMES, quoted
+from txnscore.schema import quoted, with_column_names
 from txnscore.session import run_together
 from txnscore.storage import join_path
 
@@ -21,7 +21,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
     """Write a table in parallel as CSV files under its name, replacing those of an earlier run. Return their path."""
     path = join_path(folder, name)
-    table.write.mode("overwrite").options(**_DIALECT, lineSep="\n", quoteAll=True).csv(path)
+    table.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
     return path
 
 
@@ -52,9 +52,7 @@ def read_csv(
     the ``line_end`` keeps carriage returns within fields exactly as they are.
     """
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, enforceSchema=False)
-    text = (reader.option("lineSep", line_end) if line_end else reader).csv(str(path))
-    own_names = {header: name for name, header in HEADER_NAMES.items()}
-    text = text.toDF(*[own_names.get(name, name) for name in text.columns])
+    text = with_column_names((reader.option("lineSep", line_end) if line_end else reader).csv(str(path)))
     declared = dict(types or {})
     kinds = infer_types(text.drop(*declared)) | declared
     return text.select(*[parse_field(F.col(quoted(name)), kinds[name]).alias(name) for name in text.columns])

@@ -11,7 +11,7 @@ A file is judged within its row, so refusing it whole takes neither a shuffle no
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,15 +76,15 @@ def with_verdicts(deliveries: DataFrame, admission: Admission) -> DataFrame:
     return findings.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
 
-def typed_records(deliveries: DataFrame) -> DataFrame:
+def typed_records(deliveries: DataFrame, types: Mapping[str, str] = DELIVERY_TYPES) -> DataFrame:
     """Give one row per record: ``file_id``, ``row_no`` and the transaction columns, with the time still as text.
 
     Columns are found by each file's own header. One that a file lacks is null.
     """
-    return _unpack(deliveries, ["file_id"], F.posexplode).drop("place")
+    return _unpack(deliveries, ["file_id"], F.posexplode, types).drop("place")
 
 
-def load_deliveries(deliveries: DataFrame, admission: Admission) -> Load:
+def load_deliveries(deliveries: DataFrame, admission: Admission, types: Mapping[str, str] = DELIVERY_TYPES) -> Load:
     """Judge all files and type the records of the accepted ones, opening each file only once."""
     judged = with_verdicts(deliveries, admission).withColumns(
         {
@@ -93,7 +93,9 @@ def load_deliveries(deliveries: DataFrame, admission: Admission) -> Load:
         }
     )
     findings = ["file_id", "file_name", "verdict", "problem", "absent_columns", "n_records", "n_bad_times"]
-    staged = materialize(_unpack(judged, [*findings, "lacks"], F.posexplode_outer).withColumn(TIME, parse_time(TIME)))
+    # One table holds records and findings. A file without records to load has a single row, without a place.
+    unpacked = _unpack(judged, [*findings, "lacks"], F.posexplode_outer, types)
+    staged = materialize(unpacked.withColumn(TIME, parse_time(TIME)))
     files = staged.where(F.isnull("place") | (F.col("place") == 0))
     if set(admission.required) != set(TRANSACTION_COLUMNS):
         lacking = files.where(F.col("verdict") == ACCEPTED).select(F.explode("lacks").alias("name"))
@@ -122,13 +124,15 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(deliveries: DataFrame, keep: Sequence[str], explode: Callable[[str], Column]) -> DataFrame:
+def _unpack(
+    deliveries: DataFrame, keep: Sequence[str], explode: Callable[[str], Column], types: Mapping[str, str]
+) -> DataFrame:
     positions = F.struct(*[_position(name).alias(name) for name in TRANSACTION_COLUMNS])
     records = deliveries.withColumn("positions", positions).select(
         *keep, "positions", explode("records").alias("place", "record")
     )
     cells = [F.expr(f"get(record.cells, positions.{name}) AS {name}") for name in TRANSACTION_COLUMNS]
-    typed = {name: parse_field(F.col(name), kind) for name, kind in DELIVERY_TYPES.items()}
+    typed = {name: parse_field(F.col(name), kind) for name, kind in types.items()}
     return records.select(*keep, "place", "record.row_no", *cells).withColumns(typed)
 
 

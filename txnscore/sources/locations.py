@@ -3,8 +3,9 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnscore.schema import DELIVERY_TYPES, REQUEST_TYPES, ddl
+from txnscore.schema import DELIVERY_TYPES, FEED_TYPES, REQUEST_TYPES, ddl, with_column_names
 from txnscore.scratch import materialize
 from txnscore.sources.csv_files import read_csv_folder
 from txnscore.sources.csv_tables import read_csv
@@ -13,6 +14,10 @@ from txnscore.storage import file_names
 
 FORMATS = ("parquet", "csv", "xlsx", "json")
 
+# Countries are coded with numbers or with letters, so their type is left to inference.
+_COUNTRY = "country_code"
+_DECLARED_TYPES = {name: kind for name, kind in (FEED_TYPES | DELIVERY_TYPES).items() if name != _COUNTRY}
+
 
 def detect_format(spark: SparkSession, path: str) -> str:
     """Tell a location's format from the suffix of its first data file."""
@@ -30,15 +35,21 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     return reader(spark, path) if reader else spark.read.parquet(path)
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read transactions, labels or feature rows from Parquet or CSV.
+def read_rows(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
+    """Read transactions, labels or feature rows from Parquet, or from CSV files with a common header.
 
     In CSV, transaction columns have their declared types and the others are inferred. Jobs scan their input several
     times, so CSV is parsed once and kept as Parquet.
     """
-    if detect_format(spark, path) == "csv":
-        return materialize(read_csv(spark, path, DELIVERY_TYPES | {"loaded_at": "timestamp_ntz"}))
-    return spark.read.parquet(path)
+    found = detect_format(spark, path)
+    if found == "csv":
+        rows = read_csv(spark, path, _DECLARED_TYPES, line_breaks_in_fields)
+        if (_COUNTRY, "double") in rows.dtypes:
+            rows = rows.withColumn(_COUNTRY, F.when(F.col(_COUNTRY) % 1 == 0, F.col(_COUNTRY).try_cast("bigint")))
+        return materialize(rows)
+    if found != "parquet":
+        raise ValueError(f"{path} holds {found} files, but this job reads Parquet or CSV")
+    return with_column_names(spark.read.parquet(path))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ string that starts with a mark. A marked value is then a proper scalar exactly a
 the wrong type. All of this runs in the JVM, within the request's own row.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -15,21 +16,21 @@ from pyspark.sql import functions as F
 from txnscore.functions.expressions import evaluate_once
 from txnscore.functions.times import parse_time
 from txnscore.functions.values import parse_number, parse_whole
-from txnscore.schema import HEADER_NAMES, TIME, ddl, require_columns
+from txnscore.schema import HEADER_NAMES, REQUEST_TYPES, TIME, ddl, require_columns
 from txnscore.sizing import spread
 
 # The fields that every entry of a request must have.
 NUMBER_FIELDS = {"amount": parse_number, "transaction_value": parse_number, "country_code": parse_whole}
 TEXT_FIELDS = ("provider_id", "pricing_strategy", "product_category", "channel_id", TIME)
-ENTRY_FIELDS = (*NUMBER_FIELDS, *TEXT_FIELDS)
 
 _MARK = "~"
+_SENT_NAMES = {name: _MARK + HEADER_NAMES[name] for name in (*NUMBER_FIELDS, *TEXT_FIELDS)}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _JSON_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 _ENVELOPE_SCHEMA = f"parts array<struct<`{_MARK}transactions`: string, is_last: boolean>>, corrupt string"
-_ENTRIES_SCHEMA = f"array<struct<{ddl({_MARK + HEADER_NAMES[name]: 'string' for name in ENTRY_FIELDS})}>>"
+_ENTRIES_SCHEMA = f"array<struct<{ddl(dict.fromkeys(_SENT_NAMES.values(), 'string'))}>>"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -38,29 +39,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     One bad entry rejects its whole request. The reason is the first that applies of ``bad_body``, ``empty_list``,
     ``missing_field``, ``bad_type`` and ``bad_time``. Number text counts as a number, and a number as text.
     """
-    require_columns(requests, ["request_id", "request_body"], "Reading scoring requests")
+    require_columns(requests, REQUEST_TYPES, "Reading scoring requests")
     staged = (
         spread(requests)
         .withColumn("_list", evaluate_once(_transaction_list(F.col("request_body"))))
         .withColumn("_sent", F.from_json("_list", _ENTRIES_SCHEMA))
-        .withColumn("_typed", F.transform("_sent", _typed_entry))
-        .withColumn("_timed", F.transform("_typed", lambda entry: entry.withField(TIME, parse_time(entry[TIME]))))
+        .withColumn("_scalars", F.transform("_sent", _scalar_fields))
+        .withColumn("_typed", F.transform("_scalars", _typed_fields))
     )
-    sent_names = [_MARK + HEADER_NAMES[name] for name in ENTRY_FIELDS]
     reason = (
         F.when(F.isnull("_list"), "bad_body")
         .when(F.col("_list") == "[]", "empty_list")
-        .when(F.isnull("_sent") | _any_null("_sent", sent_names), "missing_field")
-        .when(_any_null("_typed", ENTRY_FIELDS), "bad_type")
-        .when(_any_null("_timed", [TIME]), "bad_time")
+        .when(F.isnull("_sent") | _any_null("_sent", _SENT_NAMES.values()), "missing_field")
+        .when(_any_null("_scalars", TEXT_FIELDS) | _any_null("_typed", NUMBER_FIELDS), "bad_type")
+        .when(_any_null("_typed", [TIME]), "bad_time")
     )
-    judged = staged.withColumn("_outcome", evaluate_once(F.struct(reason.alias("reason"), "_timed")))
+    judged = staged.withColumn("_outcome", evaluate_once(F.struct(reason.alias("reason"), "_typed")))
     accepted = F.col("_outcome.reason").isNull()
     return judged.select(
         *requests.columns,
         accepted.alias("accepted"),
         "_outcome.reason",
-        F.when(accepted, F.col("_outcome._timed")).alias("entries"),
+        F.when(accepted, F.col("_outcome._typed")).alias("entries"),
     )
 
 
@@ -78,16 +78,21 @@ def _transaction_list(body: Column) -> Column:
     return F.transform(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)), list_in)[0]
 
 
-def _typed_entry(sent: Column) -> Column:
-    """Read an entry's fields into their types, the time still as text. A field of the wrong type is null."""
+def _scalar_fields(sent: Column) -> Column:
+    """Take the marks off an entry's fields. A field that is neither text nor a number becomes null."""
 
-    def scalar(name: str) -> Column:
-        value = sent[_MARK + HEADER_NAMES[name]]
+    def unmarked(value: Column) -> Column:
         return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
-    numbers = [parse(scalar(name)).alias(name) for name, parse in NUMBER_FIELDS.items()]
-    return F.struct(*numbers, *[scalar(name).alias(name) for name in TEXT_FIELDS])
+    return F.struct(*[unmarked(sent[sent_name]).alias(name) for name, sent_name in _SENT_NAMES.items()])
 
 
-def _any_null(entries: str, fields: list[str] | tuple[str, ...]) -> Column:
+def _typed_fields(scalars: Column) -> Column:
+    """Read an entry's numbers and its time. What cannot be read becomes null."""
+    fields = {name: scalars[name] for name in _SENT_NAMES}
+    fields |= {name: parse(fields[name]) for name, parse in (NUMBER_FIELDS | {TIME: parse_time}).items()}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _any_null(entries: str, fields: Iterable[str]) -> Column:
     return F.exists(entries, lambda entry: reduce(or_, [entry[name].isNull() for name in fields]))

@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Add up the sizes of the files at or below a path."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the visible entries of a folder in order; an absent folder has none."""
     system, location = hadoop_path(spark, folder)
