@@ -52,6 +52,9 @@ def test_the_sample_is_folded_evenly(spark, data_dir):
 def test_splits_depend_on_the_seed_but_not_on_partitioning(spark):
     rows = spark.range(114).selectExpr("id AS row_id", "int(id < 32) AS is_high_risk")
     check_folds(tuples(splits.stratified_folds(rows)))
+    both = splits.stratified_split(rows, n_folds=5)
+    check_folds(tuples(both.where("subset = 'train'").drop("subset")))
+    assert_same_rows(both.drop("fold"), splits.stratified_split(rows))
     for operator in (splits.stratified_split, splits.stratified_folds):
         assert_same_rows(operator(rows), operator(rows.repartition(3)))
         assert sorted(tuples(operator(rows))) != sorted(tuples(operator(rows, seed=1)))

@@ -1,16 +1,16 @@
-"""Consecutive row numbers for groups of any size.
+"""Ranks within groups of any size.
 
-A window over a whole group runs in one task. Here the order is cut into bands, rows are numbered within their band,
-and each band adds the sizes of the bands before it.
+A window over a whole group runs in one task. Here the order is cut into bands, rows are ranked within their band, and
+each band adds the sizes of the bands before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txnscore.scratch import materialize
-from txnscore.session import shuffle_partitions
+from txnscore.session import shuffle_partitions, small_table
 
 ORDINAL = "_ordinal"
 BANDS_PER_PARTITION = 8
@@ -18,32 +18,53 @@ BANDS_PER_PARTITION = 8
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add the column ``ORDINAL``, counting from 0 in the given order within each group."""
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    # One struct as the key lets groups with null in their name match themselves.
+    piece = F.struct(F.struct(F.lit(True), *within).alias("group"), F.spark_partition_id().alias("band"))
     # Range boundaries come from a sample, so they are written down before two branches of the plan rely on them.
-    banded = materialize(rows.repartitionByRange(*within, *order).withColumn("_band", F.spark_partition_id()))
-    return _number_bands(banded, order, within)
+    placed = materialize(ordered.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id()}))
+    pieces = placed.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
+    shift = _rows_before("_piece.group", "_piece.band") - F.col("first_place")
+    shifted = placed.join(materialize(pieces.select("_piece", shift.alias("_shift"))), "_piece")
+    return shifted.withColumn(ORDINAL, F.col("_place") + F.col("_shift")).drop("_piece", "_place", "_shift")
 
 
-def number_rows_randomly(rows: DataFrame, keys: Sequence[str], within: Sequence[str], seed: int) -> DataFrame:
-    """Add the column ``ORDINAL``, counting from 0 within each group in an order drawn from the seed and the rows' keys.
+def cut_randomly(
+    rows: DataFrame, keys: Sequence[str], stratum: str, cuts: Mapping[int, Sequence[int]], seed: int
+) -> Column:
+    """Cut the rows of each integer ``stratum``, in a seeded random order, before the given positions.
 
-    The order is that of a hash, so it does not depend on how the rows are stored or partitioned, and the hash's
-    leading bits give bands of equal size without looking at the data.
+    The result tells how many of its stratum's cuts a row lies behind. The order is that of a hash of the ``keys``,
+    which must identify a row, so it does not depend on storage or partitioning. Only the few bands that hold a cut
+    are ranked, to find the hashes there. Comparing with those takes no shuffle.
     """
-    draw = F.xxhash64(F.lit(seed), *keys)
+    draw = F.struct(F.xxhash64(F.lit(seed), *keys).alias("high"), F.xxhash64(F.lit(~seed), *keys).alias("low"))
     band_bits = (BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    return _number_bands(rows.withColumn("_band", F.shiftright(draw, 64 - band_bits)), [draw, *keys], within)
-
+    band = F.shiftright(draw["high"], 64 - band_bits)
+    drawn = rows.select(F.col(stratum).cast("int").alias("stratum"), band.alias("band"), draw.alias("draw"))
 
-def _number_bands(banded: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    # One struct as the key lets groups with null in their name match themselves.
-    pieces = banded.withColumn("_piece", F.struct(*within, "_band"))
-    earlier = Window.partitionBy(*[F.col("_piece")[name] for name in within]).orderBy("_piece._band")
-    offsets = pieces.groupBy("_piece").count().select(
-        "_piece", (F.sum("count").over(earlier) - F.col("count")).alias("_offset")
-    )
-    return (
-        pieces.withColumn("_place", F.row_number().over(Window.partitionBy("_piece").orderBy(*order)))
-        .join(offsets, "_piece")
-        .withColumn(ORDINAL, F.col("_offset") + F.col("_place") - 1)
-        .drop("_piece", "_band", "_offset", "_place")
+    positions = [(number, position) for number, own in cuts.items() for position in own]
+    wanted = small_table(rows.sparkSession, positions, "stratum int, position bigint")
+    bands = drawn.groupBy("stratum", "band").agg(F.count("*").alias("size"))
+    cut_bands = (
+        bands.withColumn("first_position", _rows_before("stratum", "band"))
+        .join(F.broadcast(wanted), "stratum")
+        .withColumn("place", F.col("position") - F.col("first_position") + 1)
+        .where(F.col("place").between(1, F.col("size")))
+        .groupBy("stratum", "band")
+        .agg(F.collect_list("place").alias("cut_places"))
     )
+    place = F.row_number().over(Window.partitionBy("stratum", "band").orderBy("draw"))
+    ranked = drawn.join(F.broadcast(cut_bands), ["stratum", "band"]).withColumn("place", place)
+    at_cuts = ranked.withColumn("cut_place", F.explode("cut_places")).where("place = cut_place").collect()
+
+    def is_behind(cut: Row) -> Column:
+        boundary = F.expr(f"struct({cut.draw.high}L AS high, {cut.draw.low}L AS low)")
+        return ((F.col(stratum).cast("int") == cut.stratum) & (draw >= boundary)).cast("int")
+
+    return sum(map(is_behind, at_cuts), F.lit(0))
+
+
+def _rows_before(group: str, band: str) -> Column:
+    """The total ``size`` of a group's earlier bands. The window holds one row per band."""
+    return F.sum("size").over(Window.partitionBy(group).orderBy(band)) - F.col("size")

@@ -9,6 +9,7 @@ from txnscore.functions.risk import decision_columns, is_flagged
 from txnscore.models.registry import ModelRegistry
 from txnscore.models.risk_model import RiskModel, predict_with_each
 from txnscore.models.store import ModelStore
+from txnscore.operators.copies import drop_copies
 from txnscore.operators.customers import scoring_features
 from txnscore.operators.histories import align_with_training, with_request_features
 from txnscore.operators.metrics import METRICS, RATES, evaluate
@@ -32,7 +33,7 @@ def distinct_request_features(requests: DataFrame) -> DataFrame:
     """
     features = with_request_features(parse_requests(requests))
     rejected_body = F.when(~F.col("accepted"), F.col("request_body"))
-    return features.withColumn("request_body", rejected_body).dropDuplicates(["request_id"])
+    return drop_copies(features.withColumn("request_body", rejected_body), "request_id")
 
 
 def request_outcomes(requests: DataFrame, model: RiskModel, aligned: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def run_request_scoring(
 
 def run_request_validation(requests: DataFrame, output_folder: str) -> DataFrame:
     """Sort distinct requests into ``accepted`` and ``rejects``, both Parquet, and return the verdict on each."""
-    judged = materialize(parse_requests(requests).drop("entries").dropDuplicates(["request_id"]))
+    judged = materialize(drop_copies(parse_requests(requests).drop("entries"), "request_id"))
     accepted = judged.where("accepted").select(*requests.columns)
     write_tables({"accepted": accepted, "rejects": rejects(judged)}, output_folder)
     return judged.select("request_id", "accepted", "reason")

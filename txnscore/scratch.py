@@ -20,6 +20,7 @@ from txnscore.storage import hadoop_path, join_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER_NAME = f"txnscore-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 _local_folder_lock = Lock()
 
 
@@ -47,7 +48,9 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused path in the shared folder."""
-    return join_path(shared_folder(spark), _OWN_FOLDER_NAME, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    own_folder = join_path(shared_folder(spark), _OWN_FOLDER_NAME)
+    _own_folders.add(own_folder)
+    return join_path(own_folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -76,5 +79,6 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the sub-folder that this process made for itself. DataFrames that read from it stop working."""
-    system, own_folder = hadoop_path(spark, join_path(shared_folder(spark), _OWN_FOLDER_NAME))
-    system.delete(own_folder, True)
+    while _own_folders:
+        system, own_folder = hadoop_path(spark, _own_folders.pop())
+        system.delete(own_folder, True)
