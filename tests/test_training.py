@@ -5,13 +5,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.awkward import write_awkward_tables
 from tests.support import assert_same_rows, csv_rows, run_sql, sample_rows, tuples
-from txnscore.models.learners import LOGISTIC_REGRESSION
+from txnscore.models.learners import LOGISTIC_REGRESSION, STANDARD_FOREST
+from txnscore.models.preprocessor import Preprocessor
 from txnscore.models.store import ModelStore
+from txnscore.operators.customers import enrich
 from txnscore.plans import chain
 from txnscore.plans.training import run_training
+from txnscore.plans.training_set import run_preprocessing
 from txnscore.queries import features_sql, scoring, training
 from txnscore.schema import LABEL, TIME
 from txnscore.sources.run_table import RunTable
@@ -75,6 +80,25 @@ def test_tuned_models_rank_held_out_rows_well(spark, regular_data_dir, query):
     assert report.roc_auc > 0.85 and report.cv_auc > 0.85
 
 
+@pytest.mark.parametrize("learner", [ONE_LOGISTIC_MODEL, STANDARD_FOREST], ids=lambda learner: learner.name)
+def test_a_signal_is_found_among_awkward_features(spark, small_data_dir, tmp_path, learner):
+    write_awkward_tables(tmp_path, 400, like=small_data_dir)
+    planted = {"recency": F.expr(f"{LABEL} * 100 + row_id % 60"), "monetary": F.lit(math.nan), "frequency": F.lit(3)}
+    run = run_training(read_table(spark, tmp_path, "model_ready").withColumns(planted), learner, tmp_path)
+    assert run.metrics["roc_auc"] > 0.95 and "monetary" not in run.model.preprocessor.features
+
+
+def test_the_saved_preprocessor_encodes_as_the_saved_matrix(spark, small_data_dir, tmp_path):
+    write_awkward_tables(tmp_path, 100, like=small_data_dir)
+    transactions = read_table(spark, tmp_path, "raw_transactions")
+    run_preprocessing(transactions, tmp_path)
+    reloaded = Preprocessor.from_table(spark.read.parquet(str(tmp_path / "preprocessor")))
+    again = reloaded.vectorize(enrich(transactions), ["transaction_id", "customer_id"])
+    saved = spark.read.parquet(str(tmp_path / "design_matrix"))
+    flat = [[(*keys, *vector.toArray().tolist()) for *keys, vector in rows.collect()] for rows in (again, saved)]
+    assert_same_rows(*flat)
+
+
 def test_a_forest_without_rfm_still_ranks_unseen_customers(spark, regular_data_dir):
     decided = run_sql(
         f"""SELECT customer_id, is_high_risk, total_transactions FROM ({features_sql.CUSTOMER_FEATURES})

@@ -9,6 +9,7 @@ cell counts are shuffled and collected, and their number is bounded by the const
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.expressions import constant
 from txnscore.functions.values import finite, is_finite
 from txnscore.schema import numeric_columns, quoted
-from txnscore.session import small_table
+from txnscore.session import run_together, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -103,12 +104,7 @@ def per_column(constants: Sequence, kind: str = "double") -> Column:
 
 def summarize(values: Values, shares: Sequence[float] = QUARTILES) -> dict[str, Summary]:
     """Summarise each column. Quantiles interpolate linearly; columns without values get no entry."""
-    magnitude = F.floor((F.log2(F.abs("value")) - _SMALLEST_EXPONENT) * CELLS_PER_DOUBLING)
-    cell = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
-    moments = [F.sum(F.col("weight") * F.col("value")).alias("sum"), F.var_pop("value").alias("variance")]
-    counted = _count_cells(values.stack(values.columns), cell, *moments)
-    histograms = {values.columns[column_no]: cells for column_no, cells in counted.items()}
-
+    histograms = _magnitude_histograms(values)
     positions = {name: {share: share * (cells.n.sum() - 1) for share in shares} for name, cells in histograms.items()}
     brackets = {
         (name, rank): _bracket(name, histograms[name], 0, rank)
@@ -116,7 +112,8 @@ def summarize(values: Values, shares: Sequence[float] = QUARTILES) -> dict[str,
         for position in by_share.values()
         for rank in (math.floor(position), math.ceil(position))
     }
-    at_rank = _narrow_down(values, brackets)
+    further_scans = [partial(_narrow_down, values, brackets), partial(_moments, values, histograms)]
+    at_rank, moments = run_together(values.table.sparkSession, further_scans)
 
     def quantile(name: str, position: float) -> float:
         below, above = at_rank[name, math.floor(position)], at_rank[name, math.ceil(position)]
@@ -131,7 +128,7 @@ def summarize(values: Values, shares: Sequence[float] = QUARTILES) -> dict[str,
             maximum=float(histograms[name].high.max()),
             quantiles={share: quantile(name, position) for share, position in positions[name].items()},
         )
-        for name, (mean, squared_deviations) in _moments(values, histograms).items()
+        for name, (mean, squared_deviations) in moments.items()
     }
 
 
@@ -175,6 +172,15 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
     return sketched.select("column_name", "n_values", "minimum", *quartiles, "maximum")
 
 
+def _magnitude_histograms(values: Values) -> dict[str, pd.DataFrame]:
+    """Count each column in cells on a logarithmic scale, which suits any range of values without knowing it."""
+    magnitude = F.floor((F.log2(F.abs("value")) - _SMALLEST_EXPONENT) * CELLS_PER_DOUBLING)
+    cell = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
+    moments = [F.sum(F.col("weight") * F.col("value")).alias("sum"), F.var_pop("value").alias("variance")]
+    counted = _count_cells(values.stack(values.columns), cell, *moments)
+    return {values.columns[column_no]: cells for column_no, cells in counted.items()}
+
+
 def _count_cells(stacked: DataFrame, cell: Column, *further: Column) -> dict[int, pd.DataFrame]:
     """Collect each stacked column's histogram: its cells in order, with their size ``n`` and their extremes."""
     extent = [F.sum("weight").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]

@@ -22,6 +22,7 @@ from txnscore.operators.statistics import Values, summarize
 from txnscore.schema import ALL_NUMERIC_FEATURES, CATEGORICAL_FEATURES, CUSTOMER, LABEL, RFM, ROW_ID
 from txnscore.scratch import materialize
 from txnscore.session import run_together
+from txnscore.sizing import spread
 from txnscore.sources.csv_tables import write_csv, write_reports
 from txnscore.sources.tables import write_table
 
@@ -109,7 +110,7 @@ def run_preprocessing(transactions: DataFrame, output_folder: str) -> Preprocess
     Writes its slots to ``preprocessor``, which ``Preprocessor.from_table`` reloads, and every row's feature vector to
     ``design_matrix``, both as Parquet.
     """
-    keys, enriched = ["transaction_id", CUSTOMER], enrich(transactions)
+    keys, enriched = ["transaction_id", CUSTOMER], enrich(spread(transactions), customer_features(transactions))
     wanted = {*keys, *ALL_NUMERIC_FEATURES, *CATEGORICAL_FEATURES}
     rows = materialize(enriched.select(*[name for name in enriched.columns if name in wanted]))
     preprocessor = Preprocessor.fit(rows, ALL_NUMERIC_FEATURES, CATEGORICAL_FEATURES)
