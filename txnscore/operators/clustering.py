@@ -17,7 +17,7 @@ from txnscore.operators.cleaning import drop_non_finite
 from txnscore.operators.ranking import ORDINAL, number_rows
 from txnscore.operators.segments import Center, assign_segments, segment_profile
 from txnscore.schema import CUSTOMER, LABEL, RFM, require_columns
-from txnscore.scratch import cached
+from txnscore.scratch import cached, materialize
 from txnscore.session import run_together, small_table
 
 N_CLUSTERS = 3
@@ -88,8 +88,9 @@ def label_customers(
     recently active. Too few distinct points for the clusters raise ``ValueError``.
     """
     customers = _clusterable(rfm)
-    scaling = fit_scaling(customers)
-    n_points = _count_distinct_points(customers, n_clusters)
+    scaling, n_points = run_together(
+        rfm.sparkSession, [partial(fit_scaling, customers), partial(_count_distinct_points, customers, n_clusters)]
+    )
     if 0 < n_points < n_clusters:
         raise ValueError(f"{n_clusters} clusters need as many distinct RFM points, but there are only {n_points}")
     centers = _fit_centers(customers, scaling, n_clusters, seed) if n_points else []
@@ -131,8 +132,8 @@ def sweep_cluster_counts(
 
     n_points = _count_distinct_points(customers, max(counts))
     fits = [partial(_fit_centers, customers, scaling, count, seed) for count in counts if count <= n_points]
-    profiles = map(profile, run_together(rfm.sparkSession, fits))
-    return reduce(DataFrame.union, profiles, profile([]).limit(0))
+    no_rows = profile([]).limit(0)
+    return reduce(DataFrame.union, map(profile, run_together(rfm.sparkSession, fits)), no_rows)
 
 
 def refine_centers(rfm: DataFrame, centers: list[Center], max_iterations: int = MAX_ITERATIONS) -> list[Center]:
@@ -161,7 +162,7 @@ def refine_centers(rfm: DataFrame, centers: list[Center], max_iterations: int =
 
 def fill_empty_clusters(rfm: DataFrame, scaling: Scaling, centers: list[Center], n_clusters: int) -> list[Center]:
     """Replace absent and empty clusters, one at a time, by a cluster around the customer who fits worst."""
-    while True:
+    for _ in range(MAX_ITERATIONS):
         assigned = assign_segments(rfm, centers)
         used = assigned.agg(F.collect_set("cluster_id")).first()[0]
         if len(used) == n_clusters:
@@ -169,11 +170,13 @@ def fill_empty_clusters(rfm: DataFrame, scaling: Scaling, centers: list[Center],
         farthest = assigned.orderBy(F.desc("squared_distance"), *RFM).select(*RFM).first()
         kept = [center.position for center in centers if center.cluster_id in used]
         centers = refine_centers(rfm, scaling.centers([*kept, farthest]))
+    raise ValueError(f"The customers' RFM values lie too close together to form {n_clusters} clusters")
 
 
 def _clusterable(rfm: DataFrame) -> DataFrame:
+    """Keep the customers with complete RFM, written down so that no later pass goes back to their transactions."""
     require_columns(rfm, [CUSTOMER, *RFM], "Clustering")
-    return drop_non_finite(rfm.select(CUSTOMER, *RFM))
+    return materialize(drop_non_finite(rfm.select(CUSTOMER, *RFM)))
 
 
 def _count_distinct_points(rfm: DataFrame, enough: int) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.values import finite
 from txnscore.schema import quoted
 from txnscore.session import small_table
+from txnscore.sizing import spread
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,7 +36,8 @@ def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     width = len(columns)
     numbered = [(columns.index(a) * width + columns.index(b), a, b) for a, b in pairs]
     observations = (
-        table.select(F.array(*_as_doubles(table, columns)).alias("row"))
+        spread(table)
+        .select(F.array(*_as_doubles(table, columns)).alias("row"))
         .select("row", F.explode(F.lit([pair_no for pair_no, _, _ in numbered])).alias("pair_no"))
         .selectExpr("pair_no", f"row[int(pair_no div {width})] AS a", f"row[pair_no % {width}] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")

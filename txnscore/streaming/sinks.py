@@ -18,8 +18,10 @@ from txnscore.storage import join_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Rows count however late they come, so state is never dropped. It is kept on disk rather than on the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # A task writes its good and bad rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Rows count however late they come, so state is never dropped. It is kept on disk rather than on the heap.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -74,7 +76,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, output_folder: str, in
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply settings that the session leaves open, just long enough for a starting stream to copy them."""
-    settings = dict(STATE_SETTINGS)
+    settings = dict(STREAM_SETTINGS)
     if is_single_machine(spark):
         # Spark never merges the partitions of a stream's state, and its default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
