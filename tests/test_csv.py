@@ -19,8 +19,16 @@ from txnscore.schema import FEED_TYPES, HEADER_NAMES, TIME
 from txnscore.session import small_table
 from txnscore.sources.csv_files import open_csv_files, read_csv_folder
 from txnscore.sources.csv_tables import read_csv, write_csv
-from txnscore.sources.deliveries import CSV_ADMISSION, infer_column_types, typed_records, with_verdicts
+from txnscore.sources.deliveries import (
+    CSV_ADMISSION,
+    RECORDS_PER_PIECE,
+    file_verdicts,
+    infer_column_types,
+    load_deliveries,
+    typed_records,
+)
 from txnscore.sources.locations import read_rows
+from txnscore.sources.tables import write_table
 
 HEADER = ",".join(HEADER_NAMES.values())
 RECORD = "7,a,-5,5,701.0,PV-1,fuel,web,2025-01-01,2,0"
@@ -117,15 +125,28 @@ def test_columns_are_matched_by_exact_name_and_short_records_are_padded(spark):
 
 def test_each_fault_has_its_verdict(spark):
     texts = ["", "\ufeff", HEADER, f"{HEADER}\n{RECORD}\n8,a,,,,,,,soon", "Amount,TransactionStartTime\n1,soon"]
-    judged = with_verdicts(open_csv_files(files(spark, *texts)), CSV_ADMISSION)
-    assert tuples(judged.select("verdict", "n_records", "n_bad_times")) == [
+    judged = file_verdicts(open_csv_files(files(spark, *texts)), CSV_ADMISSION)
+    assert tuples(judged.orderBy("file_id").select("verdict", "n_records", "n_bad_times")) == [
         ("unreadable", None, None),
         ("unreadable", None, None),
         ("ok", 0, 0),
         ("bad_time", 2, 1),
         ("missing_column", 1, 1),
     ]
-    assert "Exchange" not in physical_plan(judged)
+    assert physical_plan(judged).count("Exchange") == 1 and "partial_sum" in physical_plan(judged)
+
+
+def test_a_large_file_is_shared_among_tasks_but_accepted_or_refused_whole(spark, tmp_path):
+    size = 4 * RECORDS_PER_PIECE
+    sound = "\n".join([HEADER, *[RECORD] * size])
+    stored = write_table(files(spark, sound, sound + "\nlast,a,1,1,,,,,soon"), tmp_path, "files")
+    load = load_deliveries(open_csv_files(stored), CSV_ADMISSION)
+    assert_same_rows(load.records.select("file_id", "row_no"), [(0, row_no) for row_no in range(2, size + 2)])
+    assert tuples(load.rejected_files.select("file_id", "n_records", "n_bad_times")) == [(1, size + 1, 1)]
+    ids = infer_column_types(open_csv_files(stored)).where("header_name = 'TransactionId'")
+    assert_same_rows(ids.select("inferred_type", "n_records"), [("bigint", size), ("string", size + 1)])
+    tasks = typed_records(open_csv_files(stored.where("file_id = 0"))).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == min(4, spark.sparkContext.defaultParallelism)
 
 
 def test_types_are_inferred_from_every_record(spark):

@@ -16,7 +16,7 @@ from txnscore.queries import features, ingestion
 from txnscore.queries.shared_sql import CUSTOMERS
 from txnscore.schema import DELIVERY_TYPES, TIME
 from txnscore.session import small_table
-from txnscore.sources.deliveries import ANY_READABLE_FILE, load_deliveries
+from txnscore.sources.deliveries import ANY_READABLE_FILE, RECORDS_PER_PIECE, load_deliveries
 from txnscore.sources.workbooks import open_workbooks, read_workbook_folder
 
 REQUIRED = ["TransactionId", "CustomerId", "Amount", "Value", "TransactionStartTime"]
@@ -128,6 +128,12 @@ def test_every_kind_of_cell_is_read(spark):
     ]
 
 
+def test_a_long_sheet_is_read_whole(spark):
+    size = RECORDS_PER_PIECE + 1
+    records = load(spark, workbook(["Amount"], *map(cell, range(size))), workbook(["Amount"])).records
+    assert_same_rows(records.select("row_no", "amount"), [(number + 2, float(number)) for number in range(size)])
+
+
 def test_countries_can_be_read_as_text(spark):
     content = workbook(["CountryCode"], text("US"), cell("701.0"))
     assert tuples(load(spark, content).records.select("country_code")) == [(None,), (701,)]

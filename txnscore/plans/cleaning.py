@@ -15,9 +15,9 @@ from txnscore.sources.csv_tables import write_csv, write_reports
 from txnscore.sources.deliveries import (
     CSV_ADMISSION,
     WORKBOOK_ADMISSION,
+    file_verdicts,
     infer_column_types,
     load_deliveries,
-    with_verdicts,
 )
 from txnscore.sources.workbooks import open_workbooks
 
@@ -26,7 +26,7 @@ def run_file_check(files: DataFrame, report_folder: str) -> None:
     """Write ``verdicts`` and ``column_types`` of delivered CSV files or workbooks as CSV, without loading them."""
     are_workbooks = "xlsx_bytes" in files.columns
     opened = materialize(open_workbooks(files) if are_workbooks else open_csv_files(files))
-    verdicts = with_verdicts(opened, WORKBOOK_ADMISSION if are_workbooks else CSV_ADMISSION).drop("header", "records")
+    verdicts = file_verdicts(opened, WORKBOOK_ADMISSION if are_workbooks else CSV_ADMISSION)
     write_reports({"verdicts": verdicts, "column_types": infer_column_types(opened)}, report_folder)
 
 

@@ -46,7 +46,7 @@ def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def verdicts(kind: str, opened: DataFrame, admission: deliveries.Admission) -> DataFrame:
         findings = ("file_id", "verdict", "absent_columns", "n_records", "n_bad_times")
-        return deliveries.with_verdicts(opened, admission).select(F.lit(kind).alias("file_kind"), *findings)
+        return deliveries.file_verdicts(opened, admission).select(F.lit(kind).alias("file_kind"), *findings)
 
     csv_files = open_csv_files(read_table(spark, data_dir, "csv_files"))
     workbooks = open_workbooks(read_table(spark, data_dir, "workbook_files"))

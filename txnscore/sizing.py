@@ -21,5 +21,15 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
 
 
+def even_out(pieces: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal pieces cut from the rows of a source out to all cores, if one large row could hold up the whole job.
+
+    That is so where the source is read in a single wave of tasks. With more, the other tasks fill the time.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    is_one_wave = estimated_bytes(source) < cores * _settings(source).filesMaxPartitionBytes()
+    return pieces.repartition(cores) if is_one_wave and source.inputFiles() else pieces
+
+
 def _settings(table: DataFrame):
     return table.sparkSession._jsparkSession.sessionState().conf()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.expressions import evaluate_once
 from txnscore.schema import require_columns
-from txnscore.sizing import spread
-from txnscore.sources.deliveries import read_files
+from txnscore.sizing import even_out
+from txnscore.sources.deliveries import RECORDS_PER_PIECE, read_files
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -30,19 +30,27 @@ def open_csv_files(files: DataFrame) -> DataFrame:
     """Split whole CSV files into a delivery table. Blank lines are skipped; quoted line breaks are text."""
     require_columns(files, ["file_id", "file_name", "csv_text"], "Reading CSV files")
     text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    lines = F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0)
-    rows = F.transform(lines, lambda line, place: F.struct((place + 1).alias("row_no"), _cells(line).alias("cells")))
-    has_header = F.array_size("rows") > 0
-    return (
-        spread(files)
-        .select("file_id", "file_name", evaluate_once(rows).alias("rows"))
-        .select(
-            "file_id",
-            "file_name",
-            F.when(~has_header, "the file has no header").alias("problem"),
-            F.get("rows", 0)["cells"].alias("header"),
-            F.when(has_header, F.slice("rows", 2, F.array_size("rows"))).alias("records"),
-        )
+    lines = evaluate_once(F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0))
+    first_rows = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(RECORDS_PER_PIECE))
+    pieces = (
+        files.select("file_id", "file_name", lines.alias("lines"))
+        .select("*", F.get("lines", 0).alias("header_line"))
+        .withColumn("first_row", F.explode(first_rows))
+        .withColumn("piece", evaluate_once(F.slice("lines", "first_row", RECORDS_PER_PIECE)))
+        .drop("lines")
+    )
+
+    def record(line: Column, place: Column) -> Column:
+        return F.struct((F.col("first_row") + place).alias("row_no"), _cells(line).alias("cells"))
+
+    headed = even_out(pieces, files).withColumn("header", evaluate_once(_cells(F.col("header_line"))))
+    has_header = F.isnotnull("header")
+    return headed.select(
+        "file_id",
+        "file_name",
+        F.when(~has_header, "the file has no header").alias("problem"),
+        "header",
+        F.when(has_header, F.transform("piece", record)).alias("records"),
     )
 
 

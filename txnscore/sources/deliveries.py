@@ -1,17 +1,18 @@
 """Delivered files of transactions, each with its own header, column order and faults.
 
-CSV files and workbooks are first opened into the same form, a *delivery* table with one row per file:
+CSV files and workbooks are first opened into the same form, a *delivery* table. Its rows are *pieces* of files; every
+file has at least one, and most have no more:
 
 - ``file_id`` and ``file_name``;
 - ``problem``: why the file cannot be read, or null;
-- ``header``: its column names;
-- ``records``: a list of ``row_no`` (the header is 1) and ``cells``, all text.
+- ``header``: the file's column names;
+- ``records``: up to ``RECORDS_PER_PIECE`` pairs of ``row_no`` (the header is 1) and ``cells``, all text.
 
-A file is judged within its row, so refusing it whole takes neither a shuffle nor a second pass.
+A piece is checked within its row. Only counts are brought together by file, never records.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.expressions import constant
 from txnscore.functions.times import parse_time
 from txnscore.functions.values import inferred_type, is_present, parse_field, type_rank
+from txnscore.operators.joins import lookup_join
 from txnscore.schema import AMOUNTS, CUSTOMER, DELIVERY_TYPES, HEADER_NAMES, TIME, TRANSACTION_COLUMNS
 from txnscore.scratch import materialize
 
@@ -29,8 +31,12 @@ DELIVERY_SCHEMA = (
     "file_id bigint, file_name string, problem string, header array<string>, "
     "records array<struct<row_no: int, cells: array<string>>>"
 )
+RECORDS_PER_PIECE = 2000
 ACCEPTED = "ok"
 
+_FILE_COLUMNS = ("file_id", "file_name", "problem", "absent_columns")
+_COUNTS = ("n_records", "n_bad_times")
+
 
 @dataclass(frozen=True)
 class Admission:
@@ -39,6 +45,13 @@ class Admission:
     required: Sequence[str]
     allows_bad_times: bool
 
+    def verdict(self) -> Column:
+        """The verdict that follows from the findings on a file, or on a piece of it."""
+        faults = F.when(F.isnotnull("problem"), "unreadable").when(F.col("absent_columns") != "", "missing_column")
+        if not self.allows_bad_times:
+            faults = faults.when(F.col("n_bad_times") > 0, "bad_time")
+        return faults.otherwise(ACCEPTED)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -59,21 +72,9 @@ def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
 
 
-def with_verdicts(deliveries: DataFrame, admission: Admission) -> DataFrame:
-    """Add each file's ``verdict`` and the findings behind it: ``absent_columns``, ``n_records``, ``n_bad_times``."""
-    times = F.transform("records", lambda record: F.get(record["cells"], _position(TIME)))
-    bad_times = F.filter(times, lambda time: is_present(time) & parse_time(time).isNull())
-    findings = deliveries.withColumns(
-        {
-            "absent_columns": F.array_join(_absent_headers(admission.required), ","),
-            "n_records": F.array_size("records").cast("bigint"),
-            "n_bad_times": F.array_size(bad_times).cast("bigint"),
-        }
-    )
-    verdict = F.when(F.isnotnull("problem"), "unreadable").when(F.col("absent_columns") != "", "missing_column")
-    if not admission.allows_bad_times:
-        verdict = verdict.when(F.col("n_bad_times") > 0, "bad_time")
-    return findings.withColumn("verdict", verdict.otherwise(ACCEPTED))
+def file_verdicts(deliveries: DataFrame, admission: Admission) -> DataFrame:
+    """Give each file its ``verdict`` and the findings behind it: absent columns, records and invalid times."""
+    return _by_file(_with_findings(deliveries, admission), admission)
 
 
 def typed_records(deliveries: DataFrame, types: Mapping[str, str] = DELIVERY_TYPES) -> DataFrame:
@@ -81,29 +82,31 @@ def typed_records(deliveries: DataFrame, types: Mapping[str, str] = DELIVERY_TYP
 
     Columns are found by each file's own header. One that a file lacks is null.
     """
-    return _unpack(deliveries, ["file_id"], F.posexplode, types).drop("place")
+    return _unpack(deliveries, ["file_id"], types).where(F.isnotnull("place")).drop("place")
 
 
 def load_deliveries(deliveries: DataFrame, admission: Admission, types: Mapping[str, str] = DELIVERY_TYPES) -> Load:
-    """Judge all files and type the records of the accepted ones, opening each file only once."""
-    judged = with_verdicts(deliveries, admission).withColumns(
+    """Check all files and type the records of the accepted ones, opening each file only once."""
+    pieces = _with_findings(deliveries, admission).withColumns(
         {
-            "records": F.when(F.col("verdict") == ACCEPTED, F.col("records")),
+            "records": F.when(admission.verdict() == ACCEPTED, F.col("records")),
             "lacks": _absent_headers(TRANSACTION_COLUMNS),
         }
     )
-    findings = ["file_id", "file_name", "verdict", "problem", "absent_columns", "n_records", "n_bad_times"]
-    # One table holds records and findings. A file without records to load has a single row, without a place.
-    unpacked = _unpack(judged, [*findings, "lacks"], F.posexplode_outer, types)
+    # One table holds both the records and, on the first row of each piece, the findings.
+    unpacked = _unpack(pieces, [*_FILE_COLUMNS, *_COUNTS, "lacks"], types)
     staged = materialize(unpacked.withColumn(TIME, parse_time(TIME)))
-    files = staged.where(F.isnull("place") | (F.col("place") == 0))
+    findings = staged.where(F.isnull("place") | (F.col("place") == 0))
+    further = [F.max("lacks").alias("lacks"), F.bool_or(F.isnotnull("place")).alias("is_staged")]
+    files = materialize(_by_file(findings, admission, *further))
+
+    is_accepted = F.col("verdict") == ACCEPTED
     if set(admission.required) != set(TRANSACTION_COLUMNS):
-        lacking = files.where(F.col("verdict") == ACCEPTED).select(F.explode("lacks").alias("name"))
-        for name, n_files in sorted(lacking.groupBy("name").count().collect()):
-            log.warning("%d accepted file(s) lack the optional column %s, which is read as null", n_files, name)
+        _warn_of_absent_columns(files.where(is_accepted))
+    records = staged.where(F.isnotnull("place")).select("file_id", "row_no", *TRANSACTION_COLUMNS)
     return Load(
-        records=staged.where(F.isnotnull("row_no")).select("file_id", "row_no", *TRANSACTION_COLUMNS),
-        rejected_files=files.where(F.col("verdict") != ACCEPTED).select(*findings),
+        records=_without_files(records, files.where(~is_accepted & F.col("is_staged")), files),
+        rejected_files=files.where(~is_accepted).drop("lacks", "is_staged"),
     )
 
 
@@ -114,22 +117,51 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
         fields = F.transform("records", lambda record: F.get(record["cells"], place))
         return F.struct(name.alias("header_name"), (place + 1).alias("column_no"), fields.alias("fields"))
 
-    return deliveries.select("file_id", F.inline(F.transform("header", column))).select(
-        "file_id",
-        "header_name",
-        "column_no",
-        inferred_type(F.array_max(F.transform("fields", type_rank))).alias("inferred_type"),
-        F.array_size("fields").cast("bigint").alias("n_records"),
-        F.array_size(F.filter("fields", lambda field: ~is_present(field))).cast("bigint").alias("n_missing"),
+    columns = deliveries.select("file_id", F.inline(F.transform("header", column)))
+    return columns.groupBy("file_id", "header_name", "column_no").agg(
+        inferred_type(F.max(F.array_max(F.transform("fields", type_rank)))).alias("inferred_type"),
+        F.sum(F.array_size("fields")).alias("n_records"),
+        F.sum(F.array_size(F.filter("fields", lambda field: ~is_present(field)))).alias("n_missing"),
     )
 
 
-def _unpack(
-    deliveries: DataFrame, keep: Sequence[str], explode: Callable[[str], Column], types: Mapping[str, str]
-) -> DataFrame:
+def _with_findings(pieces: DataFrame, admission: Admission) -> DataFrame:
+    times = F.transform("records", lambda record: F.get(record["cells"], _position(TIME)))
+    bad_times = F.filter(times, lambda time: is_present(time) & parse_time(time).isNull())
+    return pieces.withColumns(
+        {
+            "absent_columns": _absent_headers(admission.required),
+            "n_records": F.array_size("records"),
+            "n_bad_times": F.array_size(bad_times),
+        }
+    )
+
+
+def _by_file(findings: DataFrame, admission: Admission, *further: Column) -> DataFrame:
+    totals = findings.groupBy(*_FILE_COLUMNS).agg(*[F.sum(name).alias(name) for name in _COUNTS], *further)
+    return totals.withColumn("verdict", admission.verdict())
+
+
+def _warn_of_absent_columns(accepted_files: DataFrame) -> None:
+    lacking = accepted_files.where(F.col("lacks") != "").select(F.explode(F.split("lacks", ",")).alias("name"))
+    for name, n_files in sorted(lacking.groupBy("name").count().collect()):
+        log.warning("%d accepted file(s) lack the optional column %s, which is read as null", n_files, name)
+
+
+def _without_files(records: DataFrame, spoiled: DataFrame, all_files: DataFrame) -> DataFrame:
+    """Remove the sound pieces of large files that another piece has spoiled. Mostly there are none."""
+    if spoiled.isEmpty():
+        return records
+    marks = materialize(spoiled.select("file_id", F.lit(True).alias("is_spoiled")))
+    sizes = all_files.select("file_id", F.col("n_records").alias("n_rows"))
+    return lookup_join(records, marks, "file_id", sizes).where(F.isnull("is_spoiled")).drop("is_spoiled")
+
+
+def _unpack(pieces: DataFrame, keep: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Give a typed row per record, with its ``place`` in its piece. A piece without records has one row without."""
     positions = F.struct(*[_position(name).alias(name) for name in TRANSACTION_COLUMNS])
-    records = deliveries.withColumn("positions", positions).select(
-        *keep, "positions", explode("records").alias("place", "record")
+    records = pieces.withColumn("positions", positions).select(
+        *keep, "positions", F.posexplode_outer("records").alias("place", "record")
     )
     cells = [F.expr(f"get(record.cells, positions.{name}) AS {name}") for name in TRANSACTION_COLUMNS]
     typed = {name: parse_field(F.col(name), kind) for name, kind in types.items()}
@@ -137,7 +169,9 @@ def _unpack(
 
 
 def _absent_headers(columns: Sequence[str]) -> Column:
-    return F.array_except(constant([HEADER_NAMES[name] for name in columns], "array<string>"), "header")
+    """The header names of those of these transaction columns that a file lacks, joined with commas."""
+    wanted = constant([HEADER_NAMES[name] for name in columns], "array<string>")
+    return F.array_join(F.array_except(wanted, "header"), ",")
 
 
 def _position(column: str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from txnscore.schema import HEADER_NAMES, TIME, require_columns
 from txnscore.sizing import spread
-from txnscore.sources.deliveries import DELIVERY_SCHEMA, read_files
+from txnscore.sources.deliveries import DELIVERY_SCHEMA, RECORDS_PER_PIECE, read_files
 
 # Day 0 of a workbook's times, in the usual date system and in that of 1904.
 _DAY_ZERO = datetime(1899, 12, 30)
@@ -58,20 +58,22 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([file | _open(file["xlsx_bytes"])], arrow_schema)
+                yield pa.RecordBatch.from_pylist([file | piece for piece in _pieces(file["xlsx_bytes"])], arrow_schema)
 
     return spread(files.select(*columns)).mapInArrow(open_all, DELIVERY_SCHEMA)
 
 
-def _open(content: bytes) -> dict:
+def _pieces(content: bytes) -> list[dict]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _read_first_sheet(archive)
+            header, records = _read_first_sheet(archive)
     except _DAMAGE as error:
-        return {"problem": f"{type(error).__name__}: {error}"}
+        return [{"problem": f"{type(error).__name__}: {error}"}]
+    starts = range(0, len(records) or 1, RECORDS_PER_PIECE)
+    return [{"header": header, "records": records[start : start + RECORDS_PER_PIECE]} for start in starts]
 
 
-def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
+def _read_first_sheet(archive: zipfile.ZipFile) -> tuple[list, list[dict]]:
     book_path = _linked_parts(archive, "")["officeDocument"]
     book, parts = ElementTree.fromstring(archive.read(book_path)), _linked_parts(archive, book_path)
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
@@ -93,7 +95,7 @@ def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
             time_place = header.index(HEADER_NAMES[TIME]) if HEADER_NAMES[TIME] in header else None
         else:
             records.append({"row_no": row_no, "cells": cells})
-    return {"header": header, "records": records}
+    return header, records
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
