@@ -31,7 +31,7 @@ def small_data_dir():
 
 @pytest.fixture(scope="session")
 def regular_data_dir():
-    """A sample large enough to judge models on."""
+    """A sample large enough to evaluate models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -125,15 +125,15 @@ def test_columns_are_matched_by_exact_name_and_short_records_are_padded(spark):
 
 def test_each_fault_has_its_verdict(spark):
     texts = ["", "\ufeff", HEADER, f"{HEADER}\n{RECORD}\n8,a,,,,,,,soon", "Amount,TransactionStartTime\n1,soon"]
-    judged = file_verdicts(open_csv_files(files(spark, *texts)), CSV_ADMISSION)
-    assert tuples(judged.orderBy("file_id").select("verdict", "n_records", "n_bad_times")) == [
+    checked = file_verdicts(open_csv_files(files(spark, *texts)), CSV_ADMISSION)
+    assert tuples(checked.orderBy("file_id").select("verdict", "n_records", "n_bad_times")) == [
         ("unreadable", None, None),
         ("unreadable", None, None),
         ("ok", 0, 0),
         ("bad_time", 2, 1),
         ("missing_column", 1, 1),
     ]
-    assert physical_plan(judged).count("Exchange") == 1 and "partial_sum" in physical_plan(judged)
+    assert physical_plan(checked).count("Exchange") == 1 and "partial_sum" in physical_plan(checked)
 
 
 def test_a_large_file_is_shared_among_tasks_but_accepted_or_refused_whole(spark, tmp_path):
@@ -176,6 +176,14 @@ def test_the_cleaning_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tm
     assert rejected["file_name"].endswith("bad.csv") and rejected["verdict"] == "missing_column"
 
 
+def test_file_ids_survive_moving_the_folder(spark, tmp_path):
+    for name in ("here/a.csv", "here/sub/a.csv", "over there/a.csv", "over there/sub/a.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(HEADER)
+    here, there = (set(tuples(read_csv_folder(spark, path).select("file_id"))) for path in tmp_path.iterdir())
+    assert here == there and len(here) == 2
+
+
 def test_bulk_cleaning_takes_one_table_and_fails_on_an_invalid_time(spark, tmp_path):
     (tmp_path / "all.csv").write_text(f"Extra,{HEADER}\n" + f"x,{RECORD}\n" * 3 + "y,8,b,1,1\nz,9,c,NA,1")
     cleaned = run_bulk_cleaning(read_rows(spark, str(tmp_path / "all.csv"), line_breaks_in_fields=False), tmp_path)

@@ -136,6 +136,13 @@ def test_each_training_adds_a_version_and_a_run(spark, small_data_dir, tmp_path)
     assert runs[1].run_metrics.keys() == {"accuracy", "precision", "recall", "f1", "roc_auc"}
 
 
+def test_a_model_that_ranks_well_but_flags_nothing_gets_a_warning(spark, tmp_path, caplog):
+    rows = spark.range(100).selectExpr("id AS row_id", "id AS recency", f"int(id >= 80) AS {LABEL}")
+    run = run_training(rows, replace(LOGISTIC_REGRESSION, candidates=[{"C": 0.001}]), tmp_path)
+    assert (run.metrics["roc_auc"], run.metrics["recall_score"]) == (1.0, 0.0)
+    assert "flags none of the test rows" in caplog.text
+
+
 def test_training_refuses_what_it_cannot_do(spark, small_data_dir, tmp_path):
     rows = read_table(spark, small_data_dir, "model_ready")
     with pytest.raises(ValueError, match="Unknown model type 'boosting'"):

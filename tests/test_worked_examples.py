@@ -57,7 +57,7 @@ def test_rfm_at_a_given_day(spark):
 def test_the_longest_silent_of_three_customers_is_flagged(spark):
     rows = [(1, 30, 5, 500), (2, 200, 1, 100), (3, 300, 1, 50)]
     labelling = label_customers(small_table(spark, rows, "customer_id int, recency int, frequency int, monetary int"))
-    assert tuples(labelling.customers.select("cluster_id", LABEL)) == [(0, 0), (1, 0), (2, 1)]
+    assert_same_rows(labelling.customers.select(CUSTOMER, "cluster_id", LABEL), [(1, 0, 0), (2, 1, 0), (3, 2, 1)])
     assert_same_rows(labelling.profile.select("risk_score"), [(9.0806,), (60.403,), (90.406,)])
 
 

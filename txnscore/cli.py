@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import replace
+from textwrap import TextWrapper
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,13 @@ from txnscore.plans.customer_table import CustomerTable
 from txnscore.plans.exploration import run_exploration
 from txnscore.plans.features import run_features, run_workbook_features
 from txnscore.plans.training import run_training
+from txnscore.queries.catalog import all_queries
 from txnscore.schema import DELIVERY_TYPES, FEED_TYPES, REQUEST_TYPES, ROW_ID
 from txnscore.scratch import discard_scratch, materialize
 from txnscore.session import build_session
 from txnscore.sources.locations import detect_format, read_delivered_files, read_requests, read_rows
 from txnscore.sources.run_table import RunTable
-from txnscore.sources.tables import read_stream
+from txnscore.sources.tables import read_stream, write_table
 from txnscore.streaming import requests, transactions
 
 log = logging.getLogger(__name__)
@@ -142,7 +144,13 @@ def stream_monitoring(spark: SparkSession, args: Namespace) -> None:
     requests.start_monitoring(arriving, model, args.output, args.interval, args.aligned).awaitTermination()
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and write its result as Parquet under its name."""
+    write_table(all_queries()[args.query](spark, args.input), args.output, args.query)
+
+
 ARGUMENTS = {
+    "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of the queries below"},
     "input": {"help": "file or folder to read"},
     "output": {"help": "folder to write into"},
     "store": {"help": "the 'models' folder of a training job"},
@@ -189,6 +197,7 @@ COMMANDS = {
     stream_rfm: (*_PATHS, *_PACE),
     stream_scoring: (*_PATHS, *_MODEL, "--aligned", *_PACE),
     stream_monitoring: (*_PATHS, *_MODEL, "--aligned", *_PACE),
+    query: ("query", *_PATHS),
 }
 
 
@@ -200,6 +209,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     for command, arguments in COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
+        if command is query:
+            options.epilog, options.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
         options.set_defaults(command=command)
         for argument in arguments:
             options.add_argument(argument, **ARGUMENTS[argument])
@@ -238,3 +249,8 @@ def _models(spark: SparkSession, args: Namespace) -> scoring.ModelSource:
 
 def _model(spark: SparkSession, args: Namespace) -> RiskModel:
     return _models(spark, args).load(args.model_name)
+
+
+def _query_list() -> str:
+    wrapper = TextWrapper(100, initial_indent="  ", subsequent_indent="      ")
+    return "\n".join(["queries:", *(wrapper.fill(f"{name}: {run.__doc__}") for name, run in all_queries().items())])

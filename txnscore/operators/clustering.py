@@ -109,8 +109,9 @@ def label_reproducibly(
     if not scaling.n_customers:
         return _labelling(customers, scaling, [], weights)
     places = [number * (scaling.n_customers - 1) // max(n_clusters - 1, 1) for number in range(n_clusters)]
-    ordered = number_rows(customers.select(*RFM), ["recency", F.desc("frequency"), F.desc("monetary")])
-    starts = {place: point for *point, place in ordered.where(F.col(ORDINAL).isin(places)).collect()}
+    # The customer id decides nothing, but lets a crowd of equal customers be ranked by more than one task.
+    ordered = number_rows(customers, ["recency", F.desc("frequency"), F.desc("monetary"), CUSTOMER])
+    starts = {place: point for _, *point, place in ordered.where(F.col(ORDINAL).isin(places)).collect()}
     centers = refine_centers(customers, scaling.centers(starts[place] for place in places))
     return _labelling(customers, scaling, centers, weights)
 

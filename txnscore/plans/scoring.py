@@ -72,10 +72,10 @@ def run_request_scoring(
 
 def run_request_validation(requests: DataFrame, output_folder: str) -> DataFrame:
     """Sort distinct requests into ``accepted`` and ``rejects``, both Parquet, and return the verdict on each."""
-    judged = materialize(drop_copies(parse_requests(requests).drop("entries"), "request_id"))
-    accepted = judged.where("accepted").select(*requests.columns)
-    write_tables({"accepted": accepted, "rejects": rejects(judged)}, output_folder)
-    return judged.select("request_id", "accepted", "reason")
+    checked = materialize(drop_copies(parse_requests(requests).drop("entries"), "request_id"))
+    accepted = checked.where("accepted").select(*requests.columns)
+    write_tables({"accepted": accepted, "rejects": rejects(checked)}, output_folder)
+    return checked.select("request_id", "accepted", "reason")
 
 
 def run_customer_scoring(

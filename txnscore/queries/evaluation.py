@@ -1,4 +1,4 @@
-"""Judging logged predictions, stored models and reported training runs."""
+"""Evaluating logged predictions, stored models and reported training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -27,11 +27,16 @@ shapes AS (
     FROM spreads)"""
 
 
+def _from_minimum(column: str) -> str:
+    """A column counted from its minimum. DuckDB's deviations lose digits on large ids otherwise."""
+    return f"({column} - min({column}) OVER ())::DOUBLE"
+
+
 def _described(table: str, column: str) -> str:
     return f"""
-    SELECT '{column}' AS column_name, count(v) AS n_values, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
+    SELECT '{column}' AS column_name, count(v) AS n_values, avg(v) AS mean, stddev_samp(d) AS std, min(v) AS minimum,
            quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3, max(v) AS maximum
-    FROM (SELECT {column}::DOUBLE AS v FROM {table})"""
+    FROM (SELECT {column}::DOUBLE AS v, {_from_minimum(column)} AS d FROM {table})"""
 
 
 def _described_text(column: str) -> str:
@@ -44,8 +49,9 @@ def _described_text(column: str) -> str:
 def _correlated(table: str, a: str, b: str) -> str:
     return f"""
     SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_pairs,
-           CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
-    FROM {table} WHERE isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE)"""
+           CASE WHEN max(x) > 0 AND max(y) > 0 THEN corr(x, y) END AS correlation
+    FROM (SELECT {_from_minimum(a)} AS x, {_from_minimum(b)} AS y
+          FROM {table} WHERE isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE))"""
 
 
 def _histograms(values: str) -> str:

@@ -10,6 +10,7 @@ from txnscore.models.learners import LEARNERS, LOGISTIC_REGRESSION
 from txnscore.models.registry import PRODUCTION, ModelRegistry
 from txnscore.models.risk_model import predict_with_each
 from txnscore.models.store import ModelStore
+from txnscore.operators.copies import drop_copies
 from txnscore.operators.histories import flatten_histories
 from txnscore.plans import scoring
 from txnscore.plans.chain import run_chain
@@ -29,7 +30,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per transaction of each well-formed request, in the order sent."""
     accepted = parse_requests(_requests(spark, data_dir)).where("accepted")
-    return flatten_histories(accepted.dropDuplicates(["request_id"]))
+    return flatten_histories(drop_copies(accepted, "request_id"))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from txnscore.functions.values import inferred_type, is_present, parse_field, ty
 from txnscore.operators.joins import lookup_join
 from txnscore.schema import AMOUNTS, CUSTOMER, DELIVERY_TYPES, HEADER_NAMES, TIME, TRANSACTION_COLUMNS
 from txnscore.scratch import materialize
+from txnscore.storage import qualified_path
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +68,13 @@ WORKBOOK_ADMISSION = Admission(("transaction_id", CUSTOMER, *AMOUNTS, TIME), all
 
 
 def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Read the matching files below a path as rows of ``file_id``, ``file_name`` and ``content``."""
+    """Read the matching files below a path as rows of ``file_id``, ``file_name`` and ``content``.
+
+    The id is a hash of a file's place below the path, so it stays the same when the whole folder is moved.
+    """
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(str(path))
-    return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+    file_id = F.xxhash64(F.replace("path", F.lit(qualified_path(spark, path))))
+    return files.select(file_id.alias("file_id"), F.col("path").alias("file_name"), "content")
 
 
 def file_verdicts(deliveries: DataFrame, admission: Admission) -> DataFrame:

@@ -54,9 +54,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(_any_null("_scalars", TEXT_FIELDS) | _any_null("_typed", NUMBER_FIELDS), "bad_type")
         .when(_any_null("_typed", [TIME]), "bad_time")
     )
-    judged = staged.withColumn("_outcome", evaluate_once(F.struct(reason.alias("reason"), "_typed")))
+    checked = staged.withColumn("_outcome", evaluate_once(F.struct(reason.alias("reason"), "_typed")))
     accepted = F.col("_outcome.reason").isNull()
-    return judged.select(
+    return checked.select(
         *requests.columns,
         accepted.alias("accepted"),
         "_outcome.reason",

@@ -17,6 +17,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Spell a path out in full, with its scheme, as Spark reports the files that it reads."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = hadoop_path(spark, path)

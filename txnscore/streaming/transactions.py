@@ -23,9 +23,9 @@ def start_cleaning(feed: DataFrame, output_folder: str, interval: str | None = N
     """Start or resume cleaning the feed. Every row is either cleaned or set aside, as it came, with a reason."""
     reason = F.when(~has_amounts().eqNullSafe(True), "missing_amount").when(F.isnull(TIME), "bad_time")
     parsed = feed.withColumns({"original": F.struct(*FEED_TYPES), TIME: transaction_time(feed)})
-    judged = parsed.withColumn("reason", reason)
+    checked = parsed.withColumn("reason", reason)
     is_set_aside = F.col("reason").isNotNull()
-    rows = fill_categories(judged).withColumns(
+    rows = fill_categories(checked).withColumns(
         calendar_features(TIME)
         | {
             "original": F.when(is_set_aside, F.col("original")),
