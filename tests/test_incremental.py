@@ -140,3 +140,16 @@ def test_requests_count_once_however_often_they_come_and_the_streams_restart(spa
     hours = requests.read_hourly_outcomes(spark, tmp_path / "hours")
     counts = hours.select("hour_start", "n_requests", "n_rejected", F.isnull("mean_probability"))
     assert_same_rows(counts, [(datetime(2025, 3, 9, 2), 3, 1, False), (datetime(2025, 6, 1), 1, 1, True)])
+
+
+def test_a_stream_that_forgets_answers_a_much_later_copy_again_and_loses_nothing(spark, small_data_dir, tmp_path):
+    model = ModelRegistry(read_table(spark, small_data_dir, "model_registry")).load("logistic_regression")
+    for request_id in (0, 1, 0):
+        request = requests_table(spark, request_body({}), first_id=request_id)
+        deliver(request.union(request), tmp_path / "in")
+        for start in (requests.start_scoring, requests.start_monitoring):
+            arriving = read_stream(spark, tmp_path / "in", REQUEST_TYPES)
+            start(arriving, model, tmp_path / start.__name__, forget_after="1 millisecond").awaitTermination()
+    answered = requests.read_responses(spark, tmp_path / "start_scoring")
+    assert_same_rows(answered.select("request_id"), [("0",), ("1",), ("0",)])
+    assert requests.read_hourly_outcomes(spark, tmp_path / "start_monitoring").first().n_requests == 3

@@ -3,15 +3,15 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from textwrap import TextWrapper
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from txnscore.models.learners import LEARNERS
 from txnscore.models.registry import PRODUCTION, ModelNotFoundError, ModelRegistry
-from txnscore.models.risk_model import RiskModel
 from txnscore.models.store import ModelStore
 from txnscore.operators.clustering import N_CLUSTERS
 from txnscore.operators.labels import with_row_ids
@@ -134,14 +134,12 @@ def stream_rfm(spark: SparkSession, args: Namespace) -> None:
 
 def stream_scoring(spark: SparkSession, args: Namespace) -> None:
     """Answer scoring requests as they arrive."""
-    arriving, model = _stream(spark, args, REQUEST_TYPES), _model(spark, args)
-    requests.start_scoring(arriving, model, args.output, args.interval, args.aligned).awaitTermination()
+    _run_request_stream(requests.start_scoring, spark, args)
 
 
 def stream_monitoring(spark: SparkSession, args: Namespace) -> None:
     """Count received, rejected and flagged requests hour by hour."""
-    arriving, model = _stream(spark, args, REQUEST_TYPES), _model(spark, args)
-    requests.start_monitoring(arriving, model, args.output, args.interval, args.aligned).awaitTermination()
+    _run_request_stream(requests.start_monitoring, spark, args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +168,7 @@ ARGUMENTS = {
     "--aligned": {"action": "store_true", "help": "compute recency and deviation as training does"},
     "--load-name": {"required": True, "help": "name by which a repeated load is recognised"},
     "--interval": {"help": "keep running, with a batch every so often, e.g. '30 seconds' (default: catch up and stop)"},
+    "--forget-after": {"help": "recognise a repeated request for this long, e.g. '30 days' (default: for good)"},
     "--batch-bytes": {"type": int, "help": "take about this much input per batch (default: all that has arrived)"},
 }
 
@@ -195,8 +194,8 @@ COMMANDS = {
     chain: (*_PATHS, "--text-countries"),
     stream_cleaning: (*_PATHS, *_PACE),
     stream_rfm: (*_PATHS, *_PACE),
-    stream_scoring: (*_PATHS, *_MODEL, "--aligned", *_PACE),
-    stream_monitoring: (*_PATHS, *_MODEL, "--aligned", *_PACE),
+    stream_scoring: (*_PATHS, *_MODEL, "--aligned", "--forget-after", *_PACE),
+    stream_monitoring: (*_PATHS, *_MODEL, "--aligned", "--forget-after", *_PACE),
     query: ("query", *_PATHS),
 }
 
@@ -247,8 +246,9 @@ def _models(spark: SparkSession, args: Namespace) -> scoring.ModelSource:
     return ModelStore(spark, args.store) if args.store else ModelRegistry(spark.read.parquet(args.registry))
 
 
-def _model(spark: SparkSession, args: Namespace) -> RiskModel:
-    return _models(spark, args).load(args.model_name)
+def _run_request_stream(start: Callable[..., StreamingQuery], spark: SparkSession, args: Namespace) -> None:
+    arriving, model = _stream(spark, args, REQUEST_TYPES), _models(spark, args).load(args.model_name)
+    start(arriving, model, args.output, args.interval, args.aligned, args.forget_after).awaitTermination()
 
 
 def _query_list() -> str:

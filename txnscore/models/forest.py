@@ -139,7 +139,9 @@ def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_d
     cores = spark.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
     batches = np.array_split(np.arange(n_trees), max(min(cores // n_tasks, n_trees // MIN_TREES_PER_BATCH), 1))
-    inputs = rows.select(*map(quoted, preprocessor.features), LABEL).repartition(n_tasks)
+    # MLlib draws its bootstrap by position, so a partition that is lost must come back in the same order.
+    columns = [*map(quoted, preprocessor.features), LABEL]
+    inputs = rows.select(*columns).repartition(n_tasks).sortWithinPartitions(*columns)
     with cached(preprocessor.vectorize(inputs, [LABEL])) as vectors:
         growths = [partial(_grow_trees, vectors, int(batch[0]), len(batch), max_depth, seed) for batch in batches]
         return Forest.from_nodes(pa.concat_tables(run_together(spark, growths)))

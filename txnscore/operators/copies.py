@@ -5,15 +5,23 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+def drop_copies(rows: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
     """Keep one row per key of a table or stream.
 
-    For a table, Spark drops copies within each task before it shuffles. For a stream it does not, and a flood of
-    retries would all reach one task, so they are thinned out first.
+    A stream remembers every key for good. With ``forget_after``, such as ``"30 days"``, it forgets a key that long
+    after processing it, which bounds its state. No row is lost by that, but a copy that comes later passes again.
     """
-    return (thin_out_copies(rows, key) if rows.isStreaming else rows).dropDuplicates([key])
+    if not rows.isStreaming:
+        return rows.dropDuplicates([key])
+    # Unlike for a table, Spark drops nothing before it shuffles, so a flood of retries would all reach one task.
+    thinned = thin_out_copies(rows, key)
+    if forget_after is None:
+        return thinned.dropDuplicates([key])
+    stamped = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", forget_after)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
 
 
 def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:

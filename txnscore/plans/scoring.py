@@ -26,22 +26,25 @@ DEFAULT_MODEL = "random_forest"
 REJECT_COLUMNS = ("request_id", "received_at", "reason", "request_body")
 
 
-def distinct_request_features(requests: DataFrame) -> DataFrame:
+def distinct_request_features(requests: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Validate a table or stream of requests and reduce each distinct one to a feature row.
 
     Repeats are dropped after the reduction, and only rejected requests keep their body, so little is shuffled.
     """
     features = with_request_features(parse_requests(requests))
     rejected_body = F.when(~F.col("accepted"), F.col("request_body"))
-    return drop_copies(features.withColumn("request_body", rejected_body), "request_id")
+    return drop_copies(features.withColumn("request_body", rejected_body), "request_id", forget_after)
 
 
-def request_outcomes(requests: DataFrame, model: RiskModel, aligned: bool = False) -> DataFrame:
+def request_outcomes(
+    requests: DataFrame, model: RiskModel, aligned: bool = False, forget_after: str | None = None
+) -> DataFrame:
     """Give each distinct request of a table or stream its unrounded ``probability``, or the reason it has none.
 
-    With ``aligned``, recency and deviation are computed as in training; see ``align_with_training``.
+    With ``aligned``, recency and deviation are computed as in training; see ``align_with_training``. For
+    ``forget_after``, see ``drop_copies``.
     """
-    features = distinct_request_features(requests)
+    features = distinct_request_features(requests, forget_after)
     return model.predict(align_with_training(features) if aligned else features).select(
         *REJECT_COLUMNS,
         F.lit(model.version).cast("int").alias("model_version"),

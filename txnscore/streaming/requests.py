@@ -1,7 +1,8 @@
 """Streams over scoring requests: answering them, and watching the answers hour by hour.
 
 Both run the expressions of the batch job. Their state holds the ids of the requests seen, so that one that comes
-again, however much later, counts once.
+again, however much later, counts once. ``forget_after`` bounds that state (see ``drop_copies``); whether to use it
+must be decided when a stream first starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,16 @@ _HOURLY_TYPES = {
 
 
 def start_scoring(
-    requests: DataFrame, model: RiskModel, output_folder: str, interval: str | None = None, aligned: bool = False
+    requests: DataFrame,
+    model: RiskModel,
+    output_folder: str,
+    interval: str | None = None,
+    aligned: bool = False,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Start or resume answering requests. A bad request is recorded and does not stop the stream."""
-    return start_appending(request_outcomes(requests, model, aligned), output_folder, "accepted", interval)
+    outcomes = request_outcomes(requests, model, aligned, forget_after)
+    return start_appending(outcomes, output_folder, "accepted", interval)
 
 
 def read_responses(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -48,10 +55,16 @@ def read_rejects(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def start_monitoring(
-    requests: DataFrame, model: RiskModel, output_folder: str, interval: str | None = None, aligned: bool = False
+    requests: DataFrame,
+    model: RiskModel,
+    output_folder: str,
+    interval: str | None = None,
+    aligned: bool = False,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Start or resume counting received, rejected and flagged requests by the hour they were received in."""
-    hourly = request_outcomes(requests, model, aligned).groupBy(hour_start("received_at").alias("hour_start")).agg(
+    outcomes = request_outcomes(requests, model, aligned, forget_after)
+    hourly = outcomes.groupBy(hour_start("received_at").alias("hour_start")).agg(
         F.count("*").alias("n_requests"),
         F.count_if(~F.col("accepted")).alias("n_rejected"),
         F.count_if(is_flagged("probability")).alias("n_high_risk"),
