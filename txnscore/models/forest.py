@@ -27,9 +27,10 @@ MAX_LEAVES_PER_TREE = 20_000
 # Memory for split statistics, in MB. The more nodes fit, the fewer passes over the data a level takes.
 SPLIT_MEMORY_MB = 512
 
-# Every task reports statistics on every open node, so a task is only worth it with enough rows. At the other end,
-# MLlib caches a few kilobytes per row.
+# Every task reports statistics on every open node, so a task is only worth it with several rows for each leaf. At the
+# other end, MLlib caches a few kilobytes per row.
 MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK_AND_LEAF = 3.2
 MAX_ROWS_PER_TASK = 200_000
 
 # Cores that the rows cannot keep busy grow further batches of trees, of at least this many each.
@@ -137,7 +138,7 @@ def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_d
     spark, n_rows = rows.sparkSession, rows.count()
     enable_checkpoints(spark)
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    n_tasks = _task_count(n_rows, max_depth, cores)
     batches = np.array_split(np.arange(n_trees), max(min(cores // n_tasks, n_trees // MIN_TREES_PER_BATCH), 1))
     # MLlib draws its bootstrap by position, so a partition that is lost must come back in the same order.
     columns = [*map(quoted, preprocessor.features), LABEL]
@@ -147,6 +148,12 @@ def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_d
         return Forest.from_nodes(pa.concat_tables(run_together(spark, growths)))
 
 
+def _task_count(n_rows: int, max_depth: int, cores: int) -> int:
+    n_leaves = min(2**max_depth, MAX_LEAVES_PER_TREE)
+    worthwhile = math.ceil(n_rows / max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_TASK_AND_LEAF * n_leaves))
+    return max(min(worthwhile, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+
+
 def _grow_trees(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth: int, seed: int) -> pa.Table:
     learner = RandomForestRegressor(
         labelCol=LABEL,
