@@ -36,9 +36,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, counters_per_key
     rows all lose the same positions. A row without an id loses nothing and makes no other row lose anything.
     """
     spans = find_repeated_spans(docs, window, counters_per_key)
-    rows = wrap(docs, doc_id=document_id(), text=F.col("text")).join(spans, "doc_id", "left")
+    # Hash joins spare the texts a sort, and never broadcast a table that grows with the corpus.
+    rows = wrap(docs, doc_id=document_id()).join(spans.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    cut = annotate(rows, _cut_out, "n_words bigint, n_removed bigint, kept_text string", "text", "removed_spans")
+    cut = annotate(rows, _cut_out, "n_words bigint, n_removed bigint, kept_text string", "row.text", "removed_spans")
     return unwrap(cut, **{name: F.col(name) for name in ("n_words", "n_removed", "removed_spans", "kept_text")})
 
 
@@ -60,7 +61,7 @@ def find_repeated_spans(docs: DataFrame, window: int = 50, counters_per_key: flo
     )
 
     n_buckets = bucket_count(suspects.agg(F.sum("n_windows")).first()[0] or 0)
-    windows = texts.join(suspects.drop("n_windows"), "doc_id").mapInArrow(
+    windows = texts.join(suspects.drop("n_windows").hint("shuffle_hash"), "doc_id").mapInArrow(
         partial(_suspect_windows, window=window, n_buckets=n_buckets), PACKED
     )
     repeats = windows.groupBy("bucket").applyInArrow(lambda rows: _later_occurrences(rows, n_buckets), PACKED)
