@@ -21,7 +21,8 @@ def prose(seed: int, n_words: int) -> str:
 def plain_features(data: bytes) -> list[bytes]:
     def rarity(window: bytes) -> int:
         entropy = sum(round(-n / WINDOW * math.log2(n / WINDOW) * 1024) for n in Counter(window).values())
-        return 0 if entropy < fingerprints.MIN_ENTROPY * 1024 else 1 + abs(entropy - int(fingerprints.USUAL_ENTROPY * 1024))
+        distance = abs(entropy - int(fingerprints.USUAL_ENTROPY * 1024))
+        return 0 if entropy < fingerprints.MIN_ENTROPY * 1024 else 1 + distance
 
     windows = [data[start : start + WINDOW] for start in range(len(data) - WINDOW + 1)]
     rarities = [rarity(window) for window in windows]

@@ -10,7 +10,7 @@ from tests.support import sample_rows
 from txnscore.llm.language_id import drop_unidentified, fit_dictionaries, identify_languages
 from txnscore.llm.queries import document_languages
 
-LEXICONS = {name: fresh_words(random.Random(0), 300, letters) for name, letters in {"aa": "aeknt", "bb": "oumsr"}.items()}
+LEXICONS = {name: fresh_words(random.Random(0), 300, letters) for name, letters in [("aa", "aeknt"), ("bb", "oumsr")]}
 
 
 def prose(language: str, seed: int, n_words: int = 80) -> str:

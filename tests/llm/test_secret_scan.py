@@ -54,7 +54,7 @@ def test_spans_match_the_plain_version(spark):
 
 
 def test_a_window_finds_a_key_in_padding_and_the_allow_list_spares_only_entropy(spark):
-    texts = ["A" * 200 + RANDOM_KEY + "A" * 200, UUID, "ThisIsJustAnotherLongFunctionName", "token=EXAMPLE" + RANDOM_KEY]
+    texts = [RANDOM_KEY.center(424, "A"), UUID, "ThisIsJustAnotherLongFunctionName", "token=EXAMPLE" + RANDOM_KEY]
     docs = documents(spark, texts)
 
     def kinds(**options) -> list[list[str]]:

@@ -32,7 +32,8 @@ def test_passages_are_removed_as_by_brute_force_however_full_the_sketch(spark, w
     texts = [None, "", " \n", "la " * 300, "la\t" * 70, "a b " * 60, "a b " * 60]
     for _ in range(60):
         parts = [edited(generator, generator.choice(passages), generator.choice([0, 0, 1, 3])) for _ in range(2)]
-        texts.append(generator.choice(" \n").join(parts[0] + fresh_words(generator, generator.randint(0, 90)) + parts[1]))
+        words = parts[0] + fresh_words(generator, generator.randint(0, 90)) + parts[1]
+        texts.append(generator.choice(" \n").join(words))
     rare = [" ".join(fresh_words(generator, window)) for _ in range(10)]
     texts = rare + texts + rare
     ids = generator.sample(range(-(10**15), 10**15), len(texts))

@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.llm.arrays import offsets_of, text_bytes
-from txnscore.llm.documents import annotate, share
+from txnscore.llm.documents import annotate
 from txnscore.llm.merge_tree import VACANT, Merger
 from txnscore.llm.pre_tokens import PreTokenizer
+from txnscore.session import share
 from txnscore.storage import read_text
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")

@@ -1,10 +1,8 @@
 """What all corpus operators share on the Spark side: the meaning of a word, and ways to add results to rows."""
 
-import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,11 +60,6 @@ def annotate(docs: DataFrame, compute: Callable[..., list], schema: str, *inputs
     return docs.withColumns({name: result[name] for name in names})
 
 
-def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size with the code of its class. A worker keeps it from one task to the next."""
-    return spark.sparkContext.broadcast(_WithCode(value))
-
-
 def settle(table: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took before the next starts."""
     settings = table.sparkSession.conf
@@ -76,13 +69,3 @@ def settle(table: DataFrame) -> DataFrame:
         return materialize(table)
     finally:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
-class _WithCode:
-    """Unpickles as the object it was given. A plain broadcast would need this package on the executors."""
-
-    def __init__(self, value: object):
-        self.pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self):
-        return pickle.loads, (self.pickled,)

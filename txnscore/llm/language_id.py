@@ -14,7 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.llm.documents import annotate, share, unwrap, wrap
+from txnscore.llm.documents import annotate, unwrap, wrap
+from txnscore.session import share
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02

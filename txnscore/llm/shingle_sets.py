@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnscore.llm.arrays import gram_hashes, runs_of, sorted_distinct, split_words
 from txnscore.llm.buckets import PACKED, bucket_count, bucket_of_hash, bucket_of_id, pack, unpack
-from txnscore.llm.documents import bound_batches, document_id, settle, share
+from txnscore.llm.documents import bound_batches, document_id, settle
 from txnscore.llm.hash_table import ABSENT, HashTable
+from txnscore.session import share
 
 SHINGLE_BITS = 56
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.arrays import hash_slices, text_bytes
 from txnscore.llm.bpe import Tokenizer
-from txnscore.llm.documents import annotate, bound_batches, share, whole_text
+from txnscore.llm.documents import annotate, bound_batches, whole_text
 from txnscore.llm.hash_table import ABSENT, HashTable
+from txnscore.session import share
 
 MAX_CACHED_CHARS = 32
 DOCUMENTS_PER_TALLY = 32
