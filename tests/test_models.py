@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, sample_rows, tuples
@@ -17,6 +18,7 @@ from txnscore.models.preprocessor import Preprocessor
 from txnscore.models.registry import ModelNotFoundError, ModelRegistry
 from txnscore.models.store import ModelStore
 from txnscore.operators.runs import compare_runs, flatten_runs
+from txnscore.plans.scoring import compare_models
 from txnscore.schema import LABEL
 from txnscore.session import small_table
 from txnscore.sources.run_table import RunTable
@@ -75,6 +77,13 @@ def test_both_logistic_solvers_reach_the_minimum(spark, small_data_dir, monkeypa
     assert np.allclose(found, brute_force.logistic_weights(x, y, 0.1), atol=1e-3)
 
 
+def test_a_wide_fit_that_does_not_converge_raises(planted, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 0)
+    monkeypatch.setattr(logistic, "MAX_MLLIB_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        replace(LOGISTIC_REGRESSION, candidates=[{"C": 1}], features=["x", "noise", "c"]).fit(planted)
+
+
 def test_separable_rows_with_an_outlier_converge(spark):
     rows = spark.range(200).selectExpr("if(id = 0, -1e9, id) AS x", "id % 7 AS z", f"int(id > 150) AS {LABEL}")
     [model] = replace(LOGISTIC_REGRESSION, candidates=[{"C": 1e14}], features=["x", "z"]).fit(rows)
@@ -85,7 +94,7 @@ def test_a_forest_finds_a_planted_interaction_and_its_stumps_do_not(planted, for
     held_out = planted.where("id >= 2000")
     stumps, full = (model.predict(held_out).where(f"int(probability > 0.5) = {LABEL}").count() for model in forests)
     assert stumps < 700 and full > 970
-    assert forests[0].classifier.to_nodes()["tree_no"].to_pylist() == sorted([*range(4)] * 3)
+    assert sorted(row.tree_no for row in forests[0].classifier.to_table().collect()) == sorted([*range(4)] * 3)
 
 
 def test_nodes_may_come_in_any_order_but_must_connect(spark):
@@ -95,12 +104,12 @@ def test_nodes_may_come_in_any_order_but_must_connect(spark):
 
     nodes = [node(9, risk=0.25), node(0, 0, 9, 4), node(4, risk=0.75)]
     encoder = Preprocessor.from_slots(spark, [preprocessor.Slot(0, "id", None, 0.0, 0.0, 1.0)])
-    probability = Forest.from_nodes(pa.Table.from_pylist(nodes)).probability(encoder)
+    probability = Forest.from_nodes(spark, pa.Table.from_pylist(nodes)).probability(encoder)
     assert tuples(encoder.encode(spark.range(2, 4)).select(probability)) == [(0.25,), (0.75,)]
     with pytest.raises(ValueError, match="does not exist"):
-        Forest.from_nodes(pa.Table.from_pylist(nodes[:2]))
+        Forest.from_nodes(spark, pa.Table.from_pylist(nodes[:2]))
     with pytest.raises(ValueError, match="not form trees"):
-        Forest.from_nodes(pa.Table.from_pylist([*nodes[:2], node(4, 0, 0, 9)]))
+        Forest.from_nodes(spark, pa.Table.from_pylist([*nodes[:2], node(4, 0, 0, 9)]))
 
 
 def test_versions_are_kept_and_promoted(spark, planted, forests, tmp_path):
@@ -130,6 +139,14 @@ def test_the_registry_names_what_it_lacks(spark, small_data_dir):
         without_forests.load_all("Production", expected=["random_forest"])
 
 
+def test_any_number_of_models_can_be_compared(spark, small_data_dir):
+    one = read_table(spark, small_data_dir, "model_registry").where("model_name = 'logistic_regression'").limit(1)
+    narrow = one.withColumns({name: F.slice(name, 1, 1) for name in ("slots", "weights")})
+    registry = ModelRegistry(narrow.withColumn("model_id", F.explode(F.sequence(F.lit(1), F.lit(101)))))
+    compared = compare_models(read_table(spark, small_data_dir, "model_ready"), registry.load_all()).collect()
+    assert sorted(row.model_id for row in compared) == [*range(1, 102)] and len({row.roc_auc for row in compared}) == 1
+
+
 def test_runs_are_recorded_once_and_versions_continue(spark, tmp_path):
     def reported(*runs):
         lists = "params array<struct<param: string, setting: string>>, "

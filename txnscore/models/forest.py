@@ -1,180 +1,181 @@
-"""Random forests: grown by MLlib, kept as a plain table of nodes, and applied to whole batches of rows in tasks."""
+"""Random forests: grown by MLlib in batches of trees, kept as a table of nodes, and sent to tasks batch by batch."""
 
 import math
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from threading import Semaphore
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.batches import dense_blocks
 from txnscore.models.preprocessor import Preprocessor
+from txnscore.models.trees import NODE_SCHEMA, Trees
 from txnscore.schema import LABEL, quoted
 from txnscore.scratch import cached, enable_checkpoints, scratch_folder
-from txnscore.session import run_together
+from txnscore.session import run_together, share
 from txnscore.storage import join_path
 
 # The deepest tree that MLlib grows, which stands in for an unlimited depth.
 MAX_DEPTH = 30
 
-# Fully grown trees would be as large as the data. A leaf of a deep tree must hold its share of the rows, which bounds
-# what is collected and sent to tasks, and changes nothing for up to this many rows.
-MAX_LEAVES_PER_TREE = 20_000
-
 # Memory for split statistics, in MB. The more nodes fit, the fewer passes over the data a level takes.
 SPLIT_MEMORY_MB = 512
 
-# Every task reports statistics on every open node, so a task is only worth it with several rows for each leaf. At the
-# other end, MLlib caches a few kilobytes per row.
-MIN_ROWS_PER_TASK = 15_000
-MIN_ROWS_PER_TASK_AND_LEAF = 3.2
-MAX_ROWS_PER_TASK = 200_000
+# Batches and partitions decide the random draws, so they follow from the rows alone and never from the cluster.
+TREES_PER_BATCH = 50
+ROWS_PER_TASK = 50_000
+MIN_TASKS = 2
+
+# MLlib keeps the trees that it is growing on the driver. Only so many batches grow at once, over all folds.
+_growing = Semaphore(6)
 
-# Cores that the rows cannot keep busy grow further batches of trees, of at least this many each.
-MIN_TREES_PER_BATCH = 100
+# Trees are broadcast in batches of this many nodes, of 32 bytes each. A larger tree travels alone.
+NODES_PER_BROADCAST = 500_000
+MAX_TREE_NODES = 20_000_000
 
-NODE_SCHEMA = "tree_no int, node_no int, slot int, threshold double, low_node int, high_node int, leaf_risk double"
+
+class _Batch(NamedTuple):
+    trees_before: int
+    trees: Broadcast
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees as parallel arrays, tree after tree, each tree's root first.
+    """The first ``n_trees`` trees of a table of nodes, down to ``max_depth``.
 
-    A row moves to ``children[node, 0]`` if its input ``slot`` is at most ``threshold``, else to ``children[node, 1]``.
-    A leaf is its own child. ``risk`` is the share of class 1 at a node.
+    ``walk`` gives the probabilities of all forests that were cut from the same trees; this one's is ``size_no``.
     """
 
-    tree_no: np.ndarray
-    slot: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    risk: np.ndarray
+    table: DataFrame
+    batches: Sequence[_Batch]
+    walk: Callable[..., Column]
+    n_trees: int
+    max_depth: float = math.inf
+    size_no: int = 0
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table) -> "Forest":
-        """Make a forest from a table with the columns of ``NODE_SCHEMA``. Roots are node 0; leaves have no slot."""
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        column = {name: nodes[name].fill_null(0).to_numpy() for name in nodes.column_names}
-        tree_keys = column["tree_no"].astype(np.int64) << 32
-        keys = tree_keys + column["node_no"]
-        child_keys = tree_keys[:, None] + np.column_stack([column["low_node"], column["high_node"]])
-        is_leaf = nodes["slot"].is_null().to_numpy()
-        child_keys = np.where(is_leaf[:, None], keys[:, None], child_keys)
-        children = np.searchsorted(keys, child_keys).astype(np.int32)
-        if not np.array_equal(keys.take(children, mode="clip"), child_keys):
-            raise ValueError("A node of the forest leads to a node that does not exist")
-        ways_in = np.bincount(children[~is_leaf].ravel(), minlength=len(keys)) + (column["node_no"] == 0)
-        if (ways_in != 1).any():
-            raise ValueError("The nodes of the forest do not form trees that start at node 0")
-        return cls(column["tree_no"], column["slot"], column["threshold"], children, column["leaf_risk"])
-
-    def to_nodes(self) -> pa.Table:
-        """Lay the forest out as ``from_nodes`` reads it."""
-        is_leaf, root = self._is_leaf(), np.searchsorted(self.tree_no, self.tree_no)
-        return pa.table(
-            {
-                "tree_no": pa.array(self.tree_no, pa.int32()),
-                "node_no": pa.array(np.arange(len(root)) - root, pa.int32()),
-                "slot": pa.array(self.slot, pa.int32(), mask=is_leaf),
-                "threshold": pa.array(self.threshold, mask=is_leaf),
-                "low_node": pa.array(self.children[:, 0] - root, pa.int32(), mask=is_leaf),
-                "high_node": pa.array(self.children[:, 1] - root, pa.int32(), mask=is_leaf),
-                "leaf_risk": pa.array(self.risk, mask=~is_leaf),
-            }
-        )
-
-    def cut(self, n_trees: int, max_depth: int) -> "Forest":
-        """Take the first trees of a freshly grown forest down to a depth.
-
-        Trees are independent and grow level by level, so this is a forest as one grown to that size would be.
-        """
-        depth = np.full(len(self.risk), -1)
-        level, is_leaf = self._roots()[:n_trees], self._is_leaf()
-        for level_no in range(max_depth + 1):
-            depth[level] = level_no
-            level = self.children[level[~is_leaf[level]]].ravel()
-        kept = np.flatnonzero(depth >= 0)
-        children = np.where((depth[kept] == max_depth)[:, None], kept[:, None], self.children[kept])
-        renumbered = np.searchsorted(kept, children).astype(np.int32)
-        return Forest(self.tree_no[kept], self.slot[kept], self.threshold[kept], renumbered, self.risk[kept])
+    def from_table(cls, table: DataFrame, max_tree_nodes: int = MAX_TREE_NODES) -> "Forest":
+        """Make a forest from a table with the columns of ``NODE_SCHEMA``, fetching one batch of trees at a time.
 
-    def probability(self, preprocessor: Preprocessor) -> Column:
-        """The probability of class 1 of an encoded row. As nested conditions, a forest is too large to compile."""
-        width, roots, is_leaf = preprocessor.width, self._roots(), self._is_leaf()
-        slot, threshold, children, risk = self.slot, self.threshold, self.children, self.risk
+        A tree must fit into a task, so one of more than ``max_tree_nodes`` raises ``ValueError`` before any is fetched.
+        """
+        sizes = sorted(table.groupBy("tree_no").count().collect())
+        if (largest := max(n_nodes for _, n_nodes in sizes)) > max_tree_nodes:
+            raise ValueError(f"A tree has {largest} nodes; limit the depth, or raise max_tree_nodes")
+        step, batches = max(NODES_PER_BROADCAST // largest, 1), []
+        for first in range(0, len(sizes), step):
+            nodes = table.where(F.col("tree_no").isin([tree_no for tree_no, _ in sizes[first : first + step]]))
+            batches.append(_Batch(first, share(table.sparkSession, Trees.from_nodes(nodes.toArrow()))))
+        return cls(table, batches, _walker(batches, [(len(sizes), math.inf)]), len(sizes))
 
-        @F.arrow_udf("double")
-        def mean_leaf_risk(slots: pa.Array, encoded: pa.Array) -> pa.Array:
-            total, next_node = np.zeros(len(slots)), children.ravel().astype(np.intp)
-            for rows, inputs in dense_blocks(slots, encoded, width):
-                row = np.arange(inputs.shape[1])
-                cells, slot_start = inputs.ravel(), slot.astype(np.intp) * len(row)
-                for root in roots:
-                    node = np.full(len(row), root)
-                    while not is_leaf[node].all():
-                        node = next_node[2 * node + (cells[slot_start[node] + row] > threshold[node])]
-                    total[rows] += risk[node]
-            return pa.array(total / len(roots))
+    @classmethod
+    def from_nodes(cls, spark: SparkSession, nodes: pa.Table) -> "Forest":
+        """Make a forest from nodes that are in memory already, as those of a published model are."""
+        trees, n_trees = Trees.from_nodes(nodes), len(nodes["tree_no"].unique())
+        batches = [_Batch(0, share(spark, trees))]
+        return cls(spark.createDataFrame(trees.to_nodes()), batches, _walker(batches, [(n_trees, math.inf)]), n_trees)
 
-        return mean_leaf_risk(*preprocessor.sparse_row())
+    def cut(self, sizes: Sequence[tuple[int, int]]) -> list["Forest"]:
+        """Cut a freshly grown forest to several sizes, each a number of trees and a depth.
 
-    def _roots(self) -> np.ndarray:
-        return np.unique(self.tree_no, return_index=True)[1]
+        Trees are independent and grow level by level, so each is a forest as one grown to that size would be. Scored
+        together, they share one walk.
+        """
+        walk = _walker(self.batches, sizes)
+        return [
+            replace(self, walk=walk, n_trees=n_trees, max_depth=max_depth, size_no=size_no)
+            for size_no, (n_trees, max_depth) in enumerate(sizes)
+        ]
+
+    def to_table(self) -> DataFrame:
+        """List the nodes as ``from_table`` reads them."""
+        if (max_depth := self.max_depth) == math.inf:
+            return self.table
+        trees = self.table.where(F.col("tree_no") < self.n_trees).groupBy("tree_no")
+        return trees.applyInArrow(lambda nodes: Trees.from_nodes(nodes).cut(max_depth).to_nodes(), NODE_SCHEMA)
 
-    def _is_leaf(self) -> np.ndarray:
-        return self.children[:, 0] == np.arange(len(self.children))
+    def probability(self, preprocessor: Preprocessor) -> Column:
+        """The probability of class 1 of an encoded row. As nested conditions, a forest is too large to compile."""
+        return self.walk(*preprocessor.sparse_row(), F.lit(preprocessor.width))[self.size_no]
 
 
-def grow_forest(rows: DataFrame, preprocessor: Preprocessor, n_trees: int, max_depth: int, seed: int) -> Forest:
+def grow_forest(
+    rows: DataFrame,
+    preprocessor: Preprocessor,
+    n_trees: int,
+    max_depth: int,
+    seed: int,
+    max_tree_nodes: int = MAX_TREE_NODES,
+) -> Forest:
     """Grow trees on bootstrapped rows with Gini splits, trying the square root of the inputs at each node.
 
+    Every category can be split on, however rare. The thresholds of numbers are MLlib's 32 quantiles of a sample.
+
     The variance of a 0/1 label is half its Gini impurity, so MLlib's regressor makes the same splits as its
     classifier. The classifier, however, merges neighbouring leaves of the same majority class, which blurs
     probabilities.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, columns = rows.sparkSession, [*map(quoted, preprocessor.features), LABEL]
     enable_checkpoints(spark)
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = _task_count(n_rows, max_depth, cores)
-    batches = np.array_split(np.arange(n_trees), max(min(cores // n_tasks, n_trees // MIN_TREES_PER_BATCH), 1))
-    # MLlib draws its bootstrap by position, so a partition that is lost must come back in the same order.
-    columns = [*map(quoted, preprocessor.features), LABEL]
-    inputs = rows.select(*columns).repartition(n_tasks).sortWithinPartitions(*columns)
+    n_tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), MIN_TASKS)
+    # MLlib draws its bootstrap by position, so a row's place must follow from the row itself.
+    inputs = rows.select(*columns).repartition(n_tasks, *columns).sortWithinPartitions(*columns)
     with cached(preprocessor.vectorize(inputs, [LABEL])) as vectors:
-        growths = [partial(_grow_trees, vectors, int(batch[0]), len(batch), max_depth, seed) for batch in batches]
-        return Forest.from_nodes(pa.concat_tables(run_together(spark, growths)))
+        growths = [
+            partial(_grow_batch, vectors, first, min(TREES_PER_BATCH, n_trees - first), max_depth, seed)
+            for first in range(0, n_trees, TREES_PER_BATCH)
+        ]
+        return Forest.from_table(reduce(DataFrame.union, run_together(spark, growths)), max_tree_nodes)
 
 
-def _task_count(n_rows: int, max_depth: int, cores: int) -> int:
-    n_leaves = min(2**max_depth, MAX_LEAVES_PER_TREE)
-    worthwhile = math.ceil(n_rows / max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_TASK_AND_LEAF * n_leaves))
-    return max(min(worthwhile, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+def nodes_of(spark: SparkSession, model: RandomForestRegressionModel, first_tree_no: int = 0) -> DataFrame:
+    """Write an MLlib forest to the shared folder, the only way it shows its nodes, and read it as ``NODE_SCHEMA``."""
+    folder = scratch_folder(spark, "trees")
+    model.write().session(spark).save(folder)
+    nodes = spark.read.parquet(join_path(folder, "data")).select("treeID", "nodeData.*")
+    # A split on an indicator names the value that goes left, which may be the higher one.
+    on_indicator, left_value = "split.numCategories > 0", "get(split.leftCategoriesOrThreshold, 0)"
+    is_reversed = f"{on_indicator} AND {left_value} = 1"
+    return nodes.selectExpr(
+        f"treeID + {first_tree_no} AS tree_no",
+        "id AS node_no",
+        "if(leftChild >= 0, split.featureIndex, NULL) AS slot",
+        f"if({on_indicator}, 0.5D, {left_value}) AS threshold",
+        f"if({is_reversed}, rightChild, leftChild) AS low_node",
+        f"if({is_reversed}, leftChild, rightChild) AS high_node",
+        "prediction AS leaf_risk",
+    )
 
 
-def _grow_trees(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth: int, seed: int) -> pa.Table:
+def _grow_batch(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth: int, seed: int) -> DataFrame:
     learner = RandomForestRegressor(
         labelCol=LABEL,
         numTrees=n_trees,
         maxDepth=max_depth,
-        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**max_depth > MAX_LEAVES_PER_TREE else 0.0,
         featureSubsetStrategy="sqrt",
         seed=seed + (first_tree_no << 32),
         cacheNodeIds=True,
         maxMemoryInMB=SPLIT_MEMORY_MB,
     )
-    # A model's saved form is the only place where MLlib shows its nodes to Python.
-    spark, folder = vectors.sparkSession, scratch_folder(vectors.sparkSession, "trees")
-    learner.fit(vectors).write().session(spark).save(folder)
-    nodes = spark.read.parquet(join_path(folder, "data")).select("treeID", "nodeData.*")
-    return nodes.selectExpr(
-        f"treeID + {first_tree_no} AS tree_no",
-        "id AS node_no",
-        "if(leftChild >= 0, split.featureIndex, NULL) AS slot",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        "leftChild AS low_node",
-        "rightChild AS high_node",
-        "prediction AS leaf_risk",
-    ).toArrow()
+    with _growing:
+        return nodes_of(vectors.sparkSession, learner.fit(vectors), first_tree_no)
+
+
+def _walker(batches: Sequence[_Batch], sizes: Sequence[tuple[int, float]]) -> Callable[..., Column]:
+    @F.arrow_udf("array<double>")
+    def mean_risks(slots: pa.Array, encoded: pa.Array, width: pa.Array) -> pa.Array:
+        totals = np.zeros((len(sizes), len(slots)))
+        for rows, inputs in dense_blocks(slots, encoded, width[0].as_py()):
+            for before, trees in batches:
+                totals[:, rows] += trees.value.summed_risks(inputs, [(count - before, depth) for count, depth in sizes])
+        means = totals.T / [count for count, _ in sizes]
+        return pa.ListArray.from_arrays(np.arange(len(slots) + 1) * len(sizes), means.ravel())
+
+    return mean_risks

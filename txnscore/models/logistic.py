@@ -69,6 +69,8 @@ def _fit_with_mllib(vectors: DataFrame, c_values: Sequence[float]) -> list[Logis
     with cached(vectors):
         n_rows = vectors.count()
         models = [learner.fit(vectors, {learner.regParam: 1 / (c_value * n_rows)}) for c_value in c_values]
+    if any(model.summary.totalIterations >= MAX_MLLIB_PASSES for model in models):
+        raise RuntimeError(f"Logistic regression did not converge in {MAX_MLLIB_PASSES} passes")
     return [Logistic(model.intercept, model.coefficients.toArray()) for model in models]
 
 

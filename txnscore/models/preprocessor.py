@@ -143,6 +143,15 @@ class Preprocessor:
         categories = {name: self._look_up(feature) for name, feature in self.category_columns.items()}
         return rows.withColumns(numbers | categories)
 
+    def withhold(self, encoded: DataFrame, feature: Column) -> DataFrame:
+        """Hide the feature that each encoded row names: a number takes its fill, and a category sets no indicator."""
+        numbers = {
+            name: F.when(feature == slot.feature, (slot.fill_with - slot.center) / slot.spread).otherwise(F.col(name))
+            for name, slot in self.number_columns.items()
+        }
+        categories = {name: F.when(feature != own, F.col(name)) for name, own in self.category_columns.items()}
+        return encoded.withColumns(numbers | categories)
+
     def drop_encoding(self, encoded: DataFrame) -> DataFrame:
         """Remove the columns that ``encode`` added."""
         return encoded.drop(*self.number_columns, *self.category_columns)
@@ -175,9 +184,11 @@ class Preprocessor:
         if levels:
             table = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(table).transform(table)
         assembled = VectorAssembler(inputCols=[*self.number_columns, *blocks], outputCol="features").transform(table)
-        # With only its size declared, trees treat an indicator like any other number.
-        size_only = {"ml_attr": {"num_attrs": self.width}}
-        return assembled.select(*keep, F.col("features").alias("features", metadata=size_only))
+        # Trees look for the thresholds of numbers in a sample, which would miss a rare category.
+        kinds = {"numeric": range(len(self.numeric)), "binary": range(len(self.numeric), self.width)}
+        attributes = {kind: [{"idx": slot} for slot in slots] for kind, slots in kinds.items() if slots}
+        declared = {"ml_attr": {"num_attrs": self.width, "attrs": attributes}}
+        return assembled.select(*keep, F.col("features").alias("features", metadata=declared))
 
     def _look_up(self, feature: str) -> Column:
         slots = {slot.category: slot.slot for slot in self.inline_categories if slot.feature == feature}

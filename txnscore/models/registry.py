@@ -18,7 +18,6 @@ from txnscore.models.risk_model import RiskModel
 from txnscore.schema import require_columns
 
 PRODUCTION = "Production"
-MAX_MODELS_AT_ONCE = 100
 
 _COLUMNS = ("model_id", "model_name", "model_version", "stage", "slots", "intercept", "weights", "nodes")
 
@@ -46,9 +45,7 @@ class ModelRegistry:
     def load_all(self, stage: str | None = None, expected: Iterable[str] = ()) -> dict[int, RiskModel]:
         """Load every model, or every one at a stage, by ``model_id``. The ``expected`` names must be among them."""
         matches = self._table if stage is None else self._table.where(F.col("stage") == stage)
-        found = self._read(matches.limit(MAX_MODELS_AT_ONCE + 1))
-        if len(found) > MAX_MODELS_AT_ONCE:
-            raise ValueError(f"More than {MAX_MODELS_AT_ONCE} models match; filter the registry's table first")
+        found = self._read(matches)
         absent = set(expected) - {model.name for model in found.values()}
         if absent:
             raise ModelNotFoundError(f"The registry has no model {min(absent)!r} at {stage or 'any stage'!r}")
@@ -61,7 +58,7 @@ class ModelRegistry:
                 raise ModelNotFoundError(f"Model {row['model_name']!r} {row['model_version']} has no preprocessor")
             slots = [Slot(number, **fields) for number, fields in enumerate(row["slots"])]
             if nodes.values:
-                classifier = Forest.from_nodes(pa.Table.from_struct_array(nodes.values))
+                classifier = Forest.from_nodes(rows.sparkSession, pa.Table.from_struct_array(nodes.values))
             else:
                 classifier = Logistic(row["intercept"], np.array(row["weights"], dtype=float))
             preprocessor = Preprocessor.from_slots(rows.sparkSession, slots)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.models.forest import Forest
@@ -23,9 +23,11 @@ class RiskModel:
     version: int | None = None
     stage: str | None = None
 
-    def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of class 1 to every row of a table or stream."""
+    def predict(self, rows: DataFrame, output: str = "probability", without: Column | None = None) -> DataFrame:
+        """Add the probability of class 1 to every row of a table or stream, perhaps ``without`` a feature it names."""
         encoded = self.preprocessor.encode(rows)
+        if without is not None:
+            encoded = self.preprocessor.withhold(encoded, without)
         probability = self.classifier.probability(self.preprocessor)
         return self.preprocessor.drop_encoding(encoded.withColumn(output, probability))
 

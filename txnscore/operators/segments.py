@@ -18,7 +18,6 @@ from txnscore.operators.rfm import rfm_as_of
 from txnscore.schema import CUSTOMER, LABEL, RFM, ddl, require_columns
 from txnscore.session import small_table
 
-MAX_SEGMENTS = 1000
 GRID_BINS = 50
 NOT_YET_A_CUSTOMER = -1
 
@@ -45,9 +44,9 @@ class Center:
 def centers_from_table(table: DataFrame) -> list[Center]:
     """Load a stored segmentation, which has one row per segment."""
     require_columns(table, CENTER_TYPES, "A stored segmentation")
-    rows = table.head(MAX_SEGMENTS + 1)
-    if not 0 < len(rows) <= MAX_SEGMENTS:
-        raise ValueError(f"A stored segmentation must have between 1 and {MAX_SEGMENTS} segments")
+    rows = table.collect()
+    if not rows:
+        raise ValueError("A stored segmentation must have at least one segment")
     return [
         Center(row.cluster_id, *(tuple(row[f"{name}_{part}"] for name in RFM) for part in ("center", "spread")))
         for row in rows

@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of long fits in the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
