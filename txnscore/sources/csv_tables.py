@@ -17,11 +17,15 @@ from txnscore.storage import join_path
 # Standard CSV. By default Spark would escape quotes with a backslash and trim the text that it writes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# By default Spark would cut times to milliseconds.
+_FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_TIME_FORMATS = {"timestampNTZFormat": _FULL_TIME, "timestampFormat": f"{_FULL_TIME}XXX"}
+
 
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
     """Write a table in parallel as CSV files under its name, replacing those of an earlier run. Return their path."""
     path = join_path(folder, name)
-    table.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    table.write.mode("overwrite").options(**_DIALECT, **_TIME_FORMATS, lineSep="\n").csv(path)
     return path
 
 
