@@ -69,6 +69,20 @@ def test_merged_loads_equal_one_computation_despite_a_stop_and_a_repeat(spark, t
     assert_same_rows(table.read(), customer_features(first.union(second)), tolerance=1e-6)
 
 
+def test_half_a_month_and_then_all_of_it_lose_nothing_and_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MIN_UPDATES_BETWEEN_SNAPSHOTS", 2)
+    days = [datetime(2025, month, day, microsecond=day) for month in (1, 2, 3) for day in (5, 25)]
+    changes = [{"loaded_at": day, "amount": float(day.day * day.month), "product_category": None} for day in days]
+    rows = feed(spark, {}, *changes)
+    for so_far in (rows.where("loaded_at < '2025-01-15'"), rows, rows):
+        CustomerTable(spark, tmp_path).merge_monthly_loads(so_far)
+    table = CustomerTable(spark, tmp_path)
+    assert_same_rows(table.read(), customer_features(rows))
+    assert len(table.totals.update_names) == 4 and table.totals.read().count() == 3
+    superseded = table.totals.superseded_folders()
+    assert superseded and not any(folder in file for folder in superseded for file in table.totals.read().inputFiles())
+
+
 def test_every_row_of_the_feed_is_cleaned_or_set_aside_once(spark, tmp_path):
     def catch_up():
         arriving = read_stream(spark, tmp_path / "in", FEED_TYPES)
@@ -135,6 +149,9 @@ def test_requests_count_once_however_often_they_come_and_the_streams_restart(spa
     catch_up()
 
     assert_same_rows(requests.read_responses(spark, tmp_path / "scores").select("request_id"), [("0",), ("3",)])
+    published = spark.read.parquet(str(tmp_path / "scores" / "table")).where("risk_probability IS NOT NULL")
+    responses = requests.read_responses(spark, tmp_path / "scores")
+    assert_same_rows(published.select(*responses.columns), responses)
     rejects = requests.read_rejects(spark, tmp_path / "scores").drop("received_at")
     assert_same_rows(rejects, [("1", "bad_body", "junk"), ("2", "bad_body", None)])
     hours = requests.read_hourly_outcomes(spark, tmp_path / "hours")

@@ -2,7 +2,8 @@
 
 What is stored are running totals that merge exactly: counts, sums, the latest time, and the mean and squared
 deviations of the amounts. They are kept per customer and product category, so that categories are counted exactly
-without any row holding a list of them. Features are derived on reading; recency, for one, moves with every load.
+without any row holding a list of them. A load only appends its own totals. They are combined on reading, where the
+features are derived too, and now and then for good.
 """
 
 import logging
@@ -10,17 +11,18 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.functions.expressions import constant
 from txnscore.operators.cleaning import null_non_finite, with_text_customer, with_valid_time
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.rfm import RFM_INPUTS, activity_aggregates, with_recency
-from txnscore.schema import AGGREGATES, CUSTOMER, RFM, require_columns
+from txnscore.schema import CUSTOMER, RFM, require_columns
 from txnscore.scratch import materialize
-from txnscore.sources.stored_tables import KeyedTable
+from txnscore.sources.stored_tables import AppendTable
 
 log = logging.getLogger(__name__)
 
-_KEY_TYPES = {CUSTOMER: "string", "has_category": "boolean", "category": "string"}
-_TOTAL_TYPES = {
+_KEYS = [CUSTOMER, "product_category"]
+_TYPES = dict.fromkeys(_KEYS, "string") | {
     "n_rows": "bigint",
     "n_amounts": "bigint",
     "amount_mean": "double",
@@ -29,87 +31,85 @@ _TOTAL_TYPES = {
     "frequency": "bigint",
     "monetary": "double",
 }
+_UNTIL = " until "
 
 
 class CustomerTable:
     """Customer features kept current in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _KEY_TYPES | _TOTAL_TYPES, list(_KEY_TYPES))
+        self.totals = AppendTable(spark, folder, _TYPES)
 
     def merge_load(self, transactions: DataFrame, load_name: str) -> None:
         """Merge a load of transactions, however late they are. A load of a name merged before is skipped."""
-        if self._is_new(load_name):
-            self._merge(materialize(_load_totals(transactions)), load_name)
+        if load_name in self.totals.update_names:
+            log.info("Load %s was merged before and is skipped", load_name)
+        else:
+            self._merge(_usable_rows(transactions).groupBy(*_KEYS).agg(*_load_totals()), load_name)
 
     def merge_monthly_loads(self, feed: DataFrame) -> None:
-        """Merge a feed as one load per calendar month of ``loaded_at``, named like ``2025-03``.
+        """Merge a feed, in one scan, as one load per calendar month of ``loaded_at``.
 
-        The feed is scanned once for all months. A month is merged only once, so pass complete months.
+        A load is named after its month and its latest ``loaded_at``. Of a month that was merged before, perhaps while
+        it still ran, only the rows that have landed since are merged.
         """
         require_columns(feed, ["loaded_at"], "Merging monthly loads")
-        totals = _load_totals(feed, F.trunc(F.col("loaded_at").cast("date"), "month").alias("month"))
+        landed = F.col("loaded_at").cast("timestamp_ntz")
+        month = F.trunc(landed.cast("date"), "month").cast("string")
+        marks = dict(sorted(name.split(_UNTIL, 1) for name in self.totals.update_names if _UNTIL in name))
+        mark = constant(marks, "map<string, string>")[month].try_cast("timestamp_ntz")
+        new = _usable_rows(feed.where(mark.isNull() | (landed > mark)))
+        totals = new.groupBy(month.alias("month"), *_KEYS).agg(*_load_totals(), F.max(landed).alias("landed"))
         by_month = materialize(totals, partition_by="month")
-        for (month,) in sorted(by_month.select("month").distinct().collect()):
-            if self._is_new(load_name := f"{month:%Y-%m}"):
-                self._merge(by_month.where(F.col("month") == month), load_name)
+        loads = dict(by_month.groupBy("month").agg(F.max("landed").cast("string")).collect())
+        if None in loads:
+            raise ValueError("Merging monthly loads needs a loaded_at on every row")
+        for name, latest in sorted(loads.items()):
+            self._merge(by_month.where(F.col("month") == name), name + _UNTIL + latest)
 
     def read(self) -> DataFrame:
         """Give every customer's five aggregates and RFM, as one computation over all loads so far would."""
-        n_amounts = F.sum("n_amounts")
-        mean = F.try_divide(F.sum(F.col("n_amounts") * F.col("amount_mean")), n_amounts)
-        parts = materialize(self._table.read())
-        customers = materialize(
-            parts.groupBy(CUSTOMER).agg(
-                F.count("*").alias("n_rows"),
-                F.sum("n_rows").alias("total_transactions"),
-                mean.alias("avg_transaction_amount"),
-                F.coalesce(F.sum("monetary"), F.lit(0.0)).alias("total_transaction_value"),
-                F.count_if("has_category").alias("unique_product_categories"),
-                F.max("last_time").alias("last_time"),
-                F.sum("frequency").alias("frequency"),
-                F.sum("monetary").alias("monetary"),
-            )
+        variety = F.count_distinct("product_category").alias("unique_product_categories")
+        deviation = F.when(F.col("n_amounts") > 1, F.sqrt(F.col("amount_squares") / (F.col("n_amounts") - 1)))
+        return with_recency(materialize(_combine(self.totals.read(), [CUSTOMER], variety))).select(
+            CUSTOMER,
+            F.col("n_rows").alias("total_transactions"),
+            F.col("amount_mean").alias("avg_transaction_amount"),
+            deviation.otherwise(0.0).alias("std_transaction_amount"),
+            F.coalesce("monetary", F.lit(0.0)).alias("total_transaction_value"),
+            "unique_product_categories",
+            *RFM,
         )
-        # Squares are taken around the customer's own mean; around zero, large steady amounts would drown them.
-        centered = lookup_join(parts, customers.select(CUSTOMER, "avg_transaction_amount"), CUSTOMER, customers)
-        offset = F.col("amount_mean") - F.col("avg_transaction_amount")
-        squares = F.sum(F.col("amount_squares") + F.col("n_amounts") * offset * offset)
-        deviation = F.when(n_amounts > 1, F.sqrt(squares / (n_amounts - 1))).otherwise(0.0)
-        deviations = centered.groupBy(CUSTOMER).agg(deviation.alias("std_transaction_amount"))
-        return with_recency(customers).join(deviations, CUSTOMER).select(CUSTOMER, *AGGREGATES, *RFM)
-
-    def _is_new(self, load_name: str) -> bool:
-        if known := self._table.has_update(load_name):
-            log.info("Load %s was merged before and is skipped", load_name)
-        return not known
 
     def _merge(self, totals: DataFrame, load_name: str) -> None:
-        both = totals.alias("new").join(self._table.read(only=totals).alias("old"), list(_KEY_TYPES), "left")
-        self._table.upsert(both.select(*_KEY_TYPES, *_merged_totals()), load_name)
+        self.totals.append(totals, load_name)
+        if self.totals.snapshot_is_due():
+            self.totals.compact(_combine(self.totals.read(), _KEYS))
 
 
-def _load_totals(transactions: DataFrame, *by: Column) -> DataFrame:
+def _usable_rows(transactions: DataFrame) -> DataFrame:
     require_columns(transactions, [*RFM_INPUTS, "amount", "product_category"], "Merging a load")
-    rows = with_valid_time(null_non_finite(with_text_customer(transactions.where(F.isnotnull(CUSTOMER)))))
-    category = F.col("product_category")
-    keys = [CUSTOMER, category.isNotNull().alias("has_category"), F.coalesce(category, F.lit("")).alias("category")]
-    return rows.groupBy(*by, *keys).agg(
+    return with_valid_time(null_non_finite(with_text_customer(transactions.where(F.isnotnull(CUSTOMER)))))
+
+
+def _load_totals() -> list[Column]:
+    return [
         F.count("*").alias("n_rows"),
         F.count("amount").alias("n_amounts"),
-        F.coalesce(F.avg("amount"), F.lit(0.0)).alias("amount_mean"),
-        F.coalesce(F.var_pop("amount") * F.count("amount"), F.lit(0.0)).alias("amount_squares"),
+        F.avg("amount").alias("amount_mean"),
+        (F.var_pop("amount") * F.count("amount")).alias("amount_squares"),
         *activity_aggregates(),
-    )
-
-
-def _merged_totals() -> list[Column]:
-    """Combine the totals of ``new`` with those of ``old``, which are null for a new key (Chan, Golub and LeVeque)."""
-    gap = "(new.amount_mean - old.amount_mean)"
-    new_share = "try_divide(new.n_amounts, old.n_amounts + new.n_amounts)"
-    merged = {name: f"old.{name} + new.{name}" for name in _TOTAL_TYPES} | {
-        "amount_mean": f"old.amount_mean + {gap} * {new_share}",
-        "amount_squares": f"old.amount_squares + new.amount_squares + {gap} * {gap} * old.n_amounts * {new_share}",
-        "last_time": "greatest(old.last_time, new.last_time)",
-    }
-    return [F.expr(f"coalesce({both}, new.{name}, old.{name}) AS {name}") for name, both in merged.items()]
+    ]
+
+
+def _combine(parts: DataFrame, keys: list[str], *further: Column) -> DataFrame:
+    """Merge all totals that agree in the keys. One struct as the key lets a null category match itself."""
+    parts = parts.withColumn("key", F.struct(*keys))
+    mean = F.try_divide(F.sum(F.col("n_amounts") * F.col("amount_mean")), F.sum("n_amounts")).alias("pooled_mean")
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_amounts", "frequency", "monetary")]
+    pooled = materialize(parts.groupBy("key").agg(*sums, mean, F.max("last_time").alias("last_time"), *further))
+    # Squares are taken around the pooled mean; around zero, large steady amounts would drown them.
+    offset = F.col("amount_mean") - F.col("pooled_mean")
+    squares = F.sum(F.col("amount_squares") + F.col("n_amounts") * offset * offset).alias("amount_squares")
+    spreads = lookup_join(parts, pooled.select("key", "pooled_mean"), "key").groupBy("key").agg(squares)
+    return pooled.join(spreads, "key").select("key.*", "*").drop("key").withColumnRenamed("pooled_mean", "amount_mean")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnscore.functions.risk import is_flagged
+from txnscore.functions.risk import decision_columns, is_flagged
 from txnscore.functions.times import hour_start
 from txnscore.models.risk_model import RiskModel
 from txnscore.plans.scoring import rejects, request_outcomes, responses
@@ -41,7 +41,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start or resume answering requests. A bad request is recorded and does not stop the stream."""
     outcomes = request_outcomes(requests, model, aligned, forget_after)
-    return start_appending(outcomes, output_folder, "accepted", interval)
+    return start_appending(outcomes.select("*", *decision_columns("probability")), output_folder, "accepted", interval)
 
 
 def read_responses(spark: SparkSession, output_folder: str) -> DataFrame:
