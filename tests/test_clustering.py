@@ -32,7 +32,10 @@ def test_the_sample_is_labelled(spark, data_dir):
 
 def test_the_cluster_analysis_describes_the_labelled_customers(spark, small_data_dir):
     labelled = np.array([row[1:] for row in tuples(segmentation.label_customers(spark, small_data_dir))])
-    for cluster, size, *means, _, flag in tuples(segmentation.cluster_analysis(spark, small_data_dir)):
+    clusters = tuples(segmentation.cluster_analysis(spark, small_data_dir))
+    assert sorted(row[0] for row in clusters) == [0, 1, 2]
+    for cluster, size, *means, score, flag in clusters:
+        assert score == pytest.approx(0.3 * means[0] + 0.4 / means[1] + 0.3 / means[2])
         members = labelled[labelled[:, 3] == cluster]
         assert [size, *means, cluster, flag] == pytest.approx([len(members), *members.mean(axis=0)])
 

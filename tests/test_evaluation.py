@@ -41,11 +41,14 @@ def test_no_customer_of_the_sample_lies_on_both_sides(spark, data_dir):
 def check_folds(rows):
     for labels in ([0], [1], [0, 1]):
         sizes = np.bincount([fold for _, label, fold in rows if label in labels], minlength=5)
-        assert len(sizes) == 5 and np.ptp(sizes) <= 1
+        assert len(sizes) == 5 and sizes.all() and np.ptp(sizes) <= 1
 
 
 def test_the_sample_is_folded_evenly(spark, data_dir):
-    check_folds(tuples(training.stratified_folds(spark, data_dir)))
+    rows = tuples(training.stratified_folds(spark, data_dir))
+    given = [(row["row_id"], row["is_high_risk"]) for row in sample_rows(data_dir, "model_ready")]
+    assert_same_rows([row[:2] for row in rows], given)
+    check_folds(rows)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -15,7 +15,9 @@ from txnscore.operators.statistics import Values, describe_numbers, summarize
 from txnscore.plans.exploration import run_exploration
 from txnscore.plans.features import write_feature_reports
 from txnscore.queries import features_sql, profiling, profiling_sql
+from txnscore.schema import FEED_TYPES, TRANSACTION_COLUMNS
 from txnscore.session import small_table
+from txnscore.sources.tables import read_table
 
 RNG = np.random.default_rng(3)
 SHAPES = {
@@ -130,7 +132,9 @@ def test_ties_among_top_categories_go_by_code_point_with_null_last(spark):
 
 
 def check_sketches(sketched, columns):
-    for name, n_values, n_unique, top_value, top_count in tuples(sketched):
+    rows = tuples(sketched)
+    assert sorted(row[0] for row in rows) == sorted(columns)
+    for name, n_values, n_unique, top_value, top_count in rows:
         counts = Counter(value for value in columns[name] if value is not None)
         assert n_values == counts.total() and abs(n_unique - len(counts)) <= max(0.03 * len(counts), 1)
         if not counts:
@@ -155,7 +159,7 @@ def test_sketches_cope_with_unique_empty_and_absent_values(spark):
 
 def test_the_sample_is_sketched_within_its_bounds(spark, data_dir):
     rows = sample_rows(data_dir, "raw_transactions")
-    columns = {name: [row[name] for row in rows] for name in rows[0]}
+    columns = {name: [row[name] for row in rows] for name in TRANSACTION_COLUMNS if FEED_TYPES[name] == "string"}
     check_sketches(profiling.approx_column_profile(spark, data_dir), columns)
 
 
@@ -188,6 +192,18 @@ def test_the_exploration_job_writes_every_table_and_a_rerun_replaces_them(spark,
     assert {row["category"] for row in csv_rows(tmp_path / "top_categories")} == {"PV-1", "fuel", "web"}
 
 
+def test_the_exploration_job_reads_the_feed_six_times_at_most(spark, regular_data_dir, tmp_path):
+    rows, rows_read = read_table(spark, regular_data_dir, "raw_transactions"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    run_exploration(rows.mapInArrow(counted, rows.schema), tmp_path).collect()
+    assert 0 < rows_read.value <= 6 * rows.count()
+
+
 def test_feature_reports_skip_an_absent_category(spark, tmp_path, caplog):
     rows = feed(spark, {}, {"channel_id": None}).drop("provider_id")
     write_feature_reports(rows, customer_features(rows), tmp_path)

@@ -18,7 +18,7 @@ from txnscore.schema import ALL_NUMERIC_FEATURES, CUSTOMER, LABEL, MODEL_FEATURE
 from txnscore.session import small_table
 from txnscore.sources.locations import read_rows
 
-# A made-up ledger of ten customers.
+# The ledger of the worked example with ten customers.
 LEDGER = """\
 TransactionId,CustomerId,TransactionStartTime,Amount,Value,CountryCode,ProviderId,PricingStrategy,\
 ProductCategory,ChannelId

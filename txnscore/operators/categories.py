@@ -25,7 +25,11 @@ def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def top_categories(table: DataFrame, columns: Sequence[str], limit: int, count_nulls: bool = False) -> DataFrame:
     """Rank the most frequent values of each column. Ties go to the first by code point, null last."""
-    counts = category_counts(table, columns)
+    return rank_counts(category_counts(table, columns), limit, count_nulls)
+
+
+def rank_counts(counts: DataFrame, limit: int, count_nulls: bool = False) -> DataFrame:
+    """Compute ``top_categories`` from ``category_counts``."""
     if not count_nulls:
         counts = counts.where(F.col("category").isNotNull())
     # Spark applies the limit within each task before the window, so a column's values never meet in one place.
@@ -42,14 +46,18 @@ def rows_in_top_categories(table: DataFrame, column: str, limit: int) -> DataFra
 
 def describe_text(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's number of values and of distinct values, and its most frequent value with its count."""
-    counts = category_counts(table, columns).where(F.col("category").isNotNull())
-    described = counts.groupBy("column_name").agg(
+    return describe_counts(category_counts(table, columns), columns)
+
+
+def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compute ``describe_text`` from ``category_counts``."""
+    described = counts.where(F.col("category").isNotNull()).groupBy("column_name").agg(
         F.sum("n_rows").alias("n_values"),
         F.count("*").alias("n_unique"),
         F.min(F.struct(-F.col("n_rows"), "category"))["category"].alias("top_value"),
         F.max("n_rows").alias("top_count"),
     )
-    names = small_table(table.sparkSession, [(name,) for name in columns], "column_name string")
+    names = small_table(counts.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(described, "column_name", "left").fillna(0, ["n_values", "n_unique"])
 
 

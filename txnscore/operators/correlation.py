@@ -1,6 +1,6 @@
 """Pearson correlations, each over the rows where both of its columns have a finite value."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,12 @@ from txnscore.schema import quoted
 from txnscore.session import small_table
 from txnscore.sizing import spread
 
+Minima = Mapping[str, float] | None
 
-def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate every ordered pair of columns, the diagonal included."""
-    half = _correlate(table, list(combinations_with_replacement(columns, 2)))
+
+def correlation_matrix(table: DataFrame, columns: Sequence[str], minima: Minima = None) -> DataFrame:
+    """Correlate every ordered pair of columns, the diagonal included. Knowing their ``minima`` saves a scan."""
+    half = _correlate(table, list(combinations_with_replacement(columns, 2)), minima)
     both_ways = F.array_distinct(F.array(F.array("column_a", "column_b"), F.array("column_b", "column_a")))
     return half.withColumn("pair", F.explode(both_ways)).select(
         F.col("pair")[0].alias("column_a"), F.col("pair")[1].alias("column_b"), "n_pairs", "correlation"
@@ -26,7 +28,7 @@ def distinct_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     return _correlate(table, list(combinations(sorted(columns), 2)))
 
 
-def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]], minima: Minima = None) -> DataFrame:
     """Correlate the listed pairs of columns. The result is null where either column is constant.
 
     The pairs are the groups of one small aggregate. A set of aggregates for each pair would soon be too wide for
@@ -37,7 +39,7 @@ def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     numbered = [(columns.index(a) * width + columns.index(b), a, b) for a, b in pairs]
     observations = (
         spread(table)
-        .select(F.array(*_as_doubles(table, columns)).alias("row"))
+        .select(F.array(*_as_doubles(table, columns, minima)).alias("row"))
         .select("row", F.explode(F.lit([pair_no for pair_no, _, _ in numbered])).alias("pair_no"))
         .selectExpr("pair_no", f"row[int(pair_no div {width})] AS a", f"row[pair_no % {width}] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")
@@ -56,17 +58,18 @@ def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     )
 
 
-def _as_doubles(table: DataFrame, columns: Sequence[str]) -> list[Column]:
+def _as_doubles(table: DataFrame, columns: Sequence[str], minima: Minima) -> list[Column]:
     """Convert columns to finite doubles. Long integers are counted from their minimum, so large ids lose no digits."""
     types = dict(table.dtypes)
     longs = [name for name in columns if types[name] == "bigint"]
-    minima = dict(zip(longs, table.agg(*[F.min(quoted(name)) for name in longs]).first())) if longs else {}
+    if minima is None:
+        minima = dict(zip(longs, table.agg(*[F.min(quoted(name)) for name in longs]).first())) if longs else {}
 
     def convert(name: str) -> Column:
         value = F.col(quoted(name))
-        if minima.get(name) is None:
+        if name not in longs or minima.get(name) is None:
             return finite(value.cast("double"))
-        origin = F.lit(minima[name])
+        origin = F.lit(min(int(minima[name]), 2**63 - 1))
         return F.coalesce(F.try_subtract(value, origin).cast("double"), value.cast("double") - origin)
 
     return [convert(name) for name in columns]

@@ -61,7 +61,7 @@ def density_curves(values: Values, summaries: Mapping[str, Summary]) -> DataFram
     """
     charted = _varied(values, summaries)
     area = per_column([found.count * found.span / bin_count(found) for found in charted.values()])
-    curves = _sum_kernels(values.stack(list(charted)), charted)
+    curves = _sum_kernels(values.tally(list(charted)), charted)
     return curves.withColumn("height", F.col("density") * area).drop("column_no")
 
 

@@ -7,7 +7,7 @@ cell counts are shuffled and collected, and their number is bounded by the const
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.expressions import constant
 from txnscore.functions.values import finite, is_finite
 from txnscore.schema import numeric_columns, quoted
+from txnscore.scratch import materialize
 from txnscore.session import run_together, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -60,6 +61,16 @@ class Values:
         stacked = F.expr(f"stack({len(rows)}, {', '.join(rows)})").alias("column_no", "value", "weight")
         return self.table.select(*keep, stacked).where(is_finite("value"))
 
+    def tally(self, names: Sequence[str]) -> DataFrame:
+        """Like ``stack``, but with one row per distinct value and the sum of its weights."""
+        return self.stack(names).groupBy("column_no", "value").agg(F.sum("weight").alias("weight"))
+
+    def tallied(self) -> "Values":
+        """Write the ``tally`` down, so that several charts can be drawn from one scan of the table."""
+        own = [F.when(F.col("column_no") == n, F.col("value")).alias(name) for n, name in enumerate(self.columns)]
+        table = materialize(self.tally(self.columns).select(*own, F.col("weight").alias("_weight")))
+        return Values(table, self.columns, dict.fromkeys(self.columns, "_weight"))
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -132,6 +143,15 @@ def summarize(values: Values, shares: Sequence[float] = QUARTILES) -> dict[str,
     }
 
 
+def order_statistics(values: Values, ranks_among: Callable[[int], Iterable[int]]) -> dict[str, list[float]]:
+    """Find each column's values at the ranks, from 0, that are wanted among its number of values, if it has any."""
+    histograms = _magnitude_histograms(values)
+    ranks = {name: list(ranks_among(int(cells.n.sum()))) for name, cells in histograms.items()}
+    brackets = {(name, rank): _bracket(name, histograms[name], 0, rank) for name in ranks for rank in ranks[name]}
+    at_rank = _narrow_down(values, brackets)
+    return {name: [at_rank[name, rank] for rank in own] for name, own in ranks.items()}
+
+
 def description_table(spark: SparkSession, summaries: Mapping[str, Summary], columns: Sequence[str]) -> DataFrame:
     """Lay summaries out as one row per column. A column without values has a count of 0 and nothing else."""
 

@@ -1,10 +1,11 @@
 """The exploration job: a first look at the cleaned transactions."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from txnscore.operators.categories import describe_text, top_categories
+from txnscore.operators.categories import category_counts, describe_counts, rank_counts
 from txnscore.operators.cleaning import FILLED_CATEGORIES, clean
 from txnscore.operators.correlation import correlation_matrix
 from txnscore.operators.distributions import box_outliers, box_summaries, density_curves, histograms
@@ -28,27 +29,27 @@ def run_exploration(transactions: DataFrame, report_folder: str) -> DataFrame:
     texts = [name for name in cleaned.columns if name not in numbers]
 
     def explore_numbers() -> DataFrame:
-        summaries, amounts = summarize(Values(cleaned, numbers)), Values(cleaned, AMOUNTS)
+        tallied = Values(cleaned, numbers).tallied()
+        summaries, amounts = summarize(tallied), replace(tallied, columns=AMOUNTS)
+        minima = {name: summary.minimum for name, summary in summaries.items()}
         charts = {
+            "correlations": correlation_matrix(cleaned, numbers, minima),
             "histograms": histograms(amounts, summaries),
             "densities": density_curves(amounts, summaries),
             "box_summaries": box_summaries(amounts, summaries),
         }
-        outliers = box_outliers(amounts, summaries, keep=["transaction_id", CUSTOMER])
+        outliers = box_outliers(Values(cleaned, AMOUNTS), summaries, keep=["transaction_id", CUSTOMER])
         write_outliers = partial(write_csv, outliers, report_folder, "box_outliers")
         run_together(spark, [partial(write_reports, charts, report_folder), write_outliers])
         return description_table(spark, summaries, numbers)
 
-    def explore_relations() -> None:
-        charts = {
-            "correlations": correlation_matrix(cleaned, numbers),
-            "top_categories": top_categories(cleaned, FILLED_CATEGORIES, CHARTED_CATEGORIES),
-        }
-        write_reports(charts, report_folder)
+    def explore_texts() -> DataFrame:
+        counts = materialize(category_counts(cleaned, texts))
+        charted = counts.where(counts["column_name"].isin(*FILLED_CATEGORIES))
+        write_reports({"top_categories": rank_counts(charted, CHARTED_CATEGORIES)}, report_folder)
+        return materialize(describe_counts(counts, texts))
 
-    of_numbers, of_texts, _ = run_together(
-        spark, [explore_numbers, lambda: materialize(describe_text(cleaned, texts)), explore_relations]
-    )
+    of_numbers, of_texts = run_together(spark, [explore_numbers, explore_texts])
     summary = of_numbers.unionByName(of_texts, allowMissingColumns=True)
     write_reports({"eda_summary": summary}, report_folder)
     return summary
