@@ -16,6 +16,9 @@ _CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"Z|[+-][0-9]{2}:[0-9]{2}"
 _TIME_TEXT = rf"\A({_DATE}(?:\z|{_CLOCK}))({_OFFSET})?\z"
 
+# The first second of the year 1 and the last of the year 9999, counted from 1970.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def parse_time(text: Column | str, pattern: str | None = None) -> Column:
     """Read ISO text as the wall clock it shows, ignoring any offset. Junk and impossible dates give null.
@@ -23,9 +26,8 @@ def parse_time(text: Column | str, pattern: str | None = None) -> Column:
     A Spark datetime ``pattern`` reads other layouts.
     """
     if pattern:
-        return F.try_to_timestamp(
-            F.concat(as_column(text), F.lit(" Z")), F.lit(f"{pattern} X")
-        ).transform(_utc_clock)
+        instant = F.try_to_timestamp(F.concat(as_column(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+        return F.when(F.unix_seconds(instant).between(*_CALENDAR_SECONDS), _utc_clock(instant))
     return F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
 
 

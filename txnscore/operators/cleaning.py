@@ -4,6 +4,7 @@ The cleaning steps need no shuffle and work on streams as they do on tables.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,13 @@ def transaction_time(transactions: DataFrame, parse: Callable[[str], Column] = p
     return parse(TIME) if dict(transactions.dtypes)[TIME] == "string" else F.col(TIME).cast("timestamp_ntz")
 
 
+def with_time_layout(transactions: DataFrame, pattern: str | None) -> DataFrame:
+    """Read time text by a Spark datetime pattern, if one is given, instead of as ISO. What does not fit is null."""
+    if pattern is None:
+        return transactions
+    return transactions.withColumn(TIME, transaction_time(transactions, partial(parse_time, pattern=pattern)))
+
+
 def with_valid_time(transactions: DataFrame) -> DataFrame:
     """Parse the time and drop the rows where it is missing or invalid."""
     time = transaction_time(transactions)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +70,12 @@ def label_coverage(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     return matched.withColumn("outcome", outcome).agg(F.array(*per_outcome).alias("rows")).select(F.inline("rows"))
 
 
-def enrich_with_labels(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def enrich_with_labels(transactions: DataFrame, labels: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
     """Put features and the label, null where there is none, on every validly timed transaction.
 
     Labels join the customer table first, so the transactions are joined only once.
     """
-    customers = customer_features(transactions).join(customer_labels(labels), CUSTOMER, "left")
+    customers = customer_features(transactions, snapshot).join(customer_labels(labels), CUSTOMER, "left")
     return enrich(transactions, materialize(customers))
 
 

@@ -1,6 +1,7 @@
 """Jobs on delivered files: checking them, and cleaning their transactions."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,33 +23,38 @@ from txnscore.sources.deliveries import (
 from txnscore.sources.workbooks import open_workbooks
 
 
-def run_file_check(files: DataFrame, report_folder: str) -> None:
+def run_file_check(files: DataFrame, report_folder: str, time_pattern: str | None = None) -> None:
     """Write ``verdicts`` and ``column_types`` of delivered CSV files or workbooks as CSV, without loading them."""
     are_workbooks = "xlsx_bytes" in files.columns
     opened = materialize(open_workbooks(files) if are_workbooks else open_csv_files(files))
-    verdicts = file_verdicts(opened, WORKBOOK_ADMISSION if are_workbooks else CSV_ADMISSION)
+    admission = WORKBOOK_ADMISSION if are_workbooks else CSV_ADMISSION
+    verdicts = file_verdicts(opened, replace(admission, time_pattern=time_pattern))
     write_reports({"verdicts": verdicts, "column_types": infer_column_types(opened)}, report_folder)
 
 
-def run_cleaning(csv_files: DataFrame, output_folder: str, types: Mapping[str, str] = DELIVERY_TYPES) -> DataFrame:
+def run_cleaning(
+    csv_files: DataFrame, output_folder: str, types: Mapping[str, str] = DELIVERY_TYPES, time_pattern: str | None = None
+) -> DataFrame:
     """Clean the records of all acceptable files and return them, identified by ``file_id`` and ``row_no``.
 
     A file that is empty, lacks a transaction column or holds an invalid time is refused whole. Writes
-    ``cleaned_data``, ``missing_values`` and ``rejected_files`` as CSV.
+    ``cleaned_data``, ``missing_values`` and ``rejected_files`` as CSV. Times are read as ISO text or by a Spark
+    datetime ``time_pattern``, and always written as ISO text.
     """
-    load = load_deliveries(open_csv_files(csv_files), CSV_ADMISSION, types)
+    load = load_deliveries(open_csv_files(csv_files), replace(CSV_ADMISSION, time_pattern=time_pattern), types)
     cleaned = clean(load.records, keep=["file_id", "row_no"])
     _write_outputs(load.records, cleaned, output_folder, rejected_files=load.rejected_files)
     return cleaned
 
 
-def run_bulk_cleaning(transactions: DataFrame, output_folder: str) -> DataFrame:
+def run_bulk_cleaning(transactions: DataFrame, output_folder: str, time_pattern: str | None = None) -> DataFrame:
     """Clean one table of any size, where ``run_cleaning`` needs each delivered file to fit in a task.
 
     There are no files to refuse, so an invalid time on a row that is kept fails the job. Writes ``cleaned_data`` and
     ``missing_values`` as CSV.
     """
-    cleaned = clean(transactions).withColumn(TIME, transaction_time(transactions, parse_time_strictly))
+    time = transaction_time(transactions, partial(parse_time_strictly, pattern=time_pattern))
+    cleaned = clean(transactions).withColumn(TIME, time)
     _write_outputs(transactions, cleaned, output_folder)
     return cleaned
 

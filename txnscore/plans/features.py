@@ -5,14 +5,15 @@ weighted by their number of transactions, which gives the statistics of the enri
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.operators.categories import time_patterns, top_categories
-from txnscore.operators.cleaning import with_calendar_features, with_valid_time
+from txnscore.operators.cleaning import with_calendar_features, with_time_layout, with_valid_time
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
 from txnscore.operators.statistics import Values, describe_numbers, summarize
@@ -40,17 +41,27 @@ class Features:
 
 
 def run_workbook_features(
-    workbooks: DataFrame, output_folder: str, types: Mapping[str, str] = DELIVERY_TYPES
+    workbooks: DataFrame,
+    output_folder: str,
+    types: Mapping[str, str] = DELIVERY_TYPES,
+    snapshot: datetime | str | None = None,
+    time_pattern: str | None = None,
 ) -> Features:
     """Run the feature job on the pooled records of workbooks, listing those it refuses in ``rejected_files``."""
-    load = load_deliveries(open_workbooks(workbooks), WORKBOOK_ADMISSION, types)
+    load = load_deliveries(open_workbooks(workbooks), replace(WORKBOOK_ADMISSION, time_pattern=time_pattern), types)
     write_reports({"rejected_files": load.rejected_files}, output_folder)
-    return run_features(load.records.select(*TRANSACTION_COLUMNS), output_folder)
+    return run_features(load.records.select(*TRANSACTION_COLUMNS), output_folder, snapshot)
 
 
-def run_features(transactions: DataFrame, output_folder: str) -> Features:
-    """Write ``enriched_transactions`` and ``rfm`` as Parquet, with all feature reports and chart tables as CSV."""
-    customers = customer_features(transactions)
+def run_features(
+    transactions: DataFrame, output_folder: str, snapshot: datetime | str | None = None, time_pattern: str | None = None
+) -> Features:
+    """Write ``enriched_transactions`` and ``rfm`` as Parquet, with all feature reports and chart tables as CSV.
+
+    Recency is measured at the ``snapshot``, which leaves no row out. For ``time_pattern``, see ``with_time_layout``.
+    """
+    transactions = with_time_layout(transactions, time_pattern)
+    customers = customer_features(transactions, snapshot)
     enriched, rfm, *_ = run_together(
         transactions.sparkSession,
         [

@@ -1,12 +1,13 @@
 """Jobs that prepare what a trainer needs: labelled feature rows, and their encoding."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.models.preprocessor import Preprocessor
-from txnscore.operators.clustering import N_CLUSTERS, Labelling, label_customers, label_reproducibly
+from txnscore.operators.clustering import N_CLUSTERS, SEED, Labelling, label_customers, label_reproducibly
 from txnscore.operators.customers import customer_features, enrich, rfm_table
 from txnscore.operators.distributions import density_curves, histograms
 from txnscore.operators.labels import (
@@ -36,11 +37,19 @@ class TrainingSet:
 
 
 def run_labelling(
-    transactions: DataFrame, output_folder: str, n_clusters: int = N_CLUSTERS, reproducible: bool = False
+    transactions: DataFrame,
+    output_folder: str,
+    n_clusters: int = N_CLUSTERS,
+    reproducible: bool = False,
+    snapshot: datetime | str | None = None,
+    seed: int = SEED,
 ) -> Labelling:
-    """Cluster customers on RFM. Write ``labelled_customers`` as Parquet, and the outputs of ``write_labelling``."""
-    label = label_reproducibly if reproducible else label_customers
-    labelling = label(customer_rfm(transactions), n_clusters)
+    """Cluster customers on RFM. Write ``labelled_customers`` as Parquet, and the outputs of ``write_labelling``.
+
+    Recency is measured at the ``snapshot``, which leaves no row out. A ``reproducible`` fit needs no ``seed``.
+    """
+    rfm = customer_rfm(transactions, snapshot)
+    labelling = label_reproducibly(rfm, n_clusters) if reproducible else label_customers(rfm, n_clusters, seed)
     run_together(
         transactions.sparkSession,
         [
@@ -51,15 +60,21 @@ def run_labelling(
     return labelling
 
 
-def run_training_set(transactions: DataFrame, output_folder: str, n_clusters: int = N_CLUSTERS) -> TrainingSet:
+def run_training_set(
+    transactions: DataFrame,
+    output_folder: str,
+    n_clusters: int = N_CLUSTERS,
+    snapshot: datetime | str | None = None,
+    seed: int = SEED,
+) -> TrainingSet:
     """Build features, derive the proxy label by clustering and put it on every validly timed transaction.
 
     Writes ``training_set`` as Parquet. As CSV it writes ``features`` and ``target_variable``, which match on
     ``row_id``, the same rows in full as ``processed_customer_data``, and the reports of ``write_labelling`` and
-    ``write_cluster_charts``.
+    ``write_cluster_charts``. Recency is measured at the ``snapshot``, which leaves no row out.
     """
-    customers = customer_features(transactions)
-    labelling = label_customers(rfm_table(customers), n_clusters)
+    customers = customer_features(transactions, snapshot)
+    labelling = label_customers(rfm_table(customers), n_clusters, seed)
     labelled = enrich(transactions, labelling.apply(customers)).withColumn(LABEL, label_or_default())
     rows = write_table(with_row_ids(labelled), output_folder, "training_set")
     frame = training_frame(rows, keys=[ROW_ID])
@@ -98,9 +113,11 @@ def write_cluster_charts(labelling: Labelling, output_folder: str) -> None:
     write_reports(charts, output_folder)
 
 
-def run_training_frame(transactions: DataFrame, labels: DataFrame, output_folder: str) -> DataFrame:
+def run_training_frame(
+    transactions: DataFrame, labels: DataFrame, output_folder: str, snapshot: datetime | str | None = None
+) -> DataFrame:
     """Build the trainer's input from supplied labels, and write it as Parquet to ``training_frame``."""
-    frame = training_frame(enrich_with_labels(transactions, labels))
+    frame = training_frame(enrich_with_labels(transactions, labels, snapshot))
     return write_table(with_row_ids(frame), output_folder, "training_frame")
 
 

@@ -16,8 +16,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers never backtrack, so matching takes linear time and no stack on a field of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NON_BLANK_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_NON_BLANK_RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 
 
 def read_csv_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -29,8 +29,7 @@ def read_csv_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> D
 def open_csv_files(files: DataFrame) -> DataFrame:
     """Split whole CSV files into a delivery table. Blank lines are skipped; quoted line breaks are text."""
     require_columns(files, ["file_id", "file_name", "csv_text"], "Reading CSV files")
-    text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    lines = evaluate_once(F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0))
+    lines = evaluate_once(split_records("csv_text"))
     first_rows = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(RECORDS_PER_PIECE))
     pieces = (
         files.select("file_id", "file_name", lines.alias("lines"))
@@ -41,9 +40,9 @@ def open_csv_files(files: DataFrame) -> DataFrame:
     )
 
     def record(line: Column, place: Column) -> Column:
-        return F.struct((F.col("first_row") + place).alias("row_no"), _cells(line).alias("cells"))
+        return F.struct((F.col("first_row") + place).alias("row_no"), split_cells(line).alias("cells"))
 
-    headed = even_out(pieces, files).withColumn("header", evaluate_once(_cells(F.col("header_line"))))
+    headed = even_out(pieces, files).withColumn("header", evaluate_once(split_cells(F.col("header_line"))))
     has_header = F.isnotnull("header")
     return headed.select(
         "file_id",
@@ -54,8 +53,14 @@ def open_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+def split_records(text: Column | str) -> Column:
+    """The records of a whole file as they are written, the header first."""
+    return F.regexp_extract_all(F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(_NON_BLANK_RECORD), 0)
+
+
+def split_cells(line: Column) -> Column:
+    """The fields of one record, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 

@@ -41,10 +41,17 @@ _COUNTS = ("n_records", "n_bad_times")
 
 @dataclass(frozen=True)
 class Admission:
-    """What a file must satisfy to be loaded."""
+    """What a file must satisfy to be loaded. Its times are ISO text, or follow a Spark datetime ``time_pattern``."""
 
     required: Sequence[str]
     allows_bad_times: bool
+    has_date_cells: bool = False
+    time_pattern: str | None = None
+
+    def read_time(self, text: Column | str) -> Column:
+        """Parse a time. The date cells of a workbook are opened as ISO text, whatever the layout of its text cells."""
+        time = parse_time(text, self.time_pattern)
+        return F.coalesce(time, parse_time(text)) if self.time_pattern and self.has_date_cells else time
 
     def verdict(self) -> Column:
         """The verdict that follows from the findings on a file, or on a piece of it."""
@@ -64,7 +71,7 @@ class Load:
 
 ANY_READABLE_FILE = Admission((), allows_bad_times=True)
 CSV_ADMISSION = Admission(TRANSACTION_COLUMNS, allows_bad_times=False)
-WORKBOOK_ADMISSION = Admission(("transaction_id", CUSTOMER, *AMOUNTS, TIME), allows_bad_times=True)
+WORKBOOK_ADMISSION = Admission(("transaction_id", CUSTOMER, *AMOUNTS, TIME), allows_bad_times=True, has_date_cells=True)
 
 
 def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
@@ -100,7 +107,7 @@ def load_deliveries(deliveries: DataFrame, admission: Admission, types: Mapping[
     )
     # One table holds both the records and, on the first row of each piece, the findings.
     unpacked = _unpack(pieces, [*_FILE_COLUMNS, *_COUNTS, "lacks"], types)
-    staged = materialize(unpacked.withColumn(TIME, parse_time(TIME)))
+    staged = materialize(unpacked.withColumn(TIME, admission.read_time(TIME)))
     findings = staged.where(F.isnull("place") | (F.col("place") == 0))
     further = [F.max("lacks").alias("lacks"), F.bool_or(F.isnotnull("place")).alias("is_staged")]
     files = materialize(_by_file(findings, admission, *further))
@@ -132,7 +139,7 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
 
 def _with_findings(pieces: DataFrame, admission: Admission) -> DataFrame:
     times = F.transform("records", lambda record: F.get(record["cells"], _position(TIME)))
-    bad_times = F.filter(times, lambda time: is_present(time) & parse_time(time).isNull())
+    bad_times = F.filter(times, lambda time: is_present(time) & admission.read_time(time).isNull())
     return pieces.withColumns(
         {
             "absent_columns": _absent_headers(admission.required),
