@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.awkward import write_awkward_tables
 from tests.support import assert_same_rows, csv_rows, run_sql, sample_rows, tuples
+from tests.test_csv import findings, split_files
 from txnscore.models.learners import LOGISTIC_REGRESSION, STANDARD_FOREST
 from txnscore.models.preprocessor import Preprocessor
 from txnscore.models.store import ModelStore
@@ -67,7 +68,8 @@ def test_reloaded_versions_predict_as_the_exact_minimisers(spark, small_data_dir
 
 
 @pytest.mark.parametrize("query", [training.train_logistic_regression, training.train_random_forest])
-def test_tuned_models_rank_held_out_rows_well(spark, regular_data_dir, query):
+def test_tuned_models_rank_held_out_rows_well(spark, regular_data_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(training, "scratch_folder", lambda *_: str(tmp_path))
     labels = {row["row_id"]: row[LABEL] for row in sample_rows(regular_data_dir, "model_ready")}
     rows = query(spark, regular_data_dir).collect()
     assert len({row.row_id for row in rows}) == len(rows) == math.ceil(len(labels) / 5)
@@ -77,8 +79,17 @@ def test_tuned_models_rank_held_out_rows_well(spark, regular_data_dir, query):
     assert report.precision_score == pytest.approx(actual[predicted == 1].mean())
     assert report.recall_score == pytest.approx(predicted[actual == 1].mean())
     assert report.roc_auc == pytest.approx(brute_force.roc_area(actual, [row.probability for row in rows]))
+    assert report.f1_score == pytest.approx(2 * (actual & predicted).sum() / (actual.sum() + predicted.sum()))
     assert report.roc_auc > 0.85 and report.cv_auc > 0.85
 
+    areas = {}
+    for fold in csv_rows(tmp_path / "cross_validation"):
+        areas.setdefault(fold["settings"], []).append(float(fold["roc_auc"]))
+    is_forest = query is training.train_random_forest
+    chosen = f"max_depth={report.best_depth},n_estimators={report.best_trees}" if is_forest else f"C={report.best_c:g}"
+    assert [len(folds) for folds in areas.values()] == [5] * (6 if is_forest else 5)
+    assert [np.mean(areas[chosen]), max(map(np.mean, areas.values()))] == pytest.approx([report.cv_auc] * 2, abs=1e-12)
+
 
 @pytest.mark.parametrize("learner", [ONE_LOGISTIC_MODEL, STANDARD_FOREST], ids=lambda learner: learner.name)
 def test_a_signal_is_found_among_awkward_features(spark, small_data_dir, tmp_path, learner):
@@ -155,6 +166,16 @@ def test_training_refuses_what_it_cannot_do(spark, small_data_dir, tmp_path):
 
 def test_the_chain_scores_customers_in_line_with_their_label(spark, regular_data_dir):
     rows = tuples(scoring.files_to_risk_scores(spark, regular_data_dir))
+    histories = {}
+    for header, records in split_files(regular_data_dir).values():
+        for row in map(brute_force.typed_record, records if findings(header, records)[0] == "ok" else []):
+            if None not in (row["customer_id"], row["amount"], row["transaction_value"], row[TIME]):
+                histories.setdefault(row["customer_id"], []).append(row)
+    latest = {key: max(brute_force.wall_clock(row[TIME]) for row in own) for key, own in histories.items()}
+    recency = {key: (max(latest.values()) - time).days + 1 for key, time in latest.items()}
+    frequency = {key: sum(row["transaction_id"] is not None for row in own) for key, own in histories.items()}
+    monetary = {key: sum(row["transaction_value"] for row in own) for key, own in histories.items()}
+    assert_same_rows([row[:4] for row in rows], [(key, recency[key], frequency[key], monetary[key]) for key in latest])
     brute_force.check_labelling(rows)
     assert brute_force.roc_area([row[5] for row in rows], [row[6] for row in rows]) > 0.9
 
@@ -174,3 +195,18 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, small_data_dir,
     assert sorted(row[0] for row in scores) == sorted({row["customer_id"] for row in cleaned})
     assert_same_rows(chain.run_chain(files, tmp_path, ONE_LOGISTIC_MODEL), scores, tolerance=0)
     assert ModelStore(spark, tmp_path / "models").versions("logistic_regression") == [1]
+
+
+def test_a_stopped_chain_stores_one_version_and_notices_new_input(spark, small_data_dir, tmp_path, monkeypatch):
+    def train_and_stop(*arguments):
+        run_training(*arguments)
+        raise InterruptedError
+
+    files, store = read_table(spark, small_data_dir, "csv_files"), ModelStore(spark, tmp_path / "models")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(chain, "run_training", train_and_stop)
+        chain.run_chain(files, tmp_path, ONE_LOGISTIC_MODEL)
+    n_customers = chain.run_chain(files, tmp_path, ONE_LOGISTIC_MODEL).count()
+    assert store.versions("logistic_regression") == [1] and RunTable(spark, tmp_path / "runs").read().count() == 1
+    assert 0 < chain.run_chain(files.where("file_id % 2 = 0"), tmp_path, ONE_LOGISTIC_MODEL).count() < n_customers
+    assert store.versions("logistic_regression") == [1, 2]

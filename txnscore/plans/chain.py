@@ -1,5 +1,6 @@
 """The whole chain in one restartable run: from delivered CSV files to a risk score for every customer."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping
 
@@ -14,7 +15,7 @@ from txnscore.plans.training import MODELS_FOLDER, run_training
 from txnscore.plans.training_set import run_training_set
 from txnscore.schema import CUSTOMER, DELIVERY_TYPES, LABEL, RFM, TIME
 from txnscore.sources.tables import write_table
-from txnscore.storage import exists, join_path, publish_text, read_text
+from txnscore.storage import exists, join_path, list_names, publish_text, read_text
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +27,29 @@ def run_chain(
     output_folder: str,
     learner: Learner = STANDARD_FOREST,
     types: Mapping[str, str] = DELIVERY_TYPES,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Clean, label, train and score. Return ``customer_scores``: RFM, cluster, proxy label and probability.
 
     Stages hand over through the output folder only, and each leaves a marker in ``finished``. Running again with the
-    same folder resumes after the last finished stage; new deliveries need a new folder.
+    same deliveries and settings resumes after the last finished stage. With others, all stages run anew.
     """
     spark = csv_files.sparkSession
+    settings = (learner.name, learner.candidates, learner.features, learner.seed, dict(types), time_pattern)
+    run_id = _run_id(csv_files, settings, output_folder)
+    markers = join_path(output_folder, "finished", run_id)
 
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(join_path(output_folder, name))
 
     def clean() -> None:
-        write_table(run_cleaning(csv_files, output_folder, types), output_folder, "transactions")
+        write_table(run_cleaning(csv_files, output_folder, types, time_pattern), output_folder, "transactions")
 
     def label() -> None:
         run_training_set(stored("transactions"), output_folder)
 
     def train() -> str:
-        return str(run_training(stored("training_set"), learner, output_folder, _RECORD_KEYS).model.version)
+        return str(run_training(stored("training_set"), learner, output_folder, _RECORD_KEYS, run_id).model.version)
 
     def score(version: int) -> None:
         model = ModelStore(spark, join_path(output_folder, MODELS_FOLDER)).load(learner.name, version)
@@ -52,16 +57,29 @@ def run_chain(
         scores = model.predict(_latest_records(stored("training_set")))
         write_table(scores.select(CUSTOMER, *RFM, "cluster_id", LABEL, probability), output_folder, "customer_scores")
 
-    _run_once(spark, output_folder, "clean", clean)
-    _run_once(spark, output_folder, "label", label)
-    version = int(_run_once(spark, output_folder, "train", train))
-    _run_once(spark, output_folder, "score", lambda: score(version))
+    _run_once(spark, markers, "clean", clean)
+    _run_once(spark, markers, "label", label)
+    version = int(_run_once(spark, markers, "train", train))
+    _run_once(spark, markers, "score", lambda: score(version))
     return stored("customer_scores")
 
 
-def _run_once(spark: SparkSession, output_folder: str, stage: str, action: Callable[[], str | None]) -> str:
+def _run_id(csv_files: DataFrame, settings: tuple, output_folder: str) -> str:
+    """Name a run by a number and a digest of its input. Only the latest can resume, since each replaces the outputs."""
+    spark, folder = csv_files.sparkSession, join_path(output_folder, "finished")
+    content = csv_files.agg(F.count("*"), F.sum(F.xxhash64("file_id", "csv_text").cast("decimal(38)"))).first()
+    digest = hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:32]
+    runs = [name for name in list_names(spark, folder) if name[0].isdigit()]
+    if runs and runs[-1].endswith(digest):
+        return runs[-1]
+    run_id = f"{len(runs):06d}-{digest}"
+    publish_text(spark, join_path(folder, run_id, "start"))
+    return run_id
+
+
+def _run_once(spark: SparkSession, markers: str, stage: str, action: Callable[[], str | None]) -> str:
     """Run a stage unless it has finished before, and return the note that it left for later stages."""
-    marker = join_path(output_folder, "finished", stage)
+    marker = join_path(markers, stage)
     if exists(spark, marker):
         log.info("Stage %s finished in an earlier run and is skipped", stage)
     else:
