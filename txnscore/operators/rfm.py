@@ -18,10 +18,15 @@ from txnscore.scratch import materialize
 RFM_INPUTS = (CUSTOMER, TIME, "transaction_id", "transaction_value")
 
 
+def has_customer_and_value() -> Column:
+    """What makes a validly timed transaction eligible."""
+    return F.col(CUSTOMER).isNotNull() & is_finite("transaction_value")
+
+
 def eligible_rows(transactions: DataFrame) -> DataFrame:
     """Keep the rows and columns that RFM is computed from."""
     require_columns(transactions, RFM_INPUTS, "RFM")
-    usable = transactions.select(*RFM_INPUTS).where(F.col(CUSTOMER).isNotNull() & is_finite("transaction_value"))
+    usable = transactions.select(*RFM_INPUTS).where(has_customer_and_value())
     return with_valid_time(with_text_customer(usable))
 
 

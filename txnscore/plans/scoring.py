@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.risk import decision_columns, is_flagged
@@ -13,7 +13,7 @@ from txnscore.operators.copies import drop_copies
 from txnscore.operators.customers import scoring_features
 from txnscore.operators.histories import align_with_training, with_request_features
 from txnscore.operators.metrics import METRICS, RATES, evaluate
-from txnscore.schema import CUSTOMER, LABEL
+from txnscore.schema import CUSTOMER, LABEL, MODEL_FEATURES
 from txnscore.scratch import materialize
 from txnscore.session import small_table
 from txnscore.sizing import spread
@@ -25,6 +25,9 @@ ModelSource = ModelRegistry | ModelStore
 DEFAULT_MODEL = "random_forest"
 REJECT_COLUMNS = ("request_id", "received_at", "reason", "request_body")
 
+# A smaller change of a probability is rounding noise.
+SMALLEST_EFFECT = 1e-9
+
 
 def distinct_request_features(requests: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Validate a table or stream of requests and reduce each distinct one to a feature row.
@@ -73,6 +76,28 @@ def run_request_scoring(
     return outcomes.select("request_id", "accepted", *decision_columns("probability"))
 
 
+def run_explanation(requests: DataFrame, models: ModelSource, model_name: str, output_folder: str) -> DataFrame:
+    """Score each flagged request again without each of its features. Write ``explanations`` as Parquet.
+
+    A feature is a reason if the probability is lower without it, and ``reason_rank`` 1 is the one that lowers it most.
+    """
+    model, keys = models.load(model_name), ["request_id", "received_at"]
+    scored = model.predict(distinct_request_features(requests).where("accepted"))
+    flagged = materialize(scored.select(*keys, *MODEL_FEATURES, "probability")).where(is_flagged("probability"))
+    variants = flagged.withColumn("feature", F.explode(F.lit(list(MODEL_FEATURES))))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("probability_without", "feature"))
+    explanations = model.predict(variants, "probability_without", without=F.col("feature")).select(
+        "request_id",
+        "feature",
+        "probability",
+        "probability_without",
+        F.when(F.col("probability") - F.col("probability_without") > SMALLEST_EFFECT, rank).alias("reason_rank"),
+        F.lit(model.name).alias("model_name"),
+        F.lit(model.version).alias("model_version"),
+    )
+    return write_table(explanations, output_folder, "explanations")
+
+
 def run_request_validation(requests: DataFrame, output_folder: str) -> DataFrame:
     """Sort distinct requests into ``accepted`` and ``rejects``, both Parquet, and return the verdict on each."""
     checked = materialize(drop_copies(parse_requests(requests).drop("entries"), "request_id"))

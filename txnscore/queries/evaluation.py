@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.models.registry import ModelRegistry
 from txnscore.operators import metrics
 from txnscore.operators.runs import compare_runs, flatten_runs, normalize_runs
+from txnscore.plans.drift import run_drift_report
 from txnscore.plans.scoring import compare_models
 from txnscore.scratch import scratch_folder
 from txnscore.sources.run_table import RunTable
@@ -39,6 +40,12 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(read_table(spark, data_dir, "model_ready"), models)
 
 
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift job: how far each model feature of the feed has moved from the training file."""
+    training_rows, transactions = (read_table(spark, data_dir, name) for name in ("model_ready", "raw_transactions"))
+    return run_drift_report(training_rows, transactions, scratch_folder(spark, "drift"))
+
+
 def record_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported training runs as a results table records them, each with its version number."""
     table = RunTable(spark, scratch_folder(spark, "runs"))

@@ -45,6 +45,13 @@ def score_requests(spark: SparkSession, data_dir: str, model_name: str = scoring
     return scoring.run_request_scoring(requests, models, model_name, scratch_folder(spark, "scoring"))
 
 
+def explain_risk_decisions(spark: SparkSession, data_dir: str, model_name: str = scoring.DEFAULT_MODEL) -> DataFrame:
+    """The explanation job: how each feature moves the score of each flagged request, with the reasons ranked."""
+    requests, models = _requests(spark, data_dir), _registry(spark, data_dir)
+    explanations = scoring.run_explanation(requests, models, model_name, scratch_folder(spark, "explanations"))
+    return explanations.drop("model_name", "model_version")
+
+
 def train_promote_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the requests from a logistic model trained here, promoted, and fed features as in training."""
     folder, learner = scratch_folder(spark, "release"), replace(LOGISTIC_REGRESSION, candidates=[{"C": 1}])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators import clustering, segments
 from txnscore.operators.rfm import customer_rfm
+from txnscore.plans.backtest import run_backtest
 from txnscore.plans.training_set import run_labelling, run_training_set
 from txnscore.schema import CUSTOMER, LABEL, MODEL_FEATURES, RFM, TRANSACTION_COLUMNS
 from txnscore.scratch import materialize, scratch_folder
@@ -12,6 +13,8 @@ from txnscore.sources.tables import read_table
 
 MIGRATION_START = "2025-05-01"
 MIGRATION_END = "2025-11-01"
+BACKTEST_SNAPSHOT = "2025-07-01 00:00:00"
+BACKTEST_SEED = 7
 
 
 def scale_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,14 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("transaction_id", CUSTOMER, *MODEL_FEATURES, "cluster_id", LABEL)
 
 
+def backtest_proxy_label(
+    spark: SparkSession, data_dir: str, snapshot: str = BACKTEST_SNAPSHOT, seed: int = BACKTEST_SEED
+) -> DataFrame:
+    """The back-test: each customer's proxy label as of a past moment, and what they did afterwards."""
+    transactions = read_table(spark, data_dir, "raw_transactions").select(*TRANSACTION_COLUMNS)
+    return run_backtest(transactions, scratch_folder(spark, "backtest"), snapshot, seed=seed)
+
+
 def assign_stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's customers placed in the stored segments, without refitting."""
     centers = _stored_centers(spark, data_dir)
