@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from textwrap import TextWrapper
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from txnscore.models.learners import LEARNERS
 from txnscore.models.registry import PRODUCTION, ModelNotFoundError, ModelRegistry
 from txnscore.models.store import ModelStore
-from txnscore.operators.clustering import N_CLUSTERS
+from txnscore.operators.cleaning import with_time_layout
+from txnscore.operators.clustering import N_CLUSTERS, SEED
 from txnscore.operators.labels import with_row_ids
 from txnscore.plans import scoring, training_set
+from txnscore.plans.backtest import run_backtest
 from txnscore.plans.chain import run_chain
 from txnscore.plans.cleaning import run_bulk_cleaning, run_cleaning, run_file_check
 from txnscore.plans.customer_table import CustomerTable
+from txnscore.plans.drift import run_drift_report
 from txnscore.plans.exploration import run_exploration
 from txnscore.plans.features import run_features, run_workbook_features
 from txnscore.plans.training import run_training
@@ -36,55 +40,62 @@ log = logging.getLogger(__name__)
 
 def check_files(spark: SparkSession, args: Namespace) -> None:
     """Say which delivered CSV files or workbooks would be refused, and infer their column types."""
-    run_file_check(read_delivered_files(spark, args.input), args.output)
+    run_file_check(read_delivered_files(spark, args.input), args.output, args.time_pattern)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered CSV files."""
-    run_cleaning(read_delivered_files(spark, args.input), args.output, _delivery_types(args))
+    run_cleaning(read_delivered_files(spark, args.input), args.output, _delivery_types(args), args.time_pattern)
 
 
 def clean_bulk(spark: SparkSession, args: Namespace) -> None:
     """Clean one table of any size: Parquet, or CSV files with a common header. An invalid time fails the job."""
-    run_bulk_cleaning(read_rows(spark, args.input, not args.single_line), args.output)
+    run_bulk_cleaning(_rows(spark, args), args.output, args.time_pattern)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Summarise transactions and write the tables behind their charts."""
-    run_exploration(read_rows(spark, args.input), args.output)
+    run_exploration(_transactions(spark, args), args.output)
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
     """Add calendar, customer and RFM features to transactions or workbooks, and report on them."""
-    read = read_delivered_files if detect_format(spark, args.input) == "xlsx" else read_rows
-    rows = read(spark, args.input)
+    are_workbooks = detect_format(spark, args.input) == "xlsx"
+    rows = read_delivered_files(spark, args.input) if are_workbooks else _rows(spark, args)
     if "xlsx_bytes" in rows.columns:
-        run_workbook_features(rows, args.output, _delivery_types(args))
+        run_workbook_features(rows, args.output, _delivery_types(args), args.snapshot, args.time_pattern)
     else:
-        run_features(rows, args.output)
+        run_features(rows, args.output, args.snapshot, args.time_pattern)
 
 
 def label(spark: SparkSession, args: Namespace) -> None:
     """Cluster customers on RFM and flag the least engaged cluster as high risk."""
-    training_set.run_labelling(read_rows(spark, args.input), args.output, args.clusters, args.reproducible)
+    rows = _transactions(spark, args)
+    training_set.run_labelling(rows, args.output, args.clusters, args.reproducible, args.snapshot, args.seed)
 
 
 def build_training_set(spark: SparkSession, args: Namespace) -> None:
     """Put features and a label on every transaction: the supplied one, or else a proxy from clustering."""
+    rows = _transactions(spark, args)
     if args.labels:
-        training_set.run_training_frame(read_rows(spark, args.input), read_rows(spark, args.labels), args.output)
+        training_set.run_training_frame(rows, read_rows(spark, args.labels), args.output, args.snapshot)
     else:
-        training_set.run_training_set(read_rows(spark, args.input), args.output, args.clusters)
+        training_set.run_training_set(rows, args.output, args.clusters, args.snapshot, args.seed)
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Build the training set as of a past moment, and compare the proxy label with what customers did afterwards."""
+    run_backtest(_transactions(spark, args), args.output, args.snapshot, args.clusters, args.seed)
 
 
 def preprocess(spark: SparkSession, args: Namespace) -> None:
     """Fit filling, scaling and category indicators on the features of transactions."""
-    training_set.run_preprocessing(read_rows(spark, args.input), args.output)
+    training_set.run_preprocessing(_transactions(spark, args), args.output)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store a model from labelled feature rows."""
-    rows = read_rows(spark, args.input)
+    rows = _rows(spark, args)
     if ROW_ID not in rows.columns:
         rows = materialize(with_row_ids(rows))
     learner = LEARNERS[args.model_type]
@@ -107,19 +118,30 @@ def score_requests(spark: SparkSession, args: Namespace) -> None:
     scoring.run_request_scoring(rows, models, args.model_name, args.output, args.aligned)
 
 
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Rank the reasons for every request that the production model flags."""
+    scoring.run_explanation(read_requests(spark, args.input), _models(spark, args), args.model_name, args.output)
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Measure how far the features of transactions have drifted from a training file."""
+    run_drift_report(read_rows(spark, args.training_file), _transactions(spark, args), args.output)
+
+
 def score_customers(spark: SparkSession, args: Namespace) -> None:
     """Score every customer from their transactions."""
-    scoring.run_customer_scoring(read_rows(spark, args.input), _models(spark, args), args.model_name, args.output)
+    scoring.run_customer_scoring(_transactions(spark, args), _models(spark, args), args.model_name, args.output)
 
 
 def merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of transactions into a stored table of customer features."""
-    CustomerTable(spark, args.output).merge_load(read_rows(spark, args.input), args.load_name)
+    CustomerTable(spark, args.output).merge_load(_transactions(spark, args), args.load_name)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Go from delivered CSV files to customer scores, resuming where an earlier run stopped."""
-    run_chain(read_delivered_files(spark, args.input), args.output, types=_delivery_types(args))
+    files = read_delivered_files(spark, args.input)
+    run_chain(files, args.output, types=_delivery_types(args), time_pattern=args.time_pattern)
 
 
 def stream_cleaning(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +176,11 @@ ARGUMENTS = {
     "store": {"help": "the 'models' folder of a training job"},
     "name": {"help": "name of the model"},
     "version": {"type": int, "help": "version of the model"},
+    "training_file": {"help": "the labelled feature rows that the model was trained on"},
+    "snapshot": {"type": datetime.fromisoformat, "help": "the moment that divides history from what came later"},
+    "--snapshot": {"type": datetime.fromisoformat, "help": "measure recency then (default: a day after the last row)"},
+    "--seed": {"type": int, "default": SEED, "help": "seed of the clustering (default: %(default)s)"},
+    "--time-pattern": {"help": "Spark datetime pattern of the times, e.g. 'MM/dd/yyyy HH:mm' (default: ISO text)"},
     "--stage": {"default": PRODUCTION, "help": "default: %(default)s"},
     "--text-countries": {"action": "store_true", "help": "delivered files code countries with letters, not numbers"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break, so CSV files can be split"},
@@ -173,25 +200,31 @@ ARGUMENTS = {
 }
 
 _PATHS = ("input", "output")
+_FILES = (*_PATHS, "--time-pattern")
+_FEED = (*_FILES, "--single-line")
+_CLUSTERING = ("--clusters", "--seed")
 _MODEL = ("--store", "--registry", "--model-name")
 _PACE = ("--interval", "--batch-bytes")
 
 COMMANDS = {
-    check_files: _PATHS,
-    clean: (*_PATHS, "--text-countries"),
-    clean_bulk: (*_PATHS, "--single-line"),
-    explore: _PATHS,
-    features: (*_PATHS, "--text-countries"),
-    label: (*_PATHS, "--clusters", "--reproducible"),
-    build_training_set: (*_PATHS, "--clusters", "--labels"),
-    preprocess: _PATHS,
-    train: (*_PATHS, "--model-type", "--all-columns"),
+    check_files: _FILES,
+    clean: (*_FILES, "--text-countries"),
+    clean_bulk: _FEED,
+    explore: _FEED,
+    features: (*_FEED, "--text-countries", "--snapshot"),
+    label: (*_FEED, *_CLUSTERING, "--snapshot", "--reproducible"),
+    build_training_set: (*_FEED, *_CLUSTERING, "--snapshot", "--labels"),
+    backtest: (*_FEED, "snapshot", *_CLUSTERING),
+    preprocess: _FEED,
+    train: (*_PATHS, "--single-line", "--model-type", "--all-columns"),
     promote: ("store", "name", "version", "--stage"),
     record_runs: _PATHS,
     score_requests: (*_PATHS, *_MODEL, "--aligned"),
-    score_customers: (*_PATHS, *_MODEL),
-    merge_load: (*_PATHS, "--load-name"),
-    chain: (*_PATHS, "--text-countries"),
+    explain: (*_PATHS, *_MODEL),
+    drift: ("training_file", *_FEED),
+    score_customers: (*_FEED, *_MODEL),
+    merge_load: (*_FEED, "--load-name"),
+    chain: (*_FILES, "--text-countries"),
     stream_cleaning: (*_PATHS, *_PACE),
     stream_rfm: (*_PATHS, *_PACE),
     stream_scoring: (*_PATHS, *_MODEL, "--aligned", "--forget-after", *_PACE),
@@ -232,6 +265,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_rows(spark, args.input, not args.single_line)
+
+
+def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    return with_time_layout(_rows(spark, args), args.time_pattern)
+
+
 def _delivery_types(args: Namespace) -> dict[str, str]:
     return DELIVERY_TYPES | ({"country_code": "string"} if args.text_countries else {})
 
