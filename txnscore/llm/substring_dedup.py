@@ -61,9 +61,9 @@ def find_repeated_spans(docs: DataFrame, window: int = 50, counters_per_key: flo
     )
 
     n_buckets = bucket_count(suspects.agg(F.sum("n_windows")).first()[0] or 0)
-    windows = texts.join(suspects.drop("n_windows").hint("shuffle_hash"), "doc_id").mapInArrow(
-        partial(_suspect_windows, window=window, n_buckets=n_buckets), PACKED
-    )
+    # A window's route depends on its batch, so a task that is run again must form the same batches.
+    texts = texts.join(suspects.drop("n_windows").hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id", "text")
+    windows = texts.mapInArrow(partial(_suspect_windows, window=window, n_buckets=n_buckets), PACKED)
     repeats = windows.groupBy("bucket").applyInArrow(lambda rows: _later_occurrences(rows, n_buckets), PACKED)
     return settle(repeats.groupBy("bucket").applyInArrow(lambda rows: _covered_spans(rows, window), _SPANS))
 
