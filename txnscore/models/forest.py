@@ -28,9 +28,6 @@ MAX_DEPTH = 30
 # Memory for split statistics, in MB. The more nodes fit, the fewer passes over the data a level takes.
 SPLIT_MEMORY_MB = 512
 
-# Until the lineage is cut, every task carries the splits of all earlier levels with it.
-LEVELS_PER_CHECKPOINT = 2
-
 # Batches and partitions decide the random draws, so they follow from the rows alone and never from the cluster.
 TREES_PER_BATCH = 50
 ROWS_PER_TASK = 50_000
@@ -165,7 +162,6 @@ def _grow_batch(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth:
         featureSubsetStrategy="sqrt",
         seed=seed + (first_tree_no << 32),
         cacheNodeIds=True,
-        checkpointInterval=LEVELS_PER_CHECKPOINT,
         maxMemoryInMB=SPLIT_MEMORY_MB,
     )
     with _growing:
