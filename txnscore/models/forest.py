@@ -1,41 +1,25 @@
-"""Random forests: grown by MLlib in batches of trees, kept as a table of nodes, and sent to tasks batch by batch."""
+"""Random forests: kept as a table of nodes, and sent to tasks batch by batch."""
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from threading import Semaphore
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.batches import dense_blocks
+from txnscore.models.growing import grow_trees
 from txnscore.models.preprocessor import Preprocessor
 from txnscore.models.trees import NODE_SCHEMA, Trees
-from txnscore.schema import LABEL, quoted
-from txnscore.scratch import cached, enable_checkpoints, scratch_folder
-from txnscore.session import run_together, share
-from txnscore.storage import join_path
+from txnscore.session import share
 
-# The deepest tree that MLlib grows, which stands in for an unlimited depth.
+# The deepest tree whose nodes 32 bits can number by their paths. It stands in for an unlimited depth.
 MAX_DEPTH = 30
 
-# Memory for split statistics, in MB. The more nodes fit, the fewer passes over the data a level takes.
-SPLIT_MEMORY_MB = 512
-
-# Batches and partitions decide the random draws, so they follow from the rows alone and never from the cluster.
-TREES_PER_BATCH = 50
-ROWS_PER_TASK = 50_000
-MIN_TASKS = 2
-
-# MLlib keeps the trees that it is growing on the driver. Only so many batches grow at once, over all folds.
-_growing = Semaphore(6)
-
 # Trees are broadcast in batches of this many nodes, of 32 bytes each. A larger tree travels alone.
 NODES_PER_BROADCAST = 500_000
 MAX_TREE_NODES = 20_000_000
@@ -116,56 +100,12 @@ def grow_forest(
 ) -> Forest:
     """Grow trees on bootstrapped rows with Gini splits, trying the square root of the inputs at each node.
 
-    Every category can be split on, however rare. The thresholds of numbers are MLlib's 32 quantiles of a sample.
-
-    The variance of a 0/1 label is half its Gini impurity, so MLlib's regressor makes the same splits as its
-    classifier. The classifier, however, merges neighbouring leaves of the same majority class, which blurs
-    probabilities.
+    Every category can be split on, however rare, and numbers between 32 quantile bins of all rows. The forest depends
+    on the rows and the seed, but not on their order, their partitioning or the cluster.
     """
-    spark, columns = rows.sparkSession, [*map(quoted, preprocessor.features), LABEL]
-    enable_checkpoints(spark)
-    n_tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), MIN_TASKS)
-    # MLlib draws its bootstrap by position, so a row's place must follow from the row itself.
-    inputs = rows.select(*columns).repartition(n_tasks, *columns).sortWithinPartitions(*columns)
-    with cached(preprocessor.vectorize(inputs, [LABEL])) as vectors:
-        growths = [
-            partial(_grow_batch, vectors, first, min(TREES_PER_BATCH, n_trees - first), max_depth, seed)
-            for first in range(0, n_trees, TREES_PER_BATCH)
-        ]
-        return Forest.from_table(reduce(DataFrame.union, run_together(spark, growths)), max_tree_nodes)
-
-
-def nodes_of(spark: SparkSession, model: RandomForestRegressionModel, first_tree_no: int = 0) -> DataFrame:
-    """Write an MLlib forest to the shared folder, the only way it shows its nodes, and read it as ``NODE_SCHEMA``."""
-    folder = scratch_folder(spark, "trees")
-    model.write().session(spark).save(folder)
-    nodes = spark.read.parquet(join_path(folder, "data")).select("treeID", "nodeData.*")
-    # A split on an indicator names the value that goes left, which may be the higher one.
-    on_indicator, left_value = "split.numCategories > 0", "get(split.leftCategoriesOrThreshold, 0)"
-    is_reversed = f"{on_indicator} AND {left_value} = 1"
-    return nodes.selectExpr(
-        f"treeID + {first_tree_no} AS tree_no",
-        "id AS node_no",
-        "if(leftChild >= 0, split.featureIndex, NULL) AS slot",
-        f"if({on_indicator}, 0.5D, {left_value}) AS threshold",
-        f"if({is_reversed}, rightChild, leftChild) AS low_node",
-        f"if({is_reversed}, leftChild, rightChild) AS high_node",
-        "prediction AS leaf_risk",
-    )
-
-
-def _grow_batch(vectors: DataFrame, first_tree_no: int, n_trees: int, max_depth: int, seed: int) -> DataFrame:
-    learner = RandomForestRegressor(
-        labelCol=LABEL,
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="sqrt",
-        seed=seed + (first_tree_no << 32),
-        cacheNodeIds=True,
-        maxMemoryInMB=SPLIT_MEMORY_MB,
-    )
-    with _growing:
-        return nodes_of(vectors.sparkSession, learner.fit(vectors), first_tree_no)
+    if n_trees < 1 or not 1 <= max_depth <= MAX_DEPTH:
+        raise ValueError(f"A forest has at least one tree, and a depth from 1 to {MAX_DEPTH}")
+    return Forest.from_table(grow_trees(rows, preprocessor, n_trees, max_depth, seed, max_tree_nodes), max_tree_nodes)
 
 
 def _walker(batches: Sequence[_Batch], sizes: Sequence[tuple[int, float]]) -> Callable[..., Column]:

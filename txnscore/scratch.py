@@ -40,12 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
         return Path(_local_folder().name).as_uri()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long fits in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused path in the shared folder."""
     own_folder = join_path(shared_folder(spark), _OWN_FOLDER_NAME)
