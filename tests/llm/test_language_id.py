@@ -54,6 +54,15 @@ def test_the_whole_text_decides_and_its_label_does_not(spark, dictionaries):
     assert identify_languages(docs, dictionaries).first().lang_pred == "bb"
 
 
+def test_a_word_or_two_are_enough_to_tell(spark, dictionaries):
+    langs = ["aa", "bb"] * 10
+    long_words = {lang: [word for word in dictionaries[lang].decode().split() if len(word) > 5] for lang in LEXICONS}
+    texts = [" ".join(long_words[lang][place : place + 1 + place // 10]) for place, lang in enumerate(langs)]
+    found = by_id(identify_languages(documents(spark, texts), dictionaries))
+    assert [found[doc_id]["lang_pred"] for doc_id in range(20)] == langs
+    assert not any(own["rejected"] for own in found.values())
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, dictionaries):
     twins = dict.fromkeys(["zz", "yy"], dictionaries["aa"])
     found = identify_languages(documents(spark, [prose("aa", 3)]), twins).first()

@@ -23,6 +23,10 @@ MIN_MARGIN = 0.02
 # A long text soon becomes its own best dictionary, so it is compressed in pieces that cannot see each other.
 PIECE_BYTES = 256
 
+# zstandard stores a piece as it is unless it gains several bytes, which makes all languages tie on a few words. An
+# ending that every dictionary compresses alike supplies that gain.
+_ENDING = bytes(32)
+
 _NOT_OF_A_LANGUAGE = (string.digits + string.punctuation).encode()
 
 
@@ -96,7 +100,7 @@ def _comparable(text: str) -> bytes:
 def _compressed_sizes(texts: list[str], dictionaries: list[bytes]) -> np.ndarray:
     """The bytes that each text (row) takes with each dictionary (column)."""
     pieces = [
-        [data[start : start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES)]
+        [data[start : start + PIECE_BYTES] + _ENDING for start in range(0, len(data), PIECE_BYTES)]
         for data in map(_comparable, texts)
     ]
     settings = zstandard.ZstdCompressionParameters(
