@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, physical_plan, run_sql
+from txnscore.llm.documents import settle
 from txnscore.llm.exact_dedup import drop_copies, mark_copies
 from txnscore.llm.queries import exact_copies
 from txnscore.llm.queries_sql import EXACT_COPIES
@@ -25,5 +26,13 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     assert_same_rows(drop_copies(docs).select("doc_id", "text"), [(7, "a"), (None, "b"), (7, "c"), (None, "d")])
 
 
+def test_only_contested_texts_are_hashed_in_full_and_they_are_shuffled_once(spark, as_if_large):
+    kept = drop_copies(settle(documents(spark, ["a", "a", "b", "alone"])))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(key") == 2, "one for the rows and one for their verdicts"
+    assert plan.count("sha2(") == 1
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "a"), (2, "b"), (3, "alone")])
+
+
 def test_the_query_matches_sql(spark, data_dir):
     assert_same_rows(exact_copies(spark, data_dir), run_sql(EXACT_COPIES, data_dir))

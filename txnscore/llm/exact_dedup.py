@@ -2,7 +2,8 @@
 
 Texts are grouped by length, the survivors by a hash of their beginning, and only those that still have company are
 hashed in full. Survivors are recognised where they are read, through a bitmap of bounded size, so no text is shuffled
-to be hashed. A false hit in the bitmap costs one needless hash and changes no result.
+to be hashed, and a row that drops out early is never shuffled at all. A false hit in the bitmap costs one needless hash
+and changes no result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,16 +25,19 @@ def mark_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, bitmap_words:
 
     ``bitmap_words`` is the most rows, of two numbers each, that are broadcast. Neither parameter changes a result.
     """
-    rows = _with_verdicts(docs, prefix_chars, bitmap_words)
-    return unwrap(rows, **{name: F.col(name) for name in ("keep_id", "group_size", "kept")})
+    alone, contested = _with_verdicts(docs, prefix_chars, bitmap_words)
+    results = {name: F.col(name) for name in ("keep_id", "group_size", "kept")}
+    return unwrap(alone, **results).union(unwrap(contested, **results))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep, unchanged, the one row of each text that ``mark_copies`` keeps."""
-    return unwrap(_with_verdicts(docs, PREFIX_CHARS, BITMAP_WORDS).where("kept"))
+    alone, contested = _with_verdicts(docs, PREFIX_CHARS, BITMAP_WORDS)
+    return unwrap(alone).union(unwrap(contested.where("kept")))
 
 
-def _with_verdicts(docs: DataFrame, prefix_chars: int, bitmap_words: int) -> DataFrame:
+def _with_verdicts(docs: DataFrame, prefix_chars: int, bitmap_words: int) -> tuple[DataFrame, DataFrame]:
+    """Judge the rows that length or prefix prove unique, and those that it takes the whole text to tell apart."""
     rows = wrap(
         docs,
         doc_id=document_id(),
@@ -45,20 +49,24 @@ def _with_verdicts(docs: DataFrame, prefix_chars: int, bitmap_words: int) -> Dat
     outlines = settle(rows.select("length", "prefix"))
     same_length = _mark_survivors(outlines, outlines, ["length"], bitmap_words).where("survives")
     rows = _mark_survivors(rows, same_length, ["length", "prefix"], bitmap_words)
-    digest = F.when(F.col("survives"), F.unhex(F.sha2("text", 256))).alias("digest")
-    rows = rows.withColumn("key", F.struct("doc_id", "length", "prefix", digest))
+    unique = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
+    return rows.where("NOT survives").withColumns(unique), _compare_in_full(rows.where("survives"))
 
-    hashed = settle(rows.where("survives").select("key")).withColumn("digest", F.col("key.digest"))
-    groups = hashed.groupBy("digest").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    rows = rows.join(lookup_join(hashed.distinct(), groups, "digest"), "key", "left")
-    keep_id = F.coalesce("keep_id", "doc_id")
+
+def _compare_in_full(rows: DataFrame) -> DataFrame:
+    """Group digests, and bring each row its group's verdict by digest and id, which spreads the largest group too."""
+    # Were the digest nullable, the join's test for null would be pushed into the scan and hash every text.
+    rows = rows.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
+    hashed = settle(rows.select("digest", "doc_id"))
+    groups = hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    key = F.concat("digest", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")).alias("key")
+    id_wins = F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("id_wins")
+    verdicts = lookup_join(hashed.distinct(), groups, "digest").select(key, "keep_id", "group_size", id_wins)
+
+    # The window comes first, so that the join finds the rows in place.
     is_first = F.row_number().over(Window.partitionBy("key").orderBy("tie_break")) == 1
-    return rows.select(
-        "row",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id.eqNullSafe(F.col("doc_id")) & is_first).alias("kept"),
-    )
+    judged = rows.withColumn("key", key).withColumn("is_first", is_first).join(verdicts, "key")
+    return judged.withColumn("kept", F.col("id_wins") & F.col("is_first"))
 
 
 def _mark_survivors(rows: DataFrame, contestants: DataFrame, keys: list[str], bitmap_words: int) -> DataFrame:
