@@ -2,14 +2,18 @@
 
 A task packs the entries that go to one bucket into one row. Spark groups the rows by bucket, and there are as many
 buckets as it takes to keep each within a worker's memory.
+
+The larger the corpus, the more buckets there are and the fewer entries a row has, down to one. So rows of equal length
+are packed and unpacked together, and no Python code runs for each row.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from txnscore.llm.arrays import mix, runs_of
+from txnscore.llm.arrays import mix, offsets_of, runs_of, text_bytes
 
 PACKED = "bucket bigint, entries binary"
 ENTRIES_PER_BUCKET = 1 << 20
@@ -38,13 +42,25 @@ def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """
     order = np.argsort(buckets, kind="stable")
     starts, lengths = runs_of(buckets[order])
-    entries = np.column_stack([column[order].view(np.int64) for column in columns]).view(np.uint8)
-    cells = [entries[start : start + length].tobytes("F") for start, length in zip(starts.tolist(), lengths.tolist())]
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "entries": pa.array(cells, pa.binary())})
+    by_length = np.argsort(lengths, kind="stable")
+    starts, lengths = starts[by_length], lengths[by_length]
+    entries = np.column_stack([column.view(np.int64) for column in columns]).view(np.uint8)
+    planes = []
+    for first, count in zip(*runs_of(lengths)):
+        members = order[starts[first : first + count, None] + np.arange(lengths[first])]
+        planes.append(entries.take(members, axis=0).swapaxes(1, 2).tobytes())
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * entries.shape[1]), pa.py_buffer(b"".join(planes))]
+    cells = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "entries": cells})
 
 
 def unpack(rows: pa.Table, n_columns: int) -> list[np.ndarray]:
-    """Return the columns of all entries in some ``PACKED`` rows."""
-    cells = [np.frombuffer(cell, np.uint8).reshape(8 * n_columns, -1) for cell in rows["entries"].to_pylist() or [b""]]
-    planes = np.concatenate(cells, axis=1)
-    return [column.T.copy().reshape(-1).view(np.int64) for column in np.split(planes, n_columns)]
+    """Return the columns of all entries in some ``PACKED`` rows, in no particular order."""
+    cells = rows["entries"].take(pc.sort_indices(pc.binary_length(rows["entries"])))
+    data, offsets = text_bytes(cells.combine_chunks())
+    bounds = offsets // (8 * n_columns)
+    numbers = np.empty((n_columns, bounds[-1], 8), np.uint8)
+    for first, count in zip(*runs_of(np.diff(offsets))):
+        planes = data[offsets[first] : offsets[first + count]].reshape(count, n_columns, 8, -1)
+        numbers[:, bounds[first] : bounds[first + count]] = planes.transpose(1, 0, 3, 2).reshape(n_columns, -1, 8)
+    return list(numbers.view(np.int64)[:, :, 0])
