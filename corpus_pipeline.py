@@ -11,7 +11,7 @@ from txnscore.llm.exact_dedup import drop_copies
 from txnscore.llm.jaccard_join import drop_near_duplicates
 from txnscore.llm.language_id import drop_unidentified, fit_dictionaries, is_held_out
 from txnscore.llm.mixing import mix_sources
-from txnscore.llm.queries import SOURCE_WEIGHTS, read_documents, standard_tokenizer, token_digests
+from txnscore.llm.queries import SOURCE_WEIGHTS, read_documents, standard_tokenizer, tokens_with_digests
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its number of tokens, and digests of its ids and their decoding. Null is empty."""
-    return token_digests(docs, standard_tokenizer(spark))
+    """Give each row of the mix the ``token_ids`` to train on, their number, and digests of them and of their decoding.
+
+    A null or empty text has no ids, and a document that the mix repeats has a row for each time.
+    """
+    return tokens_with_digests(docs, standard_tokenizer(spark))
 
 
 STAGES = [

@@ -40,13 +40,14 @@ def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.To
     return bpe.Tokenizer.load(spark, join_path(location, TOKENIZER_FILE))
 
 
-def token_digests(docs: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
-    """Encode and decode every text, and give the number of ids and digests of the ids and of the decoded text."""
+def tokens_with_digests(docs: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
+    """Encode and decode every text. Give its ``token_ids``, their number, and digests of them and of their decoding."""
     return bpe.round_trip(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
@@ -82,7 +83,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return token_digests(read_documents(spark, data_dir), standard_tokenizer(spark))
+    return tokens_with_digests(read_documents(spark, data_dir), standard_tokenizer(spark)).drop("token_ids")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
