@@ -19,10 +19,14 @@ class Rule(NamedTuple):
     sentences: tuple[str, ...]
 
 
-# Every known sentence holds one of these, so text without them needs no closer look.
-CUES = r"(?i)licen[sc]e|permission|redistribut|reserved|domain|software|endorse|\bunder\b"
+_GRANT_VERBS = ("licensed", "released", "distributed", "published", "provided", "available", "covered", "modify it")
 
-_VERBS = "(?:licensed|released|distributed|published|provided|available|covered|modify it)"
+# Every known sentence holds one of these, so text without them needs no closer look. They are sought before the text
+# is normalised, when anything may stand between two words, so none spans a space or asks for a word boundary.
+_VERB_CUES = "|".join(verb.split()[0] for verb in _GRANT_VERBS)
+CUES = f"(?i){_VERB_CUES}|subject|licen[sc]e|permission|redistribut|reserved|domain|software|endorse"
+
+_VERBS = f"(?:{'|'.join(_GRANT_VERBS)})"
 _GRANT = f"(?:{_VERBS} (?:under|by)|subject to|spdx license identifier|^license) (?:the terms of )?(?:the |an? )?"
 
 _GNU_FAMILIES = {
