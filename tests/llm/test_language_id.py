@@ -54,6 +54,15 @@ def test_the_whole_text_decides_and_its_label_does_not(spark, dictionaries):
     assert identify_languages(docs, dictionaries).first().lang_pred == "bb"
 
 
+def test_a_short_foreign_passage_does_not_outweigh_a_long_text(spark, dictionaries):
+    long, passage = prose("bb", 4, 50_000), prose("aa", 5, 1_000)
+    repetitive = " ".join(random.Random(6).choices(LEXICONS["bb"][:100], k=50_000))
+    docs = documents(spark, [long, f"{long} {passage}", f"{passage} {repetitive}"])
+    found = by_id(identify_languages(docs, dictionaries))
+    assert [(own["lang_pred"], own["rejected"]) for own in found.values()] == [("bb", False)] * 3
+    assert found[1]["score"] == pytest.approx(found[0]["score"], rel=0.1)
+
+
 def test_a_word_or_two_are_enough_to_tell(spark, dictionaries):
     langs = ["aa", "bb"] * 10
     long_words = {lang: [word for word in dictionaries[lang].decode().split() if len(word) > 5] for lang in LEXICONS}

@@ -6,6 +6,7 @@ its own language, and the lead over the runner-up says how sure that is.
 
 import string
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ def fit_dictionaries(
     winners = entrants.groupBy("lang", "place").agg(F.min("entrant")["excerpt"])
     dictionaries = defaultdict(bytes)
     for language, _, excerpt in sorted(winners.take(max_languages * excerpts_per_language + 1)):
-        dictionaries[language] += _comparable(excerpt)
+        dictionaries[language] += _spaced(dict.fromkeys(_words(excerpt)))
     if len(dictionaries) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all languages")
     return dict(dictionaries)
@@ -91,17 +92,20 @@ def drop_unidentified(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
     return unwrap(identify_languages(wrap(docs, text=F.col("text")), dictionaries, min_margin).where("NOT rejected"))
 
 
-def _comparable(text: str) -> bytes:
-    """Drop what says nothing more about the language: case, digits, punctuation and the repeats of a word."""
-    words = text.lower().encode().translate(None, _NOT_OF_A_LANGUAGE).split()
-    return b" ".join([b"", *dict.fromkeys(words), b""])
+def _words(text: str) -> list[bytes]:
+    """All words of a text, without what says nothing about the language: case, digits and punctuation."""
+    return text.lower().encode().translate(None, _NOT_OF_A_LANGUAGE).split()
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    return b" ".join([b"", *words, b""])
 
 
 def _compressed_sizes(texts: list[str], dictionaries: list[bytes]) -> np.ndarray:
     """The bytes that each text (row) takes with each dictionary (column)."""
     pieces = [
         [data[start : start + PIECE_BYTES] + _ENDING for start in range(0, len(data), PIECE_BYTES)]
-        for data in map(_comparable, texts)
+        for data in map(_spaced, map(_words, texts))
     ]
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
