@@ -41,6 +41,12 @@ def assert_meets_targets(found: dict, rows: list[dict]) -> None:
         assert own["target"] == pytest.approx(targets[source]) and 0 <= own["taken"] <= 3 * own["size"]
 
 
+def planned_passages(plan: dict) -> list[str]:
+    """The whole text, the part from its first word taken, and what of that part goes on at the head."""
+    words, end = words_of(plan["text"]), plan["first_word"] + plan["taken"] % plan["size"]
+    return [plan["text"], "\n".join(words[plan["first_word"] : end]), "\n".join(words[: max(0, end - len(words))])]
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """One source has most rows, some are too small for their weight, and one has no words."""
@@ -79,12 +85,30 @@ def test_the_mix_holds_the_planned_words(lopsided):
     assert mixed.columns == lopsided.columns
     words = Counter()
     for row in mixed.collect():
-        assert planned[row.doc_id]["text"].startswith(row.text) and row.n_chars == len(row.text)
+        assert row.text in planned_passages(planned[row.doc_id]) and row.n_chars == len(row.text)
         words[row.doc_id] += len(words_of(row.text))
     assert words == Counter({doc_id: row["taken"] for doc_id, row in planned.items()})
     assert {planned[doc_id]["source"] for doc_id in words} == {"hot", "small", None}
     assert words.total() == pytest.approx(0.3 * sum(row["size"] for row in planned.values()), abs=64)
 
 
+@pytest.mark.parametrize(
+    ("n_docs", "n_copies", "share"), [(4, 1, 0.55), (4, 1, 1.55), (1, 1, 0.05), (1, 1, 0.95), (1, 2, 0.95)]
+)
+def test_the_mix_holds_the_very_words_of_the_selected_blocks(spark, n_docs, n_copies, share):
+    texts = [" \n".join(f"d{doc_id}w{place}" for place in range(640 // n_docs)) for doc_id in range(n_docs)]
+    docs = documents(spark, texts * n_copies, ids=[*range(n_docs)] * n_copies)
+    draws = docs.select(F.xxhash64(F.lit(42), "doc_id", "text"), F.xxhash64(F.lit(42), "source", F.expr("0L")), "text")
+    draws = sorted(set(draws.collect()))
+    ring = [word for *_, text in draws for word in words_of(text) for _ in range(n_copies)]
+    start = draws[0][1] % (len(ring) // 32) * 32
+    selected = [ring[(start + step) % len(ring)] for step in range(round(share * len(ring)))]
+    assert not selected[0].endswith("w0")
+
+    mixed = mix_sources(docs, [1], share=share).collect()
+    assert Counter(word for row in mixed for word in words_of(row.text)) == Counter(selected)
+    assert all(row.text in texts[row.doc_id] and row.n_chars == len(row.text.strip()) for row in mixed)
+
+
 def test_the_query_meets_its_targets(spark, data_dir):
     assert_meets_targets(by_id(source_mix(spark, data_dir)), sample_rows(data_dir, "documents"))

@@ -34,6 +34,9 @@ def plan_mix(
     ``max_epochs`` times its source's size; the excess goes to the others by weight. What is taken from a source misses
     its target by about one block, or by up to one per shard where the source is used up.
 
+    Words taken beyond whole copies of a document run from its ``first_word``, counted from 0, and go on at its head if
+    they pass its end.
+
     Null is a source like any other. A null or empty text has no words, so none are taken. Rows that agree in source,
     id and text are taken alike. The result depends on the seed, but not on the order or partitioning of the rows.
     """
@@ -58,25 +61,42 @@ def plan_mix(
     shards = sainte_lague(shards, F.col("shard.number"), F.col("ring"), F.col("seats"), F.col("shard.source"))
     items = items.drop("seats").join(settle(shards), "shard")
 
-    taken = F.call_function("div", _selected_words(block_words, max_epochs, seed), F.col("n_rows"))
-    plan = items.select("key", "size", "source_size", "target", taken.alias("taken"))
+    # Equal rows share their item's place in the ring word by word, so each starts at the same word.
+    selected, skipped = _selected_words(block_words, max_epochs, seed)
+    taken = F.call_function("div", selected, F.col("n_rows"))
+    first_word = F.call_function("div", skipped + F.col("n_rows") - 1, F.col("n_rows")) % F.greatest("size", F.lit(1))
+    plan = items.select("key", "size", "source_size", "target", taken.alias("taken"), first_word.alias("first_word"))
     return unwrap(wrap(docs, key=key).join(plan, "key"), **{name: F.col(name) for name in plan.columns[1:]})
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """Return the mix that ``plan_mix`` describes, with the same columns as ``docs``.
 
-    A document appears once for each time it is taken whole. If it is also taken in part, one more row has its text up
-    to the last word taken, and ``n_chars`` to match if there is such a column.
+    A document appears once for each time it is taken whole. If it is also taken in part, one more row has the passage
+    that was selected, and ``n_chars`` to match if there is such a column. Where a shard's blocks begin in a document's
+    tail and end in its head, these two passages get a row each.
     """
     rows = wrap(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
-    rows = plan_mix(rows, weights, **options).where("taken > 0").select("row", "size", "taken")
-    copies = rows.withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -F.greatest("size", F.lit(1)))))
-    part = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words_left").cast("int")), "")
+    copies = plan_mix(rows, weights, **options).where("taken > 0").select("row", "size", F.inline(_passages()))
+    part = F.array_join(F.slice(F.split("row.text", _WORD_END), F.col("first") + 1, F.col("n_words")), "")
+    part = F.when(F.col("first") > 0, F.regexp_replace(part, f"^{SPACE}+", "")).otherwise(part)
     cut = F.col("row").withField("text", part)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length(part).cast(docs.schema["n_chars"].dataType))
-    return unwrap(copies.select(F.when(F.col("words_left") < F.col("size"), cut).otherwise(F.col("row")).alias("row")))
+    return unwrap(copies.select(F.when(F.col("n_words") < F.col("size"), cut).otherwise(F.col("row")).alias("row")))
+
+
+def _passages() -> Column:
+    """List the ``first`` word and the ``n_words`` of each row that a planned document gives to the mix."""
+
+    def passage(first: Column, n_words: Column) -> Column:
+        return F.struct(first.cast("int").alias("first"), n_words.cast("int").alias("n_words"))
+
+    size, first = F.greatest("size", F.lit(1)), F.col("first_word")
+    whole = F.array_repeat(passage(F.lit(0), size), F.call_function("div", F.col("taken"), size).cast("int"))
+    rest = F.col("taken") % size
+    parts = F.array(passage(first, F.least(rest, size - first)), passage(F.lit(0), first + rest - size))
+    return F.concat(whole, F.filter(parts, lambda part: part["n_words"] > 0))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -105,8 +125,11 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     return supposed.withColumn("target", F.least(cap.cast("double"), level * F.col("weight"))).drop("level", "weight")
 
 
-def _selected_words(block_words: int, max_epochs: int, seed: int) -> Column:
-    """How many of an item's ``words`` lie in the blocks that its shard selects, counting every turn of the ring."""
+def _selected_words(block_words: int, max_epochs: int, seed: int) -> tuple[Column, Column]:
+    """How many of an item's ``words`` lie in the blocks that its shard selects, counting every turn of the ring.
+
+    The second column is how many of them lie before the shard's start if that falls within the item, and otherwise 0.
+    """
     ring = F.greatest("ring", F.lit(1))
     offset = F.sum("words").over(Window.partitionBy("shard").orderBy("key")) - F.col("words")
 
@@ -116,4 +139,5 @@ def _selected_words(block_words: int, max_epochs: int, seed: int) -> Column:
 
     start = F.pmod(F.xxhash64(F.lit(seed), "shard"), F.ceil(ring / block_words)) * block_words
     quota = F.least(F.col("seats") * block_words, F.col("ring") * max_epochs)
-    return words_before(start + quota) - words_before(start)
+    skipped = F.when((start - offset).between(0, F.col("words") - 1), start - offset).otherwise(0)
+    return words_before(start + quota) - words_before(start), skipped
