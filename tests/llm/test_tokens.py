@@ -13,7 +13,7 @@ import tokenizers
 
 from tests.llm.corpus import by_id, documents
 from tests.support import assert_same_rows, physical_plan, sample_rows
-from txnscore.llm import bpe, queries
+from txnscore.llm import bpe, queries, token_counts
 from txnscore.llm.hash_table import ABSENT, HashTable
 from txnscore.llm.merge_tree import Merger
 from txnscore.llm.token_counts import count_tokens
@@ -108,6 +108,16 @@ def test_counts_match_the_library_whatever_the_tiers_hold(spark, both, tiers):
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_the_table_holds_the_most_frequent_pre_tokens_of_all_documents(spark, both, monkeypatch):
+    shared, share = [], token_counts.share
+    monkeypatch.setattr(token_counts, "share", lambda session, value: shared.append(value) or share(session, value))
+    texts = [" usual"] * 9_000 + [" zebra" * 10_000, " quagga" * 5_000, " okapi" * 8_000]
+    count_tokens(documents(spark, [" quagga" * 5_000, *texts]), both[0], table_size=2)
+    (table,) = [value for value in shared if isinstance(value, HashTable)]
+    pre_tokens = both[0].pre_tokenizer.split(pa.array([" zebra quagga usual okapi"])).distinct
+    assert (table.get(token_counts._keys(pre_tokens)) != ABSENT).tolist() == [True, True, False, False]
+
+
 def test_the_hash_table_finds_its_keys_and_no_others():
     keys = np.random.default_rng(0).permutation(20_000).astype(np.int64) << 20
     found = HashTable(keys[:10_000], np.arange(10_000)).get(keys)

@@ -1,11 +1,10 @@
-"""Counting the tokens of documents without shuffling a single pre-token.
+"""Counting the tokens of documents without shuffling any text, only tallies of distinct pre-tokens.
 
 A text has as many tokens as its pre-tokens have together. Their lengths come from two tiers: a broadcast hash table of
 the frequent ones, and a cache in each worker for the rest. What neither knows is encoded on the spot, so the tiers only
 decide how fast the count is, never what it is.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +17,10 @@ from txnscore.llm.arrays import hash_slices, text_bytes
 from txnscore.llm.bpe import Tokenizer
 from txnscore.llm.documents import annotate, bound_batches, whole_text
 from txnscore.llm.hash_table import ABSENT, HashTable
+from txnscore.llm.pre_tokens import PreTokens
 from txnscore.session import share
 
 MAX_CACHED_CHARS = 32
-DOCUMENTS_PER_TALLY = 32
 
 
 def count_tokens(
@@ -29,12 +28,13 @@ def count_tokens(
     tokenizer: Tokenizer,
     table_size: int = 80_000,
     cache_size: int = 300_000,
-    sample_documents: int = 4_096,
+    sample_documents: int | None = None,
 ) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, the number of ids that ``bpe.encode`` gives the whole text.
 
-    The broadcast table has at most ``table_size`` entries, and a worker's cache at most ``cache_size``. About
-    ``sample_documents`` documents decide which pre-tokens are frequent; none of the three changes a count.
+    The broadcast table has at most ``table_size`` entries, and a worker's cache at most ``cache_size``. All
+    documents decide which pre-tokens are frequent, unless ``sample_documents`` asks for about so many of them. None of
+    the three changes a count.
 
     A null or empty text has no bytes and no tokens. Repeated rows are each counted.
     """
@@ -72,25 +72,39 @@ class _CachedLengths:
         return lengths
 
 
-def _frequent_lengths(docs: DataFrame, lengths: Broadcast, table_size: int, sample_documents: int) -> HashTable:
-    """Tally a bounded sample of documents in one task, and encode the pre-tokens that are most widespread in it."""
+def _frequent_lengths(docs: DataFrame, lengths: Broadcast, table_size: int, sample_documents: int | None) -> HashTable:
+    """Tally the pre-tokens where the documents lie, add the tallies up, and keep the lengths of the most frequent.
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, split = Counter(), lengths.value.tokenizer.pre_tokenizer.split
+    Pre-tokens are encoded before they are ranked, so that the ranking moves only numbers, however long they are.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = lengths.value.tokenizer.pre_tokenizer.split(batch["text"])
+            yield pa.record_batch({"pre_token": cut.distinct, "n": _occurrences(cut)})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), DOCUMENTS_PER_TALLY):
-                tally.update(split(batch["text"].slice(first, DOCUMENTS_PER_TALLY)).distinct.to_pylist())
-            if len(tally) > 4 * table_size:
-                tally = Counter(dict(tally.most_common(2 * table_size)))
-        frequent = pa.array([word for word, _ in tally.most_common(table_size)], pa.string())
-        yield pa.record_batch({"key": _keys(frequent).view(np.int64), "length": lengths.value.get(frequent)})
+            keys = _keys(batch["pre_token"]).view(np.int64)
+            yield pa.record_batch({"key": keys, "length": lengths.value.get(batch["pre_token"]), "n": batch["n"]})
 
     bound_batches(docs.sparkSession)
-    sample = docs.select("text").sample(min(1.0, sample_documents / max(1, docs.count())), seed=0)
-    entries = sample.repartition(1).mapInArrow(most_frequent, "key bigint, length int").toArrow()
+    texts = docs.select("text")
+    if sample_documents is not None:
+        texts = texts.sample(min(1.0, sample_documents / max(1, docs.count())), seed=0)
+    totals = texts.mapInArrow(tally, "pre_token string, n bigint").groupBy("pre_token").agg(F.sum("n").alias("n"))
+    ranked = totals.mapInArrow(encode, "key bigint, length int, n bigint").orderBy(F.desc("n"), "key")
+    entries = ranked.limit(table_size).toArrow()
     return HashTable(entries["key"].to_numpy(), entries["length"].to_numpy())
 
 
+def _occurrences(cut: PreTokens) -> np.ndarray:
+    """How often each distinct pre-token occurs in its batch."""
+    of_segments = np.bincount(cut.segments_of_texts.values.to_numpy(), minlength=len(cut.of_segments))
+    weights = np.repeat(of_segments, np.diff(cut.of_segments.offsets.to_numpy()))
+    return np.bincount(cut.of_segments.values.to_numpy(), weights, len(cut.distinct)).astype(np.int64)
+
+
 def _keys(pre_tokens: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(pre_tokens)
     return hash_slices(data, offsets[:-1], np.diff(offsets))
