@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -16,6 +17,7 @@ from txnscore.plans.cleaning import run_bulk_cleaning, run_cleaning
 from txnscore.plans.exploration import run_exploration
 from txnscore.queries import ingestion, profiling
 from txnscore.schema import FEED_TYPES, HEADER_NAMES, TIME
+from txnscore.scratch import materialize
 from txnscore.session import small_table
 from txnscore.sources.csv_files import open_csv_files, read_csv_folder
 from txnscore.sources.csv_tables import read_csv, write_csv
@@ -149,6 +151,22 @@ def test_a_large_file_is_shared_among_tasks_but_accepted_or_refused_whole(spark,
     assert tasks.count() == min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_a_time_in_another_layout_is_parsed_once_to_check_and_load_it(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    monkeypatch.setattr("txnscore.sources.deliveries.materialize", recording)
+    texts = [f"{HEADER}\n7,a,1,1,,,,,03/04/2025 02:18\n8,a,1,1,,,,,{time}" for time in ("NA", "02/30/2025 02:18")]
+    stored = write_table(files(spark, *texts), tmp_path, "files")
+    load = load_deliveries(open_csv_files(stored), replace(CSV_ADMISSION, time_pattern="MM/dd/yyyy HH:mm"))
+    assert_same_rows(load.records.select("file_id", TIME), [(0, datetime(2025, 3, 4, 2, 18)), (0, None)])
+    assert tuples(load.rejected_files.select("file_name", "n_records", "n_bad_times")) == [("1.csv", 2, 1)]
+    assert "".join(plans).count("gettimestamp") == 1
+
+
 def test_types_are_inferred_from_every_record(spark):
     text = 'whole,gap,huge,none,word\n"1",1,9223372036854775808,NA,1\n-2,,1,,one'
     inferred = infer_column_types(open_csv_files(files(spark, text, "only_header")))

@@ -1,6 +1,7 @@
 """Helpers for composing expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def with_value(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly expression once, however often ``use`` reads it.
+
+    Within a branch or a function over an array, Spark would compute it anew for every mention and every element.
+    """
+    return F.transform(F.array(expression), use)[0]
+
+
 def constant(collection: list | dict, kind: str) -> Column:
     """A list or mapping as one constant of a SQL type. ``F.lit`` would build an expression for every element."""
     return F.from_json(F.lit(json.dumps(collection)), kind)

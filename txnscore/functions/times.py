@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscore.functions.expressions import as_column
+from txnscore.functions.expressions import as_column, with_value
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
@@ -27,7 +27,7 @@ def parse_time(text: Column | str, pattern: str | None = None) -> Column:
     """
     if pattern:
         instant = F.try_to_timestamp(F.concat(as_column(text), F.lit(" Z")), F.lit(f"{pattern} X"))
-        return F.when(F.unix_seconds(instant).between(*_CALENDAR_SECONDS), _utc_clock(instant))
+        return with_value(instant, lambda at: F.when(F.unix_seconds(at).between(*_CALENDAR_SECONDS), _utc_clock(at)))
     return F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
 
 

@@ -13,6 +13,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
 
 
+def is_small(table: DataFrame) -> bool:
+    """Tell whether a table is smaller than the least that Spark gives a task of its own when it splits files."""
+    return estimated_bytes(table) < _settings(table).filesOpenCostInBytes()
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal rows that are costly to process out to all cores, if their files are too small to be split that far."""
     cores = table.sparkSession.sparkContext.defaultParallelism

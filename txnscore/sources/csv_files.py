@@ -14,10 +14,13 @@ from txnscore.sources.deliveries import RECORDS_PER_PIECE, read_files
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-# Possessive quantifiers never backtrack, so matching takes linear time and no stack on a field of any length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NON_BLANK_RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+# Atomic groups and possessive quantifiers never backtrack, so matching takes linear time and no stack on a field of
+# any length. Java scans a run of characters faster as "(?>x*)" than as "x*+".
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_BARE_TEXT = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
+FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+{_BARE_TEXT}'
+_LINE_WITHOUT_QUOTES = r'(?>[^"\r\n]*)(?=\r?\n|\z)'
+_NON_BLANK_RECORD = rf"(?!\r?\n|\z)(?:{_LINE_WITHOUT_QUOTES}|{FIELD}(?:,{FIELD})*+)"
 
 
 def read_csv_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:

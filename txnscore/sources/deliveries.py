@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.expressions import constant
+from txnscore.functions.expressions import constant, with_value
 from txnscore.functions.times import parse_time
 from txnscore.functions.values import inferred_type, is_present, parse_field, type_rank
 from txnscore.operators.joins import lookup_join
@@ -106,9 +106,11 @@ def load_deliveries(deliveries: DataFrame, admission: Admission, types: Mapping[
         }
     )
     # One table holds both the records and, on the first row of each piece, the findings.
-    unpacked = _unpack(pieces, [*_FILE_COLUMNS, *_COUNTS, "lacks"], types)
-    staged = materialize(unpacked.withColumn(TIME, admission.read_time(TIME)))
-    findings = staged.where(F.isnull("place") | (F.col("place") == 0))
+    of_piece, is_first = [*_FILE_COLUMNS, *_COUNTS, "lacks"], F.isnull("place") | (F.col("place") == 0)
+    unpacked = _unpack(pieces, [*of_piece, "times"], types).withColumn(TIME, F.get("times", "place")).drop("times")
+    on_first_row = {name: F.when(is_first, F.col(name)) for name in of_piece if name != "file_id"}
+    staged = materialize(unpacked.withColumns(on_first_row))
+    findings = staged.where(is_first)
     further = [F.max("lacks").alias("lacks"), F.bool_or(F.isnotnull("place")).alias("is_staged")]
     files = materialize(_by_file(findings, admission, *further))
 
@@ -138,15 +140,21 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
 
 
 def _with_findings(pieces: DataFrame, admission: Admission) -> DataFrame:
-    times = F.transform("records", lambda record: F.get(record["cells"], _position(TIME)))
-    bad_times = F.filter(times, lambda time: is_present(time) & admission.read_time(time).isNull())
-    return pieces.withColumns(
+    """Add the findings on each piece, and the parsed ``times`` of its records."""
+
+    def texts_at(position: Column) -> Column:
+        return F.transform("records", lambda record: F.get(record["cells"], position))
+
+    times = F.transform("time_texts", lambda text: F.when(is_present(text), admission.read_time(text)))
+    timed = pieces.withColumn("time_texts", with_value(_position(TIME), texts_at)).withColumn("times", times)
+    n_given, n_valid = F.array_size(F.filter("time_texts", is_present)), F.array_size(F.array_compact("times"))
+    return timed.withColumns(
         {
             "absent_columns": _absent_headers(admission.required),
             "n_records": F.array_size("records"),
-            "n_bad_times": F.array_size(bad_times),
+            "n_bad_times": n_given - n_valid,
         }
-    )
+    ).drop("time_texts")
 
 
 def _by_file(findings: DataFrame, admission: Admission, *further: Column) -> DataFrame:
