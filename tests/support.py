@@ -105,6 +105,17 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_types(table: DataFrame) -> list[str]:
+    """The row type, nested fields included, of each shuffle in a DataFrame's physical plan."""
+    nodes, types = [table._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            types.append(node.schema().catalogString())
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return types
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = ["a float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]

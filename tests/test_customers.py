@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, feed, physical_plan, tuples
+from tests.support import assert_same_rows, feed, physical_plan, shuffled_types, tuples
 from txnscore.operators import cleaning, customers, labels, rfm
-from txnscore.schema import AGGREGATES, CALENDAR_FEATURES, CUSTOMER, LABEL, RFM, TIME
+from txnscore.schema import AGGREGATES, CALENDAR_FEATURES, CUSTOMER, LABEL, RFM, TIME, TRANSACTION_COLUMNS
 from txnscore.session import small_table
 from txnscore.sources.tables import read_table
 
@@ -99,6 +99,20 @@ def test_the_latest_transaction_is_one_whole_row(spark):
     assert tuples(latest.select("transaction_id", "amount", "channel_id")) == [(5, 99.0, None)]
 
 
+def test_the_latest_transaction_keeps_its_exact_time_and_its_gaps(spark):
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2025, 3, 9, 2, 30), datetime.max]
+    bare = [dict.fromkeys(TRANSACTION_COLUMNS) | {CUSTOMER: str(time.year), TIME: time} for time in times]
+    written = [row | {TIME: row[TIME].isoformat()} for row in bare]
+    rows = feed(spark, *written, *written, {CUSTOMER: None}, {TIME: None})
+    assert_same_rows(customers.latest_transactions(rows), bare)
+    assert_same_rows(customers.latest_transactions(rows.drop("loaded_at")), bare)
+
+
+def test_the_latest_transaction_is_shuffled_without_a_copy(spark):
+    shuffled = shuffled_types(customers.latest_transactions(feed(spark, {}, {})))
+    assert [row_type.count("provider_id") for row_type in shuffled] == [1]
+
+
 def test_unlabelled_transactions_take_the_default_and_are_reported(spark, caplog):
     rows = feed(spark, {}, {}, {CUSTOMER: "undecided"}, {CUSTOMER: "A"}, {CUSTOMER: None})
     supplied = label_table(spark, ("a", 1), ("undecided", None), ("gone", 1))

score_customers: shuffle the latest row without a copy

Symptom: Scoring 2 million transactions (0.04 GB) wrote and read 212 MB of shuffle.
Evidence: Each partial aggregate held the customer's latest transaction twice, as its value and as its sort key; 838,236 of them took 147 MB in the first shuffle.
Fix: Keep only the sort key, which holds every value, and read the row back from it. Ties break as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 560 s, shuffle 2.13 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.60 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1971 -> 1886 s, shuffle 13.65 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 3.62 GB, longest task 50 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 534 -> 568 s, shuffle 1.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.59 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -130,9 +130,14 @@ def _category_variety(transactions: DataFrame) -> Column:
 
 
 def _latest_row(transactions: DataFrame) -> Column:
-    """The aggregate that picks a group's latest row, as the struct ``latest``."""
+    """The aggregate that picks a customer's latest row, as the struct ``latest``.
+
+    The row is read back from its sort key, which holds all its values, so that they are not shuffled twice.
+    """
     require_columns(transactions, TRANSACTION_COLUMNS, "Finding the latest transaction")
-    age = time_literal("1970-01-01") - F.col(TIME)
+    epoch = time_literal("1970-01-01")
     tie_breakers = [name for name in ("loaded_at", *TRANSACTION_COLUMNS) if name in transactions.columns]
     nulls_last = [part for name in tie_breakers if name not in (CUSTOMER, TIME) for part in (F.isnull(name), name)]
-    return F.min_by(F.struct(*TRANSACTION_COLUMNS), F.struct(age, *nulls_last)).alias("latest")
+    first = F.min(F.struct((epoch - F.col(TIME)).alias("age"), *nulls_last))
+    derived = {CUSTOMER: F.col(CUSTOMER), TIME: epoch - first["age"]}
+    return F.struct(*[derived.get(name, first[name]).alias(name) for name in TRANSACTION_COLUMNS]).alias("latest")
