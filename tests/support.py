@@ -107,9 +107,11 @@ def physical_plan(table: DataFrame) -> str:
 
 def shuffled_types(table: DataFrame) -> list[str]:
     """The row type, nested fields included, of each shuffle in a DataFrame's physical plan."""
-    nodes, types = [table._jdf.queryExecution().executedPlan().initialPlan()], []
+    nodes, types = [table._jdf.queryExecution().executedPlan()], []
     while nodes:
         node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
         if node.nodeName() == "Exchange":
             types.append(node.schema().catalogString())
         nodes += [node.children().apply(number) for number in range(node.children().size())]

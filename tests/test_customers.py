@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, feed, physical_plan, shuffled_types, tuples
 from txnscore.operators import cleaning, customers, labels, rfm
 from txnscore.schema import AGGREGATES, CALENDAR_FEATURES, CUSTOMER, LABEL, RFM, TIME, TRANSACTION_COLUMNS
+from txnscore.scratch import materialize
 from txnscore.session import small_table
 from txnscore.sources.tables import read_table
 
@@ -113,6 +114,43 @@ def test_the_latest_transaction_is_shuffled_without_a_copy(spark):
     assert [row_type.count("provider_id") for row_type in shuffled] == [1]
 
 
+def test_scoring_features_count_repeats_and_keep_customers_without_categories(spark):
+    rows = feed(
+        spark,
+        {"amount": 4.0},
+        {"amount": 4.0},
+        {"amount": 7.0, "product_category": "", TIME: "2025-01-03 08:00:00"},
+        {"product_category": "toys", TIME: "junk"},
+        {CUSTOMER: "A", "amount": math.inf, "transaction_value": None, "product_category": None},
+        {CUSTOMER: "", "transaction_id": None},
+        {CUSTOMER: "untimed", TIME: None},
+        {CUSTOMER: None, TIME: "2025-07-01"},
+    )
+    features = customers.scoring_features(rows)
+    assert_same_rows(
+        features.select(CUSTOMER, *AGGREGATES, *RFM, "amount", "product_category", "transaction_hour"),
+        [
+            ("a", 3, 5.0, math.sqrt(3), 30.0, 2, 1, 3, 30.0, 7.0, "", 8),
+            ("A", 1, None, 0.0, 0.0, 0, None, None, None, None, None, 12),
+            ("", 1, 10.0, 0.0, 10.0, 1, 2, 0, 10.0, 10.0, "fuel", 12),
+        ],
+    )
+    assert tuples(customers.scoring_features(feed(spark))) == []
+
+
+def test_scoring_features_shuffle_the_latest_row_once_and_broadcast_nothing(spark, monkeypatch):
+    stored = []
+
+    def store(table):
+        stored.append(table)
+        return materialize(table)
+
+    monkeypatch.setattr(customers, "materialize", store)
+    steps = [customers.scoring_features(feed(spark, {}, {"product_category": "toys"})), *stored]
+    assert sum("provider_id" in row_type for step in steps for row_type in shuffled_types(step)) == 1
+    assert not any("Broadcast" in physical_plan(step) for step in steps)
+
+
 def test_unlabelled_transactions_take_the_default_and_are_reported(spark, caplog):
     rows = feed(spark, {}, {}, {CUSTOMER: "undecided"}, {CUSTOMER: "A"}, {CUSTOMER: None})
     supplied = label_table(spark, ("a", 1), ("undecided", None), ("gone", 1))

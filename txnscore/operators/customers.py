score_customers: count categories apart from the latest row

Symptom: Scoring 2 million transactions (0.04 GB) still wrote and read 144 MB of shuffle.
Evidence: The distinct count of categories made Spark shuffle all totals and the latest transaction per customer and category (838,236 rows, 99 MB), then again per customer (44 MB).
Fix: Count categories in a separate scan of three columns and merge-join the counts to the totals, one row per customer on each side. The wide rows are shuffled once, and no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 560 s, shuffle 2.13 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.60 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1971 -> 1886 s, shuffle 13.65 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 3.62 GB, longest task 50 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 534 -> 568 s, shuffle 1.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.59 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -31,7 +31,7 @@ RFM_CLASH_SUFFIX = "_rfm"
 
 def customer_aggregates(transactions: DataFrame) -> DataFrame:
     """Compute the five aggregates of each customer over all their rows, whatever the time."""
-    aggregates = _spending_aggregates(transactions)
+    aggregates = [*_spending_aggregates(transactions), _category_variety(transactions)]
     return _of_customers(transactions).groupBy(CUSTOMER).agg(*aggregates)
 
 
@@ -95,7 +95,10 @@ def latest_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def scoring_features(transactions: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
-    """Build one model input per customer: their features, and those of their latest transaction. Takes one scan."""
+    """Build one model input per customer: their features, and those of their latest transaction.
+
+    Takes one scan, and a second of three columns to count product categories.
+    """
     customers = _customer_table(transactions, snapshot, _latest_row(transactions))
     flat = customers.select("latest.*", *AGGREGATES, *RFM)
     return flat.withColumns(calendar_features(TIME)).select(CUSTOMER, *MODEL_FEATURES)
@@ -105,10 +108,19 @@ def _of_customers(transactions: DataFrame) -> DataFrame:
     return null_non_finite(with_text_customer(transactions.where(F.col(CUSTOMER).isNotNull())))
 
 
-def _customer_table(transactions: DataFrame, snapshot: datetime | str | None, *further: Column) -> DataFrame:
+def _customer_table(
+    transactions: DataFrame, snapshot: datetime | str | None, latest: Column | None = None
+) -> DataFrame:
     require_columns(transactions, RFM_INPUTS, "Customer features")
-    aggregates = [*_spending_aggregates(transactions), *activity_aggregates(), *further]
-    totals = with_valid_time(_of_customers(transactions)).groupBy(CUSTOMER).agg(*aggregates)
+    spending, variety = _spending_aggregates(transactions), _category_variety(transactions)
+    by_customer = with_valid_time(_of_customers(transactions)).groupBy(CUSTOMER)
+    if latest is None:
+        totals = by_customer.agg(*spending, variety, *activity_aggregates())
+    else:
+        # Beside a distinct count, the wide latest row would be shuffled once per category, and then again.
+        # Storing the counts first keeps their hash table out of the tasks that join.
+        varieties = materialize(by_customer.agg(variety))
+        totals = by_customer.agg(*spending, *activity_aggregates(), latest).join(varieties.hint("merge"), CUSTOMER)
     return with_recency(materialize(totals), snapshot)
 
 
@@ -119,7 +131,6 @@ def _spending_aggregates(transactions: DataFrame) -> list[Column]:
         F.avg("amount").cast("double").alias("avg_transaction_amount"),
         F.coalesce(F.stddev_samp("amount"), F.lit(0.0)).alias("std_transaction_amount"),
         F.coalesce(F.sum("transaction_value"), F.lit(0.0)).alias("total_transaction_value"),
-        _category_variety(transactions),
     ]
 
 
